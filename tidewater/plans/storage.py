@@ -12,14 +12,17 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewater.operators.merge import live_rows
 
 VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
+SCHEMA_FILE = "_schema.json"
 
 
 class FileSystem:
@@ -67,6 +70,21 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str | None:
+        if not self.exists(path):
+            return None
+        stream = self._fs(path).open(self._path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
     def qualify(self, path: str) -> str:
         p = self._path(path)
         return p.getFileSystem(self._conf).makeQualified(p).toString()
@@ -106,9 +124,21 @@ class TableStore:
         return self.current_path(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
-        """The current version with hidden columns, or None when the table is absent."""
+        """The current version with hidden columns, or None when the table is absent.
+
+        The schema saved with the version is used, so an empty version (a
+        partitioned write with no rows) still reads, and no footers are read
+        to infer it.
+        """
         path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        return None if path is None else self.read_path(path)
+
+    def read_path(self, path: str) -> DataFrame:
+        text = self.fs.read_text(f"{path}/{SCHEMA_FILE}")
+        reader = self.spark.read
+        if text:
+            reader = reader.schema(StructType.fromJson(json.loads(text)))
+        return reader.parquet(path)
 
     def read_live(self, name: str) -> DataFrame | None:
         frame = self.read(name)
@@ -133,6 +163,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.fs.write_text(f"{path}/{SCHEMA_FILE}", frame.schema.json())
         return path
 
     def append(self, name: str, frame: DataFrame) -> str:

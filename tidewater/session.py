@@ -69,3 +69,16 @@ def lenient_sql(spark: SparkSession):
         yield
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Executors then run them without having this package installed; only the
+    functions a task uses are serialized with it.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

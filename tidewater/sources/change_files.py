@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
+from tidewater.session import ship_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,3 +117,6 @@ def union_batches(batches: list[DataFrame]) -> DataFrame:
     for batch in batches[1:]:
         result = result.unionByName(batch, allowMissingColumns=True)
     return result
+
+
+ship_by_value(__name__)

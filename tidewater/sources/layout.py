@@ -59,3 +59,15 @@ class DataLayout:
 
     def snapshot_paths(self) -> dict[str, str]:
         return {local: self.path(name) for local, name in self.snapshots.items()}
+
+
+def stream_of(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """An unbounded stream of the Parquet files named ``name`` in folder ``root``.
+
+    Files are taken oldest first, so a restart from a checkpoint resumes after
+    the last file it committed.
+    """
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{name}.parquet")
+            .option("latestFirst", "false")
+            .parquet(root))
