@@ -35,7 +35,9 @@ def incidents_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counted per band.
     """
     layout, registry = _setup(spark, data_dir)
-    state = live_state(current_state(layout.records(), registry, layout.snapshot_frames()))
+    needed = ["report", "offender_bookings", "offenders", "agency_locations"]
+    state = live_state(current_state(layout.records(), registry, layout.snapshot_frames(),
+                                     tables=needed))
     aged = rp.aged_incidents_from_sources(
         state["report"], state["offender_bookings"], state["offenders"], state["agency_locations"])
     return rp.band_histogram(aged)

@@ -23,6 +23,7 @@ from tidewater.operators.merge import DELETED, VERSION_ORDER
 from tidewater.plans.publish import chunk_records, publish_events
 from tidewater.plans.state import conform, live_keys, merge_table
 from tidewater.plans.storage import TableStore
+from tidewater.session import spread
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
@@ -138,6 +139,7 @@ class Ingest:
 
     def ingest_batch(self, records: DataFrame, batch_id: str) -> DataFrame:
         """Run the whole batch; returns the apply status of the structured tables."""
+        records = spread(records)
         archive_raw(records, self.store.table_path("raw"), batch_id)
         rejects = (records.withColumn("reason", reject_reason("data"))
                    .where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)))

@@ -58,13 +58,16 @@ def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame
 
 
 def current_state(records: DataFrame, registry: SourceRegistry,
-                  snapshots: dict[str, DataFrame], checkpoint: bool = True
-                  ) -> dict[str, DataFrame]:
-    """Versioned state of every registered local table after the batch."""
+                  snapshots: dict[str, DataFrame], checkpoint: bool = True,
+                  tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """Versioned state of the registered local tables (all, or ``tables``) after the batch."""
     keyed = keyed_changes(decode(records), registry)
+    if tables is not None:
+        keyed = keyed.where(F.col("local_table").isin(*tables))
     winners = batch_winners(keyed, checkpoint)
     return {entry.local_table: merge_table(entry, snapshots.get(entry.local_table), winners)
-            for entry in registry.local_tables()}
+            for entry in registry.local_tables()
+            if tables is None or entry.local_table in tables}
 
 
 def live_keys(local_table: str, entry: SourceEntry, versioned: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from tidewater.session import ship_by_value
+from tidewater.session import ship_by_value, spread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +99,7 @@ def read_change_files(files: DataFrame) -> DataFrame:
     ``modificationTime`` as produced by the ``binaryFile`` source).
     """
     time_col = "modification_time" if "modification_time" in files.columns else "modificationTime"
-    staged = files.select("path", F.col(time_col).alias("arrival"), "content")
+    staged = spread(files.select("path", F.col(time_col).alias("arrival"), "content"))
     return staged.mapInArrow(_split_batches, CHANGE_FILE_RECORD)
 
 
