@@ -14,7 +14,7 @@ from tidewater.plans.catalog import register_view
 from tidewater.plans.ingest import Ingest
 from tidewater.plans.state import batch_winners, conform, merge_table
 from tidewater.plans.storage import TableStore
-from tidewater.session import run_dir, use_utc
+from tidewater.session import cut_lineage, run_dir, use_utc
 from tidewater.sources.definitions import from_table, read_definitions
 from tidewater.sources.layout import DataLayout
 from tidewater.sources.registry import SourceRegistry
@@ -187,7 +187,7 @@ def propagate(spark: SparkSession, layout: DataLayout, ingest: Ingest, runner: d
         keyed, winners = ingest.winners(records)
         ingest.apply(winners, keyed, raise_on_failure=False)
         ingest.apply(winners, keyed, curated=True, raise_on_failure=False)
-        applied = ingest.applied_events(winners).select("local_table", "key").checkpoint(eager=True)
+        applied = cut_lineage(ingest.applied_events(winners).select("local_table", "key"))
         changed_locals = [r["local_table"] for r in applied.select("local_table").distinct().collect()]
         changed = {}
         after = ingest.table_paths(curated=True)

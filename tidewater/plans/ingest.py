@@ -23,7 +23,7 @@ from tidewater.operators.merge import DELETED, VERSION_ORDER
 from tidewater.plans.publish import chunk_records, publish_events
 from tidewater.plans.state import conform, live_keys, merge_table
 from tidewater.plans.storage import TableStore
-from tidewater.session import spread
+from tidewater.session import cut_lineage, spread
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
@@ -76,7 +76,7 @@ class Ingest:
     def winners(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(keyed events, newest event per key checkpointed) of a batch."""
         keyed = keyed_changes(decode(records), self.registry)
-        return keyed, newest_per_key(keyed).checkpoint(eager=True)
+        return keyed, cut_lineage(newest_per_key(keyed))
 
     def apply(self, winners: DataFrame, keyed: DataFrame, curated: bool = False,
               raise_on_failure: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tidewater.session import ship_by_value
+from tidewater.session import cut_lineage, ship_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ SWEEP_COMPACT_FILES = 16
 
 def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """(path, size, modified) of every data file under a folder, contents not read."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*.parquet")
             .option("recursiveFileLookup", "true").load(folder)
             .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified")))
 
@@ -39,13 +39,13 @@ def compact_table(store: TableStore, name: str, files: int = 0) -> tuple[int, in
 def file_manifest(store: TableStore, name: str, write: bool = True) -> DataFrame:
     """Live data files of the table's current version (zero-row files included).
 
-    Written as ``_manifest.txt`` (one absolute path per line) beside the data.
+    Written by Spark as text (one absolute path per line) into ``_manifest``
+    beside the data; readers of the table skip folders starting with '_'.
     """
     path = store.current_path(name)
     files = list_data_files(store.spark, path).select("path", "size")
     if write:
-        lines = [r["path"] for r in files.select("path").orderBy("path").toLocalIterator()]
-        store.fs.write_text(f"{path}/_manifest.txt", "\n".join(lines) + "\n")
+        files.select("path").coalesce(1).write.mode("overwrite").text(f"{path}/_manifest")
     return files
 
 
@@ -79,7 +79,7 @@ def expire_files(store: TableStore, name: str, retention_hours: float,
     expired = all_files.where(F.col("modified") <= F.lit(cutoff))
     if live is not None:
         expired = expired.join(live, "path", "left_anti")
-    expired = expired.select("path", "size").checkpoint(eager=True)
+    expired = cut_lineage(expired.select("path", "size"))
     expired.foreachPartition(_delete_partition)
     return expired
 

@@ -23,6 +23,7 @@ from tidewater.operators.merge import (
     with_versions,
 )
 from tidewater.operators.payload import apply_casts
+from tidewater.session import cut_lineage
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 
@@ -45,7 +46,7 @@ def empty_table(spark, schema: StructType) -> DataFrame:
 def batch_winners(keyed: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Newest event per (local_table, key) of a batch, optionally checkpointed."""
     winners = newest_per_key(keyed)
-    return winners.checkpoint(eager=True) if checkpoint else winners
+    return cut_lineage(winners) if checkpoint else winners
 
 
 def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame) -> DataFrame:

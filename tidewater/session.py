@@ -39,16 +39,29 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Read from the session (``spark.checkpoint.dir``); the library never falls
-    back to a machine-local folder.
+    Read from the session (``spark.checkpoint.dir``).  Only a local-mode
+    session without one gets a fresh temporary folder; on a cluster an unset
+    folder is an error, never a machine-local fallback.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure checkpoints have a folder (see :func:`shared_root`)."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return root.rstrip("/")
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-checkpoint-"))
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
@@ -97,4 +110,14 @@ def spread(frame, minimum: int | None = None):
     target = minimum or frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() >= target:
         return frame
-    return frame.repartition(target).checkpoint(eager=True)
+    return cut_lineage(frame.repartition(target))
+
+
+def cut_lineage(frame):
+    """Materialize a frame in the shared checkpoint folder and read it back.
+
+    Later stages then restart from these files, not from the raw input, when
+    an executor is lost.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    return frame.checkpoint(eager=True)
