@@ -35,6 +35,9 @@ CASES = [
     (jr.weekly_counts_job, reports_sql.WEEKLY_INCIDENTS, True),
     (jr.band_histogram_job, reports_sql.INCIDENTS_PER_BAND, False),
     (jr.unmatched_incidents_job, reports_sql.UNMATCHED_INCIDENTS, False),
+    (jr.incidents_by_establishment_job, reports_sql.INCIDENTS_PER_ESTABLISHMENT, False),
+    (jr.cell_occupancy_job, reports_sql.UNIT_OCCUPANCY, False),
+    (jr.stale_recorded_ages_job, reports_sql.STALE_RECORDED_AGES, False),
     (js.incidents_by_age_band_job, state_sql.INCIDENTS_PER_BAND_FROM_CHANGES, False),
     (ji.ingest_stream_batch_job, state_sql.LIVE_KEYS_AFTER_BATCH, False),
     (jt.missing_notified_files_job, tables_sql.MISSING_AND_UNANNOUNCED_FILES, False),

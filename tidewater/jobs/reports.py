@@ -117,3 +117,19 @@ def unmatched_incidents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = _layout(spark, data_dir)
     return rp.unmatched_incidents(layout.table("force_reports"), layout.table("offender_bookings"),
                                   layout.table("offenders"), layout.table("agency_locations"))
+
+
+def incidents_by_establishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aged incidents and distinct people per establishment."""
+    return rp.incidents_by_establishment(_aged(_layout(spark, data_dir)))
+
+
+def cell_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active bookings per living unit against its capacity."""
+    layout = _layout(spark, data_dir)
+    return rp.cell_occupancy(layout.table("internal_locations"), layout.table("offender_bookings"))
+
+
+def stale_recorded_ages_job(spark: SparkSession, data_dir: str, as_of: str = "2026-06-30") -> DataFrame:
+    """People whose recorded age no longer matches their birth date."""
+    return rp.stale_recorded_ages(_layout(spark, data_dir).table("offenders"), dt.date.fromisoformat(as_of))

@@ -97,3 +97,28 @@ LEFT JOIN offenders o ON b.OFFENDER_ID = o.OFFENDER_ID
 LEFT JOIN agency_locations a ON r.agency_id = a.AGY_LOC_ID
 WHERE b.OFFENDER_BOOK_ID IS NULL OR o.OFFENDER_ID IS NULL OR a.AGY_LOC_ID IS NULL
 """
+
+INCIDENTS_PER_ESTABLISHMENT = f"""
+SELECT agency_id AS establishment_id, location, count(*) AS incidents,
+       count(DISTINCT offender_no) AS people
+FROM ({AGED_INCIDENTS}) GROUP BY agency_id, location
+"""
+
+UNIT_OCCUPANCY = """
+WITH occ AS (SELECT LIVING_UNIT_ID AS unit, count(*) AS n FROM offender_bookings
+             WHERE ACTIVE_FLAG = 'Y' AND LIVING_UNIT_ID IS NOT NULL GROUP BY 1)
+SELECT l.INTERNAL_LOCATION_ID AS id, l.AGY_LOC_ID AS establishment_id, l.DESCRIPTION AS name,
+       l.CAPACITY AS capacity, coalesce(o.n, 0) AS occupants,
+       (l.CAPACITY IS NOT NULL AND coalesce(o.n, 0) > l.CAPACITY) AS over_capacity
+FROM internal_locations l LEFT JOIN occ o ON o.unit = l.INTERNAL_LOCATION_ID
+"""
+
+# Recorded ages that differ from completed years on 2026-06-30 (the job's default date).
+STALE_RECORDED_AGES = f"""
+WITH p AS (SELECT OFFENDER_ID, CAST(AGE AS INTEGER) AS recorded_age,
+                  {_BIRTH.format(c='BIRTH_DATE')} AS b FROM offenders),
+c AS (SELECT OFFENDER_ID, recorded_age, CAST(2026 - year(b) - CASE WHEN 6 < month(b)
+        OR (6 = month(b) AND 30 < day(b)) THEN 1 ELSE 0 END AS INTEGER) AS computed_age FROM p)
+SELECT * FROM c WHERE computed_age IS NOT NULL AND recorded_age IS NOT NULL
+  AND recorded_age <> computed_age
+"""

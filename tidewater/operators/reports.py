@@ -233,3 +233,42 @@ def unmatched_incidents(reports: DataFrame, bookings: DataFrame, people: DataFra
               .when(F.col("_agency").isNull(), "no_establishment"))
     return (joined.select("id", "booking_id", "agency_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def incidents_by_establishment(aged: DataFrame) -> DataFrame:
+    """Aged incidents per establishment: incidents and distinct people (person numbers)."""
+    return (aged.groupBy(F.col("agency_id").alias("establishment_id"), "location")
+            .agg(F.count(F.lit(1)).alias("incidents"),
+                 F.count_distinct("offender_no").alias("people")))
+
+
+def cell_occupancy(internal_locations: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Active bookings living in each unit against its capacity.
+
+    Bookings are counted per unit first (partial aggregation), so a unit with
+    very many bookings never concentrates rows in one task before the join.
+    """
+    occupants = (bookings.where(F.col("ACTIVE_FLAG") == "Y")
+                 .where(F.col("LIVING_UNIT_ID").isNotNull())
+                 .groupBy(F.col("LIVING_UNIT_ID").alias("_unit"))
+                 .agg(F.count(F.lit(1)).alias("occupants")))
+    units = internal_locations.select(
+        F.col("INTERNAL_LOCATION_ID").alias("id"), F.col("AGY_LOC_ID").alias("establishment_id"),
+        F.col("DESCRIPTION").alias("name"), F.col("CAPACITY").alias("capacity"))
+    joined = units.join(occupants, units["id"] == occupants["_unit"], "left")
+    count = F.coalesce(F.col("occupants"), F.lit(0)).cast("long")
+    return joined.select("id", "establishment_id", "name", "capacity", count.alias("occupants"),
+                         (F.col("capacity").isNotNull() & (count > F.col("capacity"))).alias("over_capacity"))
+
+
+def stale_recorded_ages(people: DataFrame, as_of: dt.date) -> DataFrame:
+    """People whose recorded AGE differs from the completed years at ``as_of``."""
+    born = birth_date("BIRTH_DATE")
+    day = F.lit(as_of.isoformat()).cast("date")
+    before_birthday = ((F.month(day) < F.month(born))
+                       | ((F.month(day) == F.month(born)) & (F.dayofmonth(day) < F.dayofmonth(born))))
+    completed = (F.year(day) - F.year(born) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+    return (people.select("OFFENDER_ID", F.col("AGE").cast("int").alias("recorded_age"),
+                          completed.alias("computed_age"))
+            .where(F.col("computed_age").isNotNull() & F.col("recorded_age").isNotNull()
+                   & (F.col("recorded_age") != F.col("computed_age"))))

@@ -180,4 +180,4 @@ class TableStore:
         if path is None:
             return []
         return [f for f in self.fs.list_files(path)
-                if f[0].rsplit("/", 1)[-1].startswith("part-")]
+                if f[0].rsplit("/", 1)[-1].startswith("part-") and f[0].endswith(".parquet")]
