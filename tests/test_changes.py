@@ -213,3 +213,30 @@ def test_delete_by_keys_ignores_null_keys(spark):
     tgt = target(spark, [(1, "a", 1), (2, "b", 2)])
     doomed = spark.createDataFrame([("1",), (None,)], "key string")
     assert [r["ID"] for r in delete_by_keys(tgt, doomed, "ID").collect()] == [2]
+
+
+def test_hot_key_rank_and_lateness_across_partitions(spark):
+    rnd = random.Random(3)
+    n = 300
+    times = [rnd.randint(0, 50) for _ in range(n)]
+    arrivals = [rnd.randint(0, 400) for _ in range(n)]
+    keys = [1 if i % 10 else rnd.randint(2, 5) for i in range(n)]  # key 1 holds 90% of events
+    docs = [doc("update", t, {"ID": k}) for t, k in zip(times, keys)]
+    keyed = keyed_changes(decode(records(spark, docs, arrivals)), registry(spark))
+
+    order = {}
+    for k in set(keys):
+        mine = sorted((times[i], i) for i in range(n) if keys[i] == k)
+        for rank, (_, i) in enumerate(mine, start=1):
+            order[f"{i:056d}"] = rank
+    got = {r["sequence_number"]: r["rank"] for r in order_changes(keyed, partitions=7).collect()}
+    assert got == order
+
+    late = {}
+    for i in range(n):
+        newer = [arrivals[j] for j in range(n)
+                 if keys[j] == keys[i] and (times[j], j) > (times[i], i)]
+        if newer and min(newer) < arrivals[i]:
+            late[f"{i:056d}"] = (arrivals[i] - min(newer)) * 3600.0
+    found = {r["sequence_number"]: r["lag_seconds"] for r in late_changes(keyed, partitions=7).collect()}
+    assert found == late

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import stream_order
 from tidewater.operators.envelope import OPERATIONS, decode
+from tidewater.session import cut_lineage
 from tidewater.sources.registry import SourceRegistry, resolve_sources, upstream_name
 
 KEYED_COLUMNS = [
@@ -67,15 +68,40 @@ def dedupe_per_operation(keyed: DataFrame) -> DataFrame:
         "local_table", "key", "operation", "event_time", "sequence_number")
 
 
-def order_changes(keyed: DataFrame) -> DataFrame:
+def _range_spread(frame: DataFrame, keys: list[str], order: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on (keys, order), tagged with their partition, checkpointed.
+
+    Range partitioning splits a hot key's events across partitions in version
+    order, so per-key work can be done per (partition, key) and stitched with
+    small per-partition summaries.  The checkpoint fixes the partition of
+    every row for the several reads that follow.
+    """
+    n = partitions or int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = frame.repartitionByRange(n, *keys, *order)
+    return cut_lineage(ranged.withColumn("_part", F.spark_partition_id()))
+
+
+def order_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     """1-based rank of each event among its key's events, in event order.
 
-    A window over (local_table, key); only order within a key matters, so no
-    global sort is needed.
+    Skew-safe: within each range partition a key's events are numbered
+    locally; the offset is the number of the key's events in earlier
+    partitions (a window over one row per partition and key).  No task ever
+    holds more than its range partition, however hot a key is.
     """
-    w = Window.partitionBy("local_table", "key").orderBy("event_time", "event_order")
-    return keyed.select("local_table", "key", "sequence_number", "event_time",
-                        F.row_number().over(w).cast("int").alias("rank"))
+    keys, order = ["local_table", "key"], ["event_time", "event_order"]
+    base = keyed.select(*keys, "sequence_number", *order)
+    spread_rows = _range_spread(base, keys, order, partitions)
+    local = spread_rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part", *keys).orderBy(*order)))
+    counts = spread_rows.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(*keys).orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    ranked = local.join(offsets, ["_part", *keys], "inner")
+    return ranked.select(*keys, "sequence_number", "event_time",
+                         (F.col("_local") + F.col("_offset")).cast("int").alias("rank"))
 
 
 def changed_tables(decoded: DataFrame) -> DataFrame:
@@ -85,24 +111,31 @@ def changed_tables(decoded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def late_changes(keyed: DataFrame) -> DataFrame:
+def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Events that arrived after a newer event for the same key.
 
-    For each event, the earliest arrival among strictly newer events of its key
-    is a suffix minimum over the key's events in version order; an event is late
-    when that arrival precedes its own.  Replays count once.
+    The earliest arrival among strictly newer events of a key is a suffix
+    minimum in version order.  It is computed skew-safely: a suffix minimum
+    within each range partition, combined with the minimum of the key's later
+    partitions (one summary row per partition and key).  Replays count once.
     """
-    distinct = keyed.dropDuplicates(["local_table", "key", "sequence_number", "event_order"])
-    w = (Window.partitionBy("local_table", "key")
-         .orderBy(F.col("event_time").desc(), F.col("event_order").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_next = distinct.withColumn(
-        "newer_arrival", F.min("approximate_arrival_timestamp").over(w))
-    late = with_next.where(F.col("newer_arrival") < F.col("approximate_arrival_timestamp"))
-    lag = (F.unix_micros(F.col("approximate_arrival_timestamp"))
-           - F.unix_micros(F.col("newer_arrival"))) / F.lit(1_000_000.0)
-    return late.select("local_table", "key", "sequence_number", "event_time",
-                       lag.alias("lag_seconds"))
+    keys, order = ["local_table", "key"], ["event_time", "event_order"]
+    distinct = keyed.dropDuplicates(["local_table", "key", "sequence_number", "event_order"]).select(
+        *keys, "sequence_number", *order, "approximate_arrival_timestamp")
+    spread_rows = _range_spread(distinct, keys, order, partitions)
+    arrival = F.col("approximate_arrival_timestamp")
+    later_here = (Window.partitionBy("_part", *keys).orderBy(*order)
+                  .rowsBetween(1, Window.unboundedFollowing))
+    local = spread_rows.withColumn("_here", F.min(arrival).over(later_here))
+    mins = spread_rows.groupBy("_part", *keys).agg(F.min(arrival).alias("_m"))
+    later_parts = (Window.partitionBy(*keys).orderBy("_part")
+                   .rowsBetween(1, Window.unboundedFollowing))
+    beyond = mins.withColumn("_beyond", F.min("_m").over(later_parts)).drop("_m")
+    joined = local.join(beyond, ["_part", *keys], "inner")
+    newer = F.least(F.col("_here"), F.col("_beyond"))
+    late = joined.withColumn("_newer", newer).where(F.col("_newer") < arrival)
+    lag = (F.unix_micros(arrival) - F.unix_micros(F.col("_newer"))) / F.lit(1_000_000.0)
+    return late.select(*keys, "sequence_number", "event_time", lag.alias("lag_seconds"))
 
 
 def unregistered_sources(decoded: DataFrame, registry: SourceRegistry) -> DataFrame:
