@@ -68,22 +68,28 @@ def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str) ->
 
 def merge_versioned(target: DataFrame, winners: DataFrame, schema: StructType,
                     key_column: str) -> DataFrame:
-    """Apply one newest event per key to a versioned table, newest version winning.
+    """Apply one newest event per key to a table, newest version winning.
 
-    ``winners`` has one row per key (see ``newest_per_key``).  An event applies
-    only when its version is newer than the stored one; deletes leave a marker.
-    Returns the new versioned table (hidden columns included).
+    ``winners`` has one row per key (see ``newest_per_key``).  When the target
+    stores versions, an event applies only if it is newer than the stored one;
+    a plain table (a snapshot) has none, so every winner applies and the
+    version join is skipped.  Deletes leave a marker.  Returns the new
+    versioned table (hidden columns included).
     """
+    stores_versions = VERSION_ORDER in target.columns
     target = with_versions(target)
     target_key = F.col(key_column).cast("string")
-    stored = target.select(target_key.alias("_tkey"),
-                           F.struct(F.col(VERSION_TIME), F.col(VERSION_ORDER)).alias("_tver"))
-    w_version = F.struct(F.col("event_time"), F.col("event_order"))
-    # Winners that do not beat the stored version (small: a subset of the change set).
-    stale = (winners.join(stored, winners["key"] == stored["_tkey"], "inner")
-             .where(F.col("_tver.%s" % VERSION_TIME).isNotNull() & (F.col("_tver") >= w_version))
-             .select("key"))
-    applied = winners.join(stale, "key", "left_anti")
+    if stores_versions:
+        stored = target.select(target_key.alias("_tkey"),
+                               F.struct(F.col(VERSION_TIME), F.col(VERSION_ORDER)).alias("_tver"))
+        w_version = F.struct(F.col("event_time"), F.col("event_order"))
+        # Winners that do not beat the stored version (a subset of the change set).
+        stale = (winners.join(stored, winners["key"] == stored["_tkey"], "inner")
+                 .where(F.col(f"_tver.{VERSION_TIME}").isNotNull() & (F.col("_tver") >= w_version))
+                 .select("key"))
+        applied = winners.join(stale, "key", "left_anti")
+    else:
+        applied = winners
     new_rows = winners_as_rows(applied, schema, key_column)
     untouched = (target.join(applied.select(F.col("key").alias("_akey")),
                              target_key == F.col("_akey"), "left_anti"))
@@ -101,7 +107,7 @@ def merge_changes(target: DataFrame, keyed: DataFrame, schema: StructType,
     adds it.  Keys without changes keep their rows.  Returns live rows only.
     """
     winners = newest_per_key(keyed)
-    merged = merge_versioned(with_versions(target), winners, schema, key_column)
+    merged = merge_versioned(target, winners, schema, key_column)
     return live_rows(merged)
 
 

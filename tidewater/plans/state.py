@@ -54,7 +54,7 @@ def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame
     spark = winners.sparkSession
     base = conform(target, entry.schema) if target is not None else empty_table(spark, entry.schema)
     mine = winners.where(F.col("local_table") == entry.local_table)
-    merged = merge_versioned(with_versions(base), mine, entry.schema, entry.key_column)
+    merged = merge_versioned(base, mine, entry.schema, entry.key_column)
     return apply_casts(merged, entry.casts)
 
 
