@@ -21,6 +21,8 @@ CASES = [
     (jc.unregistered_sources_job, changes_sql.UNREGISTERED_SOURCES, False),
     (jc.change_volume_by_table_job, changes_sql.CHANGE_VOLUME_BY_TABLE, False),
     (jc.reject_undecodable_job, changes_sql.UNDECODABLE_RECORDS, False),
+    (jc.invalid_changes_job, changes_sql.INVALID_CHANGES, False),
+    (jc.undeclared_payload_fields_job, changes_sql.UNDECLARED_PAYLOAD_FIELDS, False),
     (js.delete_by_keys_job, changes_sql.DELETED_BOOKING_KEYS_REMOVED, False),
     (jr.incident_table_job, reports_sql.INCIDENTS, False),
     (jr.establishment_table_job, reports_sql.ESTABLISHMENTS, False),

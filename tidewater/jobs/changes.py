@@ -58,10 +58,10 @@ def parse_payload_job(spark: SparkSession, data_dir: str, source: str = "public.
 
 
 def infer_payload_job(spark: SparkSession, data_dir: str, table: str = "OFFENDER_ALERTS") -> DataFrame:
-    """Payloads of a table with no declared schema, columns inferred from all rows."""
+    """Payloads of a table with no declared schema (any schema), columns inferred from all rows."""
     layout, _ = _setup(spark, data_dir)
     events = decode(layout.records()).where(
-        (F.col("record_type") == "data") & (F.upper(F.col("table_name")) == table.upper()))
+        (F.col("record_type") == "data") & (F.col("table_name") == table))
     return infer_payload(events)
 
 

@@ -117,3 +117,58 @@ SELECT b.* FROM offender_bookings b
 WHERE CAST(b.OFFENDER_BOOK_ID AS VARCHAR) NOT IN (
   SELECT key FROM keyed WHERE local_table = 'offender_bookings' AND operation = 'delete' AND key IS NOT NULL)
 """
+
+# Declared long columns of each local table, from the registry's schema JSON.
+_LONG_COLUMNS = """
+SELECT DISTINCT local_table, f->>'$.name' AS name
+FROM (SELECT local_table, unnest(CAST(json_extract(schema_json, '$.fields') AS JSON[])) AS f
+      FROM source_registry)
+WHERE f->>'$.type' = 'long'
+"""
+
+# Registered data events (replays once) with a null key or a non-integer long column.
+INVALID_CHANGES = f"""
+WITH decoded AS ({DECODED_RECORDS}),
+registry AS (SELECT DISTINCT lower(source_name) AS source_name, local_table, key_column FROM source_registry),
+events AS (
+  SELECT DISTINCT d.sequence_number, r.local_table, r.key_column, d.doc
+  FROM decoded d JOIN registry r ON lower(d.schema_name || '.' || d.table_name) = r.source_name
+  WHERE d.record_type = 'data' AND d.operation IN ('load', 'insert', 'update', 'delete')
+)
+SELECT sequence_number, local_table, 'null_key' AS problem FROM events
+WHERE json_extract_string(doc, '$.data."' || key_column || '"') IS NULL
+UNION ALL
+SELECT e.sequence_number, e.local_table, 'mistyped:' || c.name
+FROM events e JOIN ({_LONG_COLUMNS}) c ON c.local_table = e.local_table
+WHERE json_type(e.doc, '$.data."' || c.name || '"') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+   OR (json_type(e.doc, '$.data."' || c.name || '"') = 'UBIGINT'
+       AND TRY_CAST(json_extract_string(e.doc, '$.data."' || c.name || '"') AS BIGINT) IS NULL)
+"""
+
+# Payload fields the declared schema lacks (with the events carrying them), and declared
+# columns no event sent.
+UNDECLARED_PAYLOAD_FIELDS = f"""
+WITH decoded AS ({DECODED_RECORDS}),
+registry AS (SELECT DISTINCT lower(source_name) AS source_name, local_table FROM source_registry),
+events AS (
+  SELECT DISTINCT d.sequence_number, r.local_table, d.doc
+  FROM decoded d JOIN registry r ON lower(d.schema_name || '.' || d.table_name) = r.source_name
+  WHERE d.record_type = 'data' AND d.operation IN ('load', 'insert', 'update', 'delete')
+),
+sent AS (
+  SELECT local_table, field, count(*) AS events
+  FROM (SELECT local_table, unnest(json_keys(doc, '$.data')) AS field FROM events
+        WHERE json_type(doc, '$.data') = 'OBJECT')
+  GROUP BY ALL
+),
+declared AS (
+  SELECT DISTINCT local_table, f->>'$.name' AS field
+  FROM (SELECT local_table, unnest(CAST(json_extract(schema_json, '$.fields') AS JSON[])) AS f
+        FROM source_registry)
+)
+SELECT s.local_table, s.field, 'undeclared' AS kind, s.events FROM sent s
+WHERE NOT EXISTS (SELECT 1 FROM declared d WHERE d.local_table = s.local_table AND d.field = s.field)
+UNION ALL
+SELECT d.local_table, d.field, 'never_sent', 0 FROM declared d
+WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.local_table = d.local_table AND s.field = d.field)
+"""

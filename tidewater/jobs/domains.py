@@ -85,7 +85,7 @@ def quarantine_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     runner, table, rows = _checked_input(spark, data_dir)
     rejects = quality.quarantine_violations(rows, list(table.rules))
     runner.store.replace(table.quarantine_name, rejects, partition_by=[quality.RULE_COLUMN])
-    return runner.store.read(table.quarantine_name)
+    return runner.store.read(table.quarantine_name).select(quality.RULE_COLUMN, *rows.columns)
 
 
 def subtract_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +185,7 @@ def propagate(spark: SparkSession, layout: DataLayout, ingest: Ingest, runner: d
     for records, batch_id in batches:
         before = {**runner.sources, **ingest.table_paths(curated=True)}
         keyed, winners = ingest.winners(records)
-        ingest.apply(winners, keyed, raise_on_failure=False)
-        ingest.apply(winners, keyed, curated=True, raise_on_failure=False)
+        ingest.apply_all(winners, keyed, raise_on_failure=False)
         applied = cut_lineage(ingest.applied_events(winners).select("local_table", "key"))
         changed_locals = [r["local_table"] for r in applied.select("local_table").distinct().collect()]
         changed = {}

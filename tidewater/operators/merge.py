@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tidewater.operators.changes import newest_per_key
 from tidewater.operators.envelope import payload_text
@@ -156,7 +156,7 @@ def merge_evolving(target: DataFrame, keyed: DataFrame, change_schema: StructTyp
     target_types = {f.name: f.dataType for f in target.schema.fields}
     fields = []
     for f in change_schema.fields:
-        fields.append(f.__class__(f.name, target_types.get(f.name, f.dataType), True))
+        fields.append(f.__class__(f.name, target_types.get(f.name, StringType()), True))
     parse_schema = StructType(fields)
     change_cols = parse_schema.fieldNames()
     target_only = [c for c in target.columns if c not in change_cols]

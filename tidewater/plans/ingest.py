@@ -11,6 +11,7 @@ batch after a failure changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
 
+# Table merges submitted to the scheduler at the same time.
+MAX_CONCURRENT_WRITES = 6
+
 
 def file_records_as_events(docs: DataFrame) -> DataFrame:
     """Documents read from landed files, shaped like stream records.
@@ -81,13 +85,24 @@ class Ingest:
     def apply(self, winners: DataFrame, keyed: DataFrame, curated: bool = False,
               raise_on_failure: bool = True) -> DataFrame:
         """Merge the winners into every local table with events; one status row each."""
+        return self.apply_all(winners, keyed, (curated,), raise_on_failure)[curated]
+
+    def apply_all(self, winners: DataFrame, keyed: DataFrame, kinds: tuple[bool, ...] = (False, True),
+                  raise_on_failure: bool = True) -> dict[bool, DataFrame]:
+        """Merge into structured (False) and/or curated (True) tables; status per kind.
+
+        The tables are independent, so their jobs are submitted concurrently
+        and the scheduler interleaves them; a failing table does not stop the
+        others.
+        """
         counts = {r["local_table"]: r["n"] for r in
                   keyed.groupBy("local_table").agg(
                       F.count_distinct("event_order").alias("n")).collect()}
-        rows, failed = [], []
-        for entry in self.registry.local_tables():
-            if entry.local_table not in counts:
-                continue
+        work = [(entry, curated) for curated in kinds for entry in self.registry.local_tables()
+                if entry.local_table in counts]
+
+        def run(item):
+            entry, curated = item
             name = self.curated_name(entry) if curated else self.structured_name(entry)
             try:
                 merged = merge_table(entry, self._target(name, entry), winners)
@@ -96,14 +111,20 @@ class Ingest:
                     merged = transform(merged)
                 path = self.store.replace(name, merged)
                 live = self.store.read_path(path).where(~F.col(DELETED)).count()
-                rows.append((entry.local_table, "ok", live, counts[entry.local_table]))
+                return (entry.local_table, "ok", live, counts[entry.local_table])
             except Exception:
-                failed.append(entry.local_table)
-                rows.append((entry.local_table, "failed", None, counts[entry.local_table]))
-        result = self.spark.createDataFrame(rows, APPLY_SCHEMA)
+                return (entry.local_table, "failed", None, counts[entry.local_table])
+
+        with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+            results = list(pool.map(run, work))
+        out, failed = {}, []
+        for kind in kinds:
+            rows = [r for (_, c), r in zip(work, results) if c == kind]
+            failed += [r[0] for r in rows if r[1] == "failed"]
+            out[kind] = self.spark.createDataFrame(rows, APPLY_SCHEMA)
         if failed and raise_on_failure:
-            raise RuntimeError(f"merge failed for tables {failed}; the others were written")
-        return result
+            raise RuntimeError(f"merge failed for tables {sorted(set(failed))}; the others were written")
+        return out
 
     def applied_events(self, winners: DataFrame) -> DataFrame:
         """Winning events whose version is now stored (not stale), per local table."""
@@ -150,8 +171,7 @@ class Ingest:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.store.table_path("unregistered")))
         keyed, winners = self.winners(records)
-        status = self.apply(winners, keyed)
-        self.apply(winners, keyed, curated=True)
+        status = self.apply_all(winners, keyed)[False]
         self.republish(self.applied_events(winners), batch_id)
         return status
 
