@@ -85,3 +85,24 @@ def test_incremental_refresh_equals_full_refresh(spark):
             ref = sorted(map(repr, full.store.read(name).select(
                 *sorted(full.store.read(name).columns)).collect()))
             assert inc == ref, f"{name} differs after incremental refresh"
+
+
+def test_incremental_jobs_equal_views_over_merged_tables(spark):
+    from tidewater.jobs.domains import refresh_incremental_job, refresh_incremental_join_job
+    from tidewater.operators import reports as rp
+    from tidewater.plans.state import current_state, live_state
+    from tidewater.sources.layout import DataLayout
+    from tidewater.sources.registry import SourceRegistry
+
+    folder = data_dir("sf0.001")
+    layout = DataLayout(spark, folder)
+    registry = SourceRegistry.from_frame(layout.registry_frame())
+    state = live_state(current_state(layout.records(), registry, layout.snapshot_frames(),
+                                     tables=["agency_locations", "offender_bookings", "offenders"]))
+    want = sorted(map(tuple, rp.establishment_table(state["agency_locations"]).collect()))
+    got = sorted(map(tuple, refresh_incremental_job(spark, folder).select("id", "name").collect()))
+    assert got == want
+    want = sorted(map(repr, rp.demographics(state["offender_bookings"], state["offenders"]).collect()))
+    got = sorted(map(repr, refresh_incremental_join_job(spark, folder).select(
+        "id", "birth_date", "living_unit_id", "first_name", "last_name", "offender_no").collect()))
+    assert got == want
