@@ -7,7 +7,6 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators.changes import keyed_changes, late_changes, order_changes

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.plans.publish import (
     MAX_CHUNK_BYTES,

@@ -4,8 +4,8 @@ from tidewater.functions.dates import (
     AGE_BANDS,
     age_at_event,
     age_band,
-    age_band_order,
     birth_date,
+    completed_years,
     format_event_time,
     fractional_age,
     parse_instant,
@@ -13,6 +13,6 @@ from tidewater.functions.dates import (
 from tidewater.functions.ordering import sequence_order
 
 __all__ = [
-    "AGE_BANDS", "age_at_event", "age_band", "age_band_order", "birth_date",
+    "AGE_BANDS", "age_at_event", "age_band", "birth_date", "completed_years",
     "format_event_time", "fractional_age", "parse_instant", "sequence_order",
 ]

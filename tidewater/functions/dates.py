@@ -62,16 +62,6 @@ def age_band(age: Column | str) -> Column:
     return expr
 
 
-def age_band_order(band: Column | str) -> Column:
-    """1-based position of a band label; 13 (one past the last) for null."""
-    band = _col(band)
-    expr = None
-    for position, (label, _, _) in enumerate(AGE_BANDS, start=1):
-        cond = band == label
-        expr = F.when(cond, position) if expr is None else expr.when(cond, position)
-    return expr.otherwise(len(AGE_BANDS) + 1)
-
-
 def fractional_age(birth: Column | str, as_of: Column | str) -> Column:
     """Age in fractional years: months between the dates, over twelve."""
     return F.months_between(_col(as_of), _col(birth), roundOff=False) / F.lit(12.0)

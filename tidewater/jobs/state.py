@@ -35,7 +35,12 @@ def incidents_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counted per band.
     """
     layout, registry = _setup(spark, data_dir)
-    needed = ["report", "offender_bookings", "offenders", "agency_locations"]
+    needed = {
+        "report": ["id", "booking_id", "agency_id", "incident_date", "offender_no"],
+        "offender_bookings": ["OFFENDER_BOOK_ID", "OFFENDER_ID", "LIVING_UNIT_ID"],
+        "offenders": ["OFFENDER_ID", "BIRTH_DATE", "FIRST_NAME", "LAST_NAME", "OFFENDER_ID_DISPLAY"],
+        "agency_locations": ["AGY_LOC_ID", "DESCRIPTION"],
+    }
     state = live_state(current_state(layout.records(), registry, layout.snapshot_frames(),
                                      tables=needed))
     aged = rp.aged_incidents_from_sources(

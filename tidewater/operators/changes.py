@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import stream_order
-from tidewater.operators.envelope import OPERATIONS, decode
+from tidewater.operators.envelope import OPERATIONS
 from tidewater.session import cut_lineage
 from tidewater.sources.registry import SourceRegistry, resolve_sources, upstream_name
 
@@ -156,8 +156,3 @@ def change_volume_by_table(decoded: DataFrame, registry: SourceRegistry) -> Data
                 "local_table", "operation",
                 F.date_trunc("hour", "approximate_arrival_timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("events")))
-
-
-def decoded_records(records: DataFrame) -> DataFrame:
-    """Transport records with their parsed document and metadata."""
-    return decode(records)

@@ -17,7 +17,7 @@ from tidewater.functions.dates import (
     AGE_BANDS,
     age_at_event,
     age_band,
-    age_band_order,
+    completed_years,
     birth_date,
     format_event_time,
     parse_instant,
@@ -62,14 +62,19 @@ def demographics(bookings: DataFrame, people: DataFrame) -> DataFrame:
         F.col("OFFENDER_ID_DISPLAY").alias("offender_no"))
 
 
-def ages_at_incident(reports: DataFrame, bookings: DataFrame, people: DataFrame) -> DataFrame:
-    """Age of each incident's person at the incident, for reports with a known person."""
+def ages_at_incident(reports: DataFrame, bookings: DataFrame, people: DataFrame,
+                     completed: bool = False) -> DataFrame:
+    """Age of each incident's person at the incident, for reports with a known person.
+
+    By default the age counts calendar-year boundaries crossed (the reporting
+    definition); ``completed=True`` gives whole years lived instead.
+    """
     demo = demographics(bookings, people).select(
         F.col("id").alias("booking_id"), birth_date("birth_date").alias("birth_date"))
     incidents = reports.select("id", "booking_id", parse_instant("incident_date").alias("incident_date"))
     joined = incidents.join(demo, "booking_id", "inner")
-    return joined.select("id", "booking_id", "birth_date", "incident_date",
-                         age_at_event("birth_date", "incident_date").alias("age"))
+    age = (completed_years if completed else age_at_event)("birth_date", "incident_date")
+    return joined.select("id", "booking_id", "birth_date", "incident_date", age.alias("age"))
 
 
 def aged_incidents(incidents: DataFrame, demographics_table: DataFrame,

@@ -20,7 +20,6 @@ from tidewater.operators.merge import (
     VERSION_TIME,
     live_rows,
     merge_versioned,
-    with_versions,
 )
 from tidewater.operators.payload import apply_casts
 from tidewater.session import cut_lineage
@@ -49,24 +48,39 @@ def batch_winners(keyed: DataFrame, checkpoint: bool = True) -> DataFrame:
     return cut_lineage(winners) if checkpoint else winners
 
 
-def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame) -> DataFrame:
-    """One local table after the batch, versioned (hidden columns kept)."""
+def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame,
+                columns: list[str] | None = None) -> DataFrame:
+    """One local table after the batch, versioned (hidden columns kept).
+
+    ``columns`` limits the table to the columns a caller reads (the key is
+    always kept), so payloads are parsed only for those fields.
+    """
     spark = winners.sparkSession
-    base = conform(target, entry.schema) if target is not None else empty_table(spark, entry.schema)
+    schema = entry.schema
+    if columns is not None:
+        wanted = set(columns) | {entry.key_column}
+        schema = StructType([f for f in schema.fields if f.name in wanted])
+    base = conform(target, schema) if target is not None else empty_table(spark, schema)
     mine = winners.where(F.col("local_table") == entry.local_table)
-    merged = merge_versioned(base, mine, entry.schema, entry.key_column)
+    merged = merge_versioned(base, mine, schema, entry.key_column)
     return apply_casts(merged, entry.casts)
 
 
 def current_state(records: DataFrame, registry: SourceRegistry,
                   snapshots: dict[str, DataFrame], checkpoint: bool = True,
-                  tables: list[str] | None = None) -> dict[str, DataFrame]:
-    """Versioned state of the registered local tables (all, or ``tables``) after the batch."""
+                  tables: list[str] | dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Versioned state of the registered local tables after the batch.
+
+    ``tables`` selects local tables (all when None); as a mapping it also
+    names the columns needed from each.
+    """
     keyed = keyed_changes(decode(records), registry)
     if tables is not None:
         keyed = keyed.where(F.col("local_table").isin(*tables))
     winners = batch_winners(keyed, checkpoint)
-    return {entry.local_table: merge_table(entry, snapshots.get(entry.local_table), winners)
+    columns = tables if isinstance(tables, dict) else {}
+    return {entry.local_table: merge_table(entry, snapshots.get(entry.local_table), winners,
+                                           columns.get(entry.local_table))
             for entry in registry.local_tables()
             if tables is None or entry.local_table in tables}
 
