@@ -57,13 +57,14 @@ def merge_changes_job(spark: SparkSession, data_dir: str,
     return mg.merge_changes(target, keyed, entry.schema, entry.key_column)
 
 
-def merge_changes_reference_job(spark: SparkSession, data_dir: str,
-                                local_table: str = "offender_bookings") -> DataFrame:
-    """Bookings merged with the original pipeline's grain and rules."""
+def merge_per_operation_job(spark: SparkSession, data_dir: str,
+                            local_table: str = "offender_bookings") -> DataFrame:
+    """Bookings merged at per-operation grain (inserts on existing keys ignored,
+    deletes of absent keys inserted)."""
     layout, registry = _setup(spark, data_dir)
     keyed, entry = _table_changes(layout, registry, local_table)
     target = conform(layout.snapshot(local_table), entry.schema)
-    return mg.merge_changes_reference(target, keyed, entry.schema, entry.key_column)
+    return mg.merge_per_operation(target, keyed, entry.schema, entry.key_column)
 
 
 def bootstrap_table_job(spark: SparkSession, data_dir: str, local_table: str = "statement") -> DataFrame:

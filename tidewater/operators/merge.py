@@ -118,13 +118,14 @@ def bootstrap_table(keyed: DataFrame, schema: StructType, key_column: str) -> Da
     return merge_changes(empty, keyed, schema, key_column).select(*schema.fieldNames())
 
 
-def merge_changes_reference(target: DataFrame, keyed: DataFrame, schema: StructType,
-                            key_column: str) -> DataFrame:
-    """Merge at the grain and with the rules of the original pipeline.
+def merge_per_operation(target: DataFrame, keyed: DataFrame, schema: StructType,
+                        key_column: str) -> DataFrame:
+    """Merge at per-operation grain with insert-if-absent and delete-inserts rules.
 
     One event per key and operation is kept; the newest of those decides.  An
-    insert on an existing key is ignored and a delete of an absent key inserts
-    the deleted row, as in the original; load and update upsert.
+    insert on an existing key is ignored, a delete of an absent key inserts the
+    deleted row, and load and update upsert.  This reproduces tables that were
+    built with those rules; ``merge_changes`` is the data-preserving default.
     """
     per_op = newest_per_key(keyed, ("local_table", "key", "operation"))
     winners = newest_per_key(per_op)
