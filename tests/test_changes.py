@@ -16,6 +16,7 @@ from tidewater.operators.merge import (
     delete_by_keys,
     merge_changes,
     merge_evolving,
+    merge_per_operation,
     merge_versioned,
     live_rows,
     with_versions,
@@ -97,6 +98,47 @@ def test_every_operation_on_present_and_absent_keys(spark):
     assert run_merge(spark, base, events) == model_merge(base, events)
 
 
+def model_per_operation(target_rows, events):
+    """Newest event per key decides; inserts on present keys are ignored and deletes
+    of absent keys insert the deleted row."""
+    table = {r[0]: r for r in target_rows}
+    newest = {}
+    for seq, (op, t, row) in enumerate(events):
+        if row is None or row.get("ID") is None:
+            continue
+        key = row["ID"]
+        if key not in newest or (t, seq) > newest[key][0]:
+            newest[key] = ((t, seq), op, row)
+    for key, (_, op, row) in newest.items():
+        present = key in table
+        if op == "delete" and present:
+            del table[key]
+        elif op == "insert" and present:
+            continue
+        else:
+            table[key] = (key, row.get("NAME"), row.get("N"))
+    return sorted(table.values())
+
+
+def test_per_operation_merge_rules(spark):
+    base = [(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 4)]
+    events = [
+        ("update", 10, {"ID": 1, "NAME": "a2"}),           # present: replaced
+        ("delete", 10, {"ID": 2, "NAME": "b"}),            # present: removed
+        ("delete", 10, {"ID": 8, "NAME": "ghost"}),        # absent: inserted
+        ("insert", 10, {"ID": 3, "NAME": "c2", "N": 30}),  # present: ignored
+        ("insert", 11, {"ID": 6, "NAME": "f", "N": 6}),    # absent: inserted
+        ("insert", 4, {"ID": 6, "NAME": "f0"}),            # older insert, same key and operation
+        ("load", 10, {"ID": 7, "NAME": "g", "N": 7}),
+        ("delete", 5, {"ID": 4}), ("update", 6, {"ID": 4, "NAME": "d2"}),  # newest is update
+        ("update", 12, {"ID": None, "NAME": "no key"}),     # null key: skipped
+    ]
+    docs = [doc(op, t, row) for op, t, row in events]
+    keyed = keyed_changes(decode(records(spark, docs)), registry(spark))
+    merged = merge_per_operation(target(spark, base), keyed, SCHEMA, "ID")
+    assert sorted(tuple(r) for r in merged.collect()) == model_per_operation(base, events)
+
+
 def test_tied_timestamps_break_on_stream_position(spark):
     base = [(1, "a", 1)]
     events = [("update", 10, {"ID": 1, "NAME": "first"}), ("update", 10, {"ID": 1, "NAME": "second"})]
