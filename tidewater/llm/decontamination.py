@@ -6,17 +6,17 @@ and that no earlier tile has used, then the next longest, down to the seed
 length.  An item leaks into a document when its tiles cover at least
 ``min_coverage`` of its words, in whatever order the passages stand.
 
-Words are runs of letters and digits, lower-cased.  Items shorter than a seed
+Words are lower-cased; white space and ASCII punctuation part them.  Items shorter than a seed
 are too short to tell a passage by, and are never reported; nor are null and
 empty texts on either side.  Repeated documents and items are each reported.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.batches import append_columns, filter_rows
 
-WORD = re.compile(r"[^\W_]+")
+ALPHANUMERIC = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 16 << 20
 LEAKS = ("leaks array<struct<item_id:long,coverage:double,"
          "tiles:array<struct<item_start:int,doc_start:int,words:int>>>>")
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def words_of(text: str) -> list[bytes]:
+    return text.lower().encode().translate(ALPHANUMERIC).split()
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -83,7 +83,7 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]], min_words: int, min_coverage: float):
         self.min_words, self.min_coverage = min_words, min_coverage
-        self.numbers: dict[str, int] = {}
+        self.numbers: dict[bytes, int] = {}
         self.items: list[tuple[int, np.ndarray]] = []
         self.by_seed: dict[int, set[int]] = defaultdict(set)
         for item_id, text in items:
@@ -96,8 +96,7 @@ class Benchmark:
 
     def leaks(self, text: str) -> list[dict]:
         """The items that leak into a text."""
-        number = self.numbers.get
-        words = np.array([number(word, 0) for word in words_of(text)], np.uint64)
+        words = np.fromiter(map(self.numbers.get, words_of(text), repeat(0)), np.uint64)
         if len(words) < self.min_words:
             return []
         # A window with a word that no item has cannot match.
