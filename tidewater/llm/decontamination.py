@@ -6,9 +6,10 @@ and that no earlier tile has used, then the next longest, down to the seed
 length.  An item leaks into a document when its tiles cover at least
 ``min_coverage`` of its words, in whatever order the passages stand.
 
-Words are lower-cased; white space and ASCII punctuation part them.  Items shorter than a seed
-are too short to tell a passage by, and are never reported; nor are null and
-empty texts on either side.  Repeated documents and items are each reported.
+Words are lower-cased; white space and ASCII punctuation part them.  Items
+shorter than a seed are too short to tell a passage by, and are never
+reported; nor are null and empty texts on either side.  Repeated documents and
+items are each reported.
 """
 
 from __future__ import annotations
@@ -99,12 +100,9 @@ class Benchmark:
         words = np.fromiter(map(self.numbers.get, words_of(text), repeat(0)), np.uint64)
         if len(words) < self.min_words:
             return []
-        # A window with a word that no item has cannot match.
-        unknown = np.concatenate([[0], np.cumsum(words == 0)])
-        known = unknown[self.min_words:] == unknown[:-self.min_words]
-        if not known.any():
-            return []
-        shared = np.intersect1d(window_hashes(words, self.min_words)[known], self.seeds)
+        hashes = window_hashes(words, self.min_words)
+        places = np.searchsorted(self.seeds, hashes)
+        shared = np.unique(hashes[self.seeds.take(places, mode="clip") == hashes]) if len(self.seeds) else hashes[:0]
         found = []
         for place in sorted(set().union(*map(self.by_seed.__getitem__, shared.tolist()))):
             item_id, item = self.items[place]
