@@ -21,7 +21,8 @@ from tidewater.operators.merge import (
     live_rows,
     with_versions,
 )
-from tidewater.operators.changes import newest_per_key
+from tidewater.functions.ordering import sequence_order
+from tidewater.operators.changes import late_changes, newest_per_key
 from tidewater.operators.payload import apply_casts, infer_payload_schema, parse_payload
 from tidewater.sources.records import TRANSPORT_SCHEMA
 from tidewater.sources.registry import SourceEntry, SourceRegistry
@@ -92,6 +93,7 @@ def test_every_operation_on_present_and_absent_keys(spark):
         ("delete", 10, {"ID": 8, "NAME": "ghost"}),       # absent: nothing
         ("insert", 10, {"ID": 3, "NAME": "c2", "N": 30}),  # existing key: upserted
         ("load", 10, {"ID": 7, "NAME": "g", "N": 7}),
+        ("update", 20, {"ID": 3, "NAME": "c3"}), ("insert", 21, {"ID": 3, "NAME": "c4"}),  # the update stays
         ("delete", 5, {"ID": 4}), ("insert", 6, {"ID": 4, "NAME": "d2"}),  # delete then re-insert
         ("update", 12, {"ID": None, "NAME": "no key"}),    # null key: skipped
     ]
@@ -99,22 +101,25 @@ def test_every_operation_on_present_and_absent_keys(spark):
 
 
 def model_per_operation(target_rows, events):
-    """Newest event per key decides; inserts on present keys are ignored and deletes
-    of absent keys insert the deleted row."""
+    """One event per key and operation takes part; the newest that has an effect decides.
+
+    An insert has none on a present key, and a delete of an absent key inserts
+    the deleted row.
+    """
     table = {r[0]: r for r in target_rows}
     newest = {}
     for seq, (op, t, row) in enumerate(events):
-        if row is None or row.get("ID") is None:
+        if row is not None and row.get("ID") is not None:
+            newest[row["ID"], op] = max(newest.get((row["ID"], op), (-1, -1, None)), (t, seq, row), key=lambda e: e[:2])
+    for key in {k for k, _ in newest}:
+        effects = [(*newest[key, op][:2], op) for op in ("load", "insert", "update", "delete")
+                   if (key, op) in newest and not (op == "insert" and key in table)]
+        if not effects:
             continue
-        key = row["ID"]
-        if key not in newest or (t, seq) > newest[key][0]:
-            newest[key] = ((t, seq), op, row)
-    for key, (_, op, row) in newest.items():
-        present = key in table
-        if op == "delete" and present:
+        op = max(effects)[2]
+        row = newest[key, op][2]
+        if op == "delete" and key in table:
             del table[key]
-        elif op == "insert" and present:
-            continue
         else:
             table[key] = (key, row.get("NAME"), row.get("N"))
     return sorted(table.values())
@@ -281,3 +286,20 @@ def test_hot_key_rank_and_lateness_across_partitions(spark):
             late[f"{i:056d}"] = (arrivals[i] - min(newer)) * 3600.0
     found = {r["sequence_number"]: r["lag_seconds"] for r in late_changes(keyed, partitions=7).collect()}
     assert found == late
+
+
+def test_stream_positions_of_any_length_order_as_numbers(spark):
+    positions = ["9", "10", "007", "0", "1" + "0" * 70, "9" * 70, " 12 "]
+    rows = spark.createDataFrame([(p,) for p in positions], "p string")
+    ordered = [r.p for r in rows.orderBy(sequence_order("p")).collect()]
+    assert ordered == sorted(positions, key=int)
+
+
+def test_a_hot_key_s_late_events_match_brute_force(spark):
+    count = 400
+    arrivals = [(i * 37) % count for i in range(count)]
+    feed = records(spark, [doc("update", i, {"ID": 1, "N": i}) for i in range(count)], arrivals)
+    late = late_changes(keyed_changes(decode(feed), registry(spark))).collect()
+    wanted = {f"{i:056d}": 3600.0 * (arrivals[i] - min(arrivals[i + 1:])) for i in range(count - 1)
+              if min(arrivals[i + 1:]) < arrivals[i]}
+    assert {r.sequence_number: r.lag_seconds for r in late} == wanted

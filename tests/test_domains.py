@@ -105,3 +105,10 @@ def test_incremental_jobs_equal_views_over_merged_tables(spark):
     got = sorted(map(repr, refresh_incremental_join_job(spark, folder).select(
         "id", "birth_date", "living_unit_id", "first_name", "last_name", "offender_no").collect()))
     assert got == want
+
+
+def test_versions_have_one_to_four_numbers(spark):
+    good = ["1", "1.2", "1.2.3.4", "1.*", "*"]
+    bad = ["one", "1.2.3.4.5", "*.1", "1.", ".1", "1..2", "1.*.2", "v1"]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string")
+    assert [r.v for r in rows.where(dm.is_version(F.col("v"))).collect()] == good

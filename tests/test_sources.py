@@ -107,3 +107,9 @@ def test_rows_as_json_leaves_out_nulls(spark):
     frame = spark.createDataFrame([(1, None, "x")], "id bigint, a string, b string")
     out = rows_as_json(frame, "use_of_force.report").collect()[0]
     assert out["partition_key"] == "use_of_force.report" and json.loads(out["data"]) == {"id": 1, "b": "x"}
+
+
+def test_null_values_and_cut_off_arrays_keep_what_can_be_decoded():
+    assert list(split_documents("null 1")) == [(None, "null", None), (None, "1", None)]
+    assert list(split_documents('[{"a": 1}, {"b": 2}, {"c"')) == [
+        (None, '{"a": 1}', None), (None, '{"b": 2}', None), (None, None, '{"c"')]

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tidewater.jobs.changes import reject_undecodable_job
 from tidewater.jobs.ingest import ingest_stream_batch_job, make_ingest
+from tidewater.jobs.state import bootstrap_table_job, merge_changes_job
 from tidewater.jobs.streams import ingest_change_stream_job
 from tidewater.jobs.tables import archive_raw_job, read_change_stream_job
 from tidewater.plans import maintenance as mt
@@ -46,6 +48,8 @@ def test_compaction_and_expiry_keep_rows(spark):
     assert mt.expire_files(store, "t", 0).count() == 0
     _, _, few = mt.compact_table(store, "t", 0)
     assert few == 32
+    store.replace("small", spark.range(40))
+    assert mt.compact_table(store, "small", 32) == (40, 40, 32)
 
 
 def test_archive_replay_and_stream_copy_are_exact(spark):
@@ -68,3 +72,18 @@ def test_stream_equals_batch_and_replay_changes_nothing(spark):
     assert sorted(map(repr, ingest.live_keys().collect())) == first
     raw = spark.read.parquet(ingest.store.table_path("raw"))
     assert raw.count() == layout.records().count()
+    sent = spark.read.parquet(ingest.store.table_path("outbound"))
+    keyed, _ = ingest.winners(layout.records())
+    assert sent.count() == keyed.select("local_table", "key", "event_order").distinct().count()
+
+
+def test_archive_ids_stay_text(spark):
+    rows = archive_raw_job(spark, data_dir("sf0.001"), "0001").select("batch_id").distinct().collect()
+    assert [r.batch_id for r in rows] == ["0001"]
+
+
+def test_jobs_store_what_they_return(spark):
+    folder = data_dir("sf0.001")
+    assert merge_changes_job(spark, folder).inputFiles()
+    assert reject_undecodable_job(spark, folder).inputFiles()
+    assert bootstrap_table_job(spark, folder).inputFiles()

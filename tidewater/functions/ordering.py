@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stream positions are decimal strings of up to 56 digits, wider than
-# decimal(38, 0); left-padding to a fixed width makes text order numeric.
-SEQUENCE_WIDTH = 64
-
 
 def sequence_order(sequence: Column | str) -> Column:
-    """Sortable text for a stream position: compares numerically as a string."""
+    """Sortable text for a stream position: compares numerically as a string.
+
+    Positions are decimal strings too wide for a number type.  Of two without
+    leading zeros the longer is the larger, so the count of digits comes first.
+    """
     sequence = F.col(sequence) if isinstance(sequence, str) else sequence
-    return F.lpad(F.trim(sequence), SEQUENCE_WIDTH, "0")
+    digits = F.regexp_replace(F.trim(sequence), "^0+(?=.)", "")
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
 
 
 def stream_order(sequence: Column | str) -> Column:

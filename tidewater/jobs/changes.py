@@ -15,7 +15,8 @@ from tidewater.operators.envelope import (
     select_changes,
 )
 from tidewater.operators.payload import apply_casts, infer_payload, parse_payload
-from tidewater.session import use_utc
+from tidewater.plans.storage import TableStore
+from tidewater.session import run_dir, use_utc
 from tidewater.sources.layout import DataLayout
 from tidewater.sources.registry import SourceRegistry, resolve_sources
 
@@ -133,4 +134,5 @@ def change_volume_by_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_undecodable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layout, _ = _setup(spark, data_dir)
-    return reject_undecodable(layout.records())
+    store = TableStore(spark, run_dir(spark, "rejects"))
+    return store.read_path(store.replace("rejects", reject_undecodable(layout.records())))

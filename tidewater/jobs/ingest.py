@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.ordering import stream_order
 from tidewater.operators import reports as rp
-from tidewater.operators.merge import live_rows
 from tidewater.plans.ingest import Ingest, file_records_as_events
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir, use_utc
@@ -76,7 +76,7 @@ def rebuild_from_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                    "data", "stream_name")
            .withColumn("path", F.lit(None).cast("string"))
            .withColumn("position", F.lit(None).cast("int"))
-           .withColumn("event_order", F.concat(F.lit("0"), F.lpad("sequence_number", 64, "0")))
+           .withColumn("event_order", stream_order("sequence_number"))
            .unionByName(file_records_as_events(files)))
     ingest.ingest_batch(log, "rebuild")
     return ingest.live_keys()
@@ -99,14 +99,3 @@ def publish_incident_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     register_view(spark, "reporting.aged_incident_binned", banded_path)
     return spark.table("reporting.aged_incident_binned")
 
-
-def incidents_by_age_band_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship report after a written ingest (tables read back from storage)."""
-    layout, ingest = make_ingest(spark, data_dir, "flagship")
-    ingest.ingest_batch(layout.records(), "0")
-    tables = {e.local_table: live_rows(ingest.store.read(ingest.structured_name(e)) or
-                                       ingest.snapshots[e.local_table])
-              for e in ingest.registry.local_tables()}
-    aged = rp.aged_incidents_from_sources(tables["report"], tables["offender_bookings"],
-                                          tables["offenders"], tables["agency_locations"])
-    return rp.band_histogram(aged)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import merge as mg
 from tidewater.operators import reports as rp
-from tidewater.operators.changes import keyed_changes
+from tidewater.operators.changes import keyed_changes, newest_per_key
 from tidewater.operators.envelope import decode
 from tidewater.operators.payload import infer_payload_schema
 from tidewater.plans.state import conform, current_state, live_state
-from tidewater.session import use_utc
+from tidewater.plans.storage import TableStore
+from tidewater.session import run_dir, use_utc
 from tidewater.sources.layout import DataLayout
 from tidewater.sources.registry import SourceRegistry
 
@@ -50,11 +51,18 @@ def incidents_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_changes_job(spark: SparkSession, data_dir: str,
                       local_table: str = "offender_bookings") -> DataFrame:
-    """Bookings after applying their change events, newest change per key winning."""
+    """Bookings after applying their change events, newest change per key winning.
+
+    The merged table is stored with each key's version and delete marker, so
+    that a later replay cannot overwrite newer data; its live rows are returned.
+    """
     layout, registry = _setup(spark, data_dir)
     keyed, entry = _table_changes(layout, registry, local_table)
     target = conform(layout.snapshot(local_table), entry.schema)
-    return mg.merge_changes(target, keyed, entry.schema, entry.key_column)
+    merged = mg.merge_versioned(target, newest_per_key(keyed), entry.schema, entry.key_column)
+    store = TableStore(spark, run_dir(spark, "merge"))
+    store.replace(entry.qualified_local, merged)
+    return store.read_live(entry.qualified_local)
 
 
 def merge_per_operation_job(spark: SparkSession, data_dir: str,
@@ -68,10 +76,17 @@ def merge_per_operation_job(spark: SparkSession, data_dir: str,
 
 
 def bootstrap_table_job(spark: SparkSession, data_dir: str, local_table: str = "statement") -> DataFrame:
-    """A table created from its first change batch (statements have no snapshot)."""
+    """A table created from its first change batch (statements have no snapshot).
+
+    A batch without events for the table creates none, and gives no rows.
+    """
     layout, registry = _setup(spark, data_dir)
     keyed, entry = _table_changes(layout, registry, local_table)
-    return mg.bootstrap_table(keyed, entry.schema, entry.key_column)
+    if keyed.isEmpty():
+        return spark.createDataFrame([], entry.schema)
+    store = TableStore(spark, run_dir(spark, "bootstrap"))
+    first = mg.bootstrap_table(keyed, entry.schema, entry.key_column)
+    return store.read_path(store.replace(entry.qualified_local, first))
 
 
 def merge_evolving_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.jobs.domains import snapshot_sources
 from tidewater.plans import maintenance as mt
@@ -88,7 +89,9 @@ def archive_raw_job(spark: SparkSession, data_dir: str, batch_id: str = "batch-0
     records = layout.records()
     archive_raw(records, location, batch_id)
     archive_raw(records, location, batch_id)
-    archived = spark.read.parquet(location).where(F.col("batch_id") == batch_id)
+    # With the id's type left to Spark, "0001" would come back as the number 1.
+    schema = StructType([*records.schema.fields, StructField("batch_id", StringType())])
+    archived = spark.read.schema(schema).parquet(location).where(F.col("batch_id") == batch_id)
     return archived.select("batch_id", *records.columns)
 
 

@@ -124,12 +124,13 @@ def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
         *keys, "sequence_number", *order, "approximate_arrival_timestamp")
     spread_rows = _range_spread(distinct, keys, order, partitions)
     arrival = F.col("approximate_arrival_timestamp")
-    later_here = (Window.partitionBy("_part", *keys).orderBy(*order)
-                  .rowsBetween(1, Window.unboundedFollowing))
+    # Newest first, so that each row extends the minimum of the rows before it.
+    later_here = (Window.partitionBy("_part", *keys).orderBy(*[F.desc(c) for c in order])
+                  .rowsBetween(Window.unboundedPreceding, -1))
     local = spread_rows.withColumn("_here", F.min(arrival).over(later_here))
     mins = spread_rows.groupBy("_part", *keys).agg(F.min(arrival).alias("_m"))
-    later_parts = (Window.partitionBy(*keys).orderBy("_part")
-                   .rowsBetween(1, Window.unboundedFollowing))
+    later_parts = (Window.partitionBy(*keys).orderBy(F.desc("_part"))
+                   .rowsBetween(Window.unboundedPreceding, -1))
     beyond = mins.withColumn("_beyond", F.min("_m").over(later_parts)).drop("_m")
     joined = local.join(beyond, ["_part", *keys], "inner")
     newer = F.least(F.col("_here"), F.col("_beyond"))

@@ -122,15 +122,17 @@ def merge_per_operation(target: DataFrame, keyed: DataFrame, schema: StructType,
                         key_column: str) -> DataFrame:
     """Merge at per-operation grain with insert-if-absent and delete-inserts rules.
 
-    One event per key and operation is kept; the newest of those decides.  An
-    insert on an existing key is ignored, a delete of an absent key inserts the
+    One event per key and operation is kept; the newest of those that have an
+    effect decides.  An insert on an existing key is ignored, a delete of an absent key inserts the
     deleted row, and load and update upsert.  This reproduces tables that were
     built with those rules; ``merge_changes`` is the data-preserving default.
     """
     per_op = newest_per_key(keyed, ("local_table", "key", "operation"))
-    winners = newest_per_key(per_op)
     target_key = F.col(key_column).cast("string")
     existing = target.select(target_key.alias("key")).distinct()
+    # An insert on an existing key has no effect, so it must not hide an older update.
+    inserts = per_op.where("operation = 'insert'").join(existing, "key", "left_anti")
+    winners = newest_per_key(per_op.where("operation != 'insert'").unionByName(inserts))
     exists = winners.join(existing.withColumn("_exists", F.lit(True)), "key", "left")
     is_present = F.coalesce(F.col("_exists"), F.lit(False))
     op = F.col("operation")

@@ -8,9 +8,6 @@ from pyspark.sql.types import DataType, LongType, StringType, StructField, Struc
 
 from tidewater.operators.envelope import payload_text
 
-# Largest number of distinct payload fields an inferred schema may have.
-MAX_INFERRED_FIELDS = 10_000
-
 # Variant types that hold a JSON integer within the long range.
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -48,10 +45,7 @@ def infer_payload_schema(changes: DataFrame, doc_col: str = "doc") -> StructType
     summary = (fields.groupBy("field")
                .agg(F.bool_and(~non_null | kind.isin(*_INTEGER_VARIANTS)).alias("integral"))
                .orderBy("field")
-               .limit(MAX_INFERRED_FIELDS + 1)
                .collect())
-    if len(summary) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"payloads carry more than {MAX_INFERRED_FIELDS} distinct fields")
     return StructType([
         StructField(r["field"], LongType() if r["integral"] else StringType(), True)
         for r in summary])

@@ -22,10 +22,6 @@ from tidewater.sources.definitions import parse_definitions
 
 # Names of domains and tables.
 NAME_PATTERN = r"^[a-z0-9_]+$"
-# Versions: one to four dot-separated numbers; the last may be '*'.
-VERSION_PATTERN = r"^(\d+\.)?(\d+\.)?(\d+\.)?(\*|\d+)$"
-# Definitions are configuration; refuse to bring more than this to the driver.
-MAX_DEFINITIONS = 10_000
 
 STATUS_SCHEMA = ("domain string, table_name string, status string, rows_written bigint, "
                  "rows_quarantined bigint")
@@ -35,6 +31,17 @@ def _missing(c) -> F.Column:
     return c.isNull() | (c == "")
 
 
+def is_version(c) -> F.Column:
+    """One to four numbers parted by dots; ``*`` may stand for the last."""
+    def is_number(part):
+        return part.rlike("^[0-9]+$")
+
+    parts = F.split(c, "[.]")
+    last = F.element_at(parts, -1)
+    leading = F.slice(parts, F.lit(1), F.size(parts) - 1)
+    return (F.size(parts) <= 4) & F.forall(leading, is_number) & (is_number(last) | (last == "*"))
+
+
 def validate_definitions(files: DataFrame) -> DataFrame:
     """Every validation failure of every definition file as (location, table, rule)."""
     d = parse_definitions(files)
@@ -46,7 +53,7 @@ def validate_definitions(files: DataFrame) -> DataFrame:
         F.when(F.col("parsed") & ~_missing(df["name"]) & ~df["name"].rlike(NAME_PATTERN),
                F.lit("bad_name")),
         F.when(F.col("parsed") & _missing(df["version"]), F.lit("missing_version")),
-        F.when(F.col("parsed") & ~_missing(df["version"]) & ~df["version"].rlike(VERSION_PATTERN),
+        F.when(F.col("parsed") & ~_missing(df["version"]) & ~is_version(df["version"]),
                F.lit("bad_version")),
         F.when(F.col("parsed") & (F.coalesce(F.size(df["tables"]), F.lit(0)) <= 0), F.lit("no_tables")),
     )
@@ -59,7 +66,7 @@ def validate_definitions(files: DataFrame) -> DataFrame:
         F.when(_missing(t["name"]), F.lit("table_missing_name")),
         F.when(~_missing(t["name"]) & ~t["name"].rlike(NAME_PATTERN), F.lit("bad_name")),
         F.when(_missing(t["version"]), F.lit("table_missing_version")),
-        F.when(~_missing(t["version"]) & ~t["version"].rlike(VERSION_PATTERN), F.lit("bad_version")),
+        F.when(~_missing(t["version"]) & ~is_version(t["version"]), F.lit("bad_version")),
         F.when(_missing(t["primaryKey"]), F.lit("table_missing_primaryKey")),
         F.when(t["transform"].isNull() | _missing(t["transform"]["viewText"]),
                F.lit("table_missing_transform")),
@@ -134,9 +141,7 @@ class DomainTable:
 def domain_tables(files: DataFrame) -> list[DomainTable]:
     """Tables of all valid definitions, in file and definition order (driver-side config)."""
     rows = (valid_definitions(files).orderBy("location")
-            .select("definition").limit(MAX_DEFINITIONS + 1).collect())
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} definitions")
+            .select("definition").collect())
     out = []
     for row in rows:
         d = row["definition"]
@@ -191,8 +196,9 @@ class DomainRunner:
         return mapped, rejects
 
     def _write(self, table: DomainTable, clean: DataFrame, rejects: DataFrame) -> tuple[int, int]:
-        path = self.store.replace(table.store_name, clean)
+        # The table comes last: if the quarantine cannot be written, its rows stay as they were.
         qpath = self.store.replace(table.quarantine_name, rejects, partition_by=[RULE_COLUMN])
+        path = self.store.replace(table.store_name, clean)
         return (self.store.read_path(path).count(), self.store.read_path(qpath).count())
 
     def refresh(self, table: DomainTable) -> tuple:

@@ -145,7 +145,11 @@ class Ingest:
         return out
 
     def republish(self, applied: DataFrame, batch_id: str) -> DataFrame:
-        """Applied events as outbound records keyed by ``schema.table``."""
+        """Events as outbound records keyed by ``schema.table``.
+
+        Consumers get every event of a registered table once, not only the
+        newest per key.
+        """
         outbound = encode_envelope(applied.withColumns({
             "record_type": F.lit("data"),
             "schema_name": F.try_variant_get("doc", "$.metadata['schema-name']", "string"),
@@ -172,7 +176,7 @@ class Ingest:
          .partitionBy("batch_id").parquet(self.store.table_path("unregistered")))
         keyed, winners = self.winners(records)
         status = self.apply_all(winners, keyed)[False]
-        self.republish(self.applied_events(winners), batch_id)
+        self.republish(keyed.dropDuplicates(["local_table", "key", "event_order"]), batch_id)
         return status
 
     def live_keys(self) -> DataFrame:

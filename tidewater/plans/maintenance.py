@@ -2,18 +2,18 @@
 
 File listings run as Spark jobs over the ``binaryFile`` source without reading
 file contents, so a table with very many files is listed in parallel.  Deletes
-run on the executors through Arrow's file system layer.
+go through Hadoop's file system, like all other access to stored tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from tidewater.session import cut_lineage, ship_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.storage import TableStore
+from tidewater.session import cut_lineage
 
 DEFAULT_COMPACT_FILES = 32
 SWEEP_COMPACT_FILES = 16
@@ -49,16 +49,6 @@ def file_manifest(store: TableStore, name: str, write: bool = True) -> DataFrame
     return files
 
 
-def _delete_partition(rows):
-    import pyarrow.fs as pafs
-    for row in rows:
-        filesystem, inner = pafs.FileSystem.from_uri(row["path"])
-        try:
-            filesystem.delete_file(inner)
-        except FileNotFoundError:
-            pass
-
-
 def expire_files(store: TableStore, name: str, retention_hours: float,
                  keep_versions: int = 1, now: dt.datetime | None = None) -> DataFrame:
     """Delete data files not in the newest ``keep_versions`` versions and older than retention.
@@ -80,8 +70,7 @@ def expire_files(store: TableStore, name: str, retention_hours: float,
     if live is not None:
         expired = expired.join(live, "path", "left_anti")
     expired = cut_lineage(expired.select("path", "size"))
-    expired.foreachPartition(_delete_partition)
+    for row in expired.toLocalIterator():
+        store.fs.delete(row["path"])
     return expired
 
-
-ship_by_value(__name__)

@@ -16,6 +16,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.operators.merge import live_rows
@@ -158,7 +159,9 @@ class TableStore:
         """
         path = self._next_path(name)
         if files is not None:
-            frame = frame.repartition(files)
+            # Ranges of a row number leave no part empty while there are rows enough.
+            number = F.monotonically_increasing_id()
+            frame = frame.withColumn("_row", number).repartitionByRange(files, "_row").drop("_row")
         writer = frame.write.mode("error")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -45,33 +45,38 @@ def split_documents(text: str) -> Iterator[tuple[str | None, str | None, str | N
     """Yield (partition_key, document text, error) for each JSON value in ``text``.
 
     Values may follow each other with or without white space; a single
-    top-level array yields its elements.  Undecodable trailing text yields one
-    row with the text as the error.
+    top-level array yields its elements, also when its end is cut off.
+    Undecodable trailing text yields one row with the text as the error.
     """
-    decoder = json.JSONDecoder()
-    n, i = len(text), 0
-    values: list[tuple[object, str]] = []
+    values, rest = _decode_values(text, 0, "")
+    if not values and rest is not None and rest.startswith("["):
+        elements, rest = _decode_values(rest, 1, ",")
+    elif len(values) == 1 and rest is None and isinstance(values[0][0], list):
+        elements = [(element, None) for element in values[0][0]]
+    else:
+        elements = []
+        for value, raw in values:
+            yield _partition_key(value), raw, None
+    for element, _ in elements:
+        yield _partition_key(element), json.dumps(element, ensure_ascii=False), None
+    if rest is not None:
+        yield None, None, rest
+
+
+def _decode_values(text: str, start: int, between: str) -> tuple[list[tuple[object, str]], str | None]:
+    """(JSON values with their text, undecodable rest or None) from ``start`` on."""
+    decoder, values = json.JSONDecoder(), []
     while True:
-        while i < n and text[i] in _WHITESPACE:
-            i += 1
-        if i >= n:
-            break
+        while start < len(text) and text[start] in _WHITESPACE + between:
+            start += 1
+        if start == len(text):
+            return values, None
         try:
-            value, end = decoder.raw_decode(text, i)
+            value, end = decoder.raw_decode(text, start)
         except ValueError:
-            values.append((None, text[i:]))
-            break
-        values.append((value, text[i:end]))
-        i = end
-    if len(values) == 1 and isinstance(values[0][0], list):
-        for element in values[0][0]:
-            yield _partition_key(element), json.dumps(element, ensure_ascii=False), None
-        return
-    for value, raw in values:
-        if value is None:
-            yield None, None, raw
-        else:
-            yield _partition_key(value), raw, None
+            return values, text[start:]
+        values.append((value, text[start:end]))
+        start = end
 
 
 def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """The source registry: upstream ``schema.table`` to local table and key.
 
 The registry is configuration (one row per upstream name), so it is read to
-the driver once, with its size checked, and joined to events as a broadcast.
+the driver once, and joined to events.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A registry is configuration; refuse to broadcast one that has grown into data.
-MAX_REGISTRY_ENTRIES = 10_000
-
 
 @dataclass(frozen=True)
 class SourceEntry:
@@ -47,9 +44,7 @@ class SourceRegistry:
     def from_frame(cls, frame: DataFrame, casts: dict[str, dict[str, str]] | None = None
                    ) -> "SourceRegistry":
         """Read registry rows; ``casts`` maps a local table to {column: type}."""
-        rows = frame.limit(MAX_REGISTRY_ENTRIES + 1).collect()
-        if len(rows) > MAX_REGISTRY_ENTRIES:
-            raise ValueError(f"registry has more than {MAX_REGISTRY_ENTRIES} entries")
+        rows = frame.collect()
         casts = casts or {}
         entries = [
             SourceEntry(
@@ -82,10 +77,10 @@ class SourceRegistry:
         return None
 
     def frame(self) -> DataFrame:
-        """The registry as a small frame, marked for broadcast (size bounded above)."""
+        """The registry as a frame; Spark chooses the join from its size."""
         rows = [(e.source_name, e.local_schema, e.local_table, e.key_column) for e in self.entries]
         schema = "source_name string, local_schema string, local_table string, key_column string"
-        return F.broadcast(self.spark.createDataFrame(rows, schema))
+        return self.spark.createDataFrame(rows, schema)
 
     def key_text(self, document: Column, key_column: Column) -> Column:
         """Text of the row's key value inside a change document (a variant)."""
@@ -106,7 +101,7 @@ def upstream_name(schema_name: Column | str, table_name: Column | str) -> Column
 def resolve_sources(events: DataFrame, registry: SourceRegistry) -> DataFrame:
     """Add local_schema, local_table and key_column; null when unregistered.
 
-    A left join to the broadcast registry on the lower-cased upstream name, so
+    A left join to the registry on the lower-cased upstream name, so
     several upstream aliases can feed one local table and nothing is dropped.
     """
     reg = registry.frame().withColumnRenamed("source_name", "_source_name")
