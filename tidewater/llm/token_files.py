@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import simple8b
 from tidewater.llm.batches import ship_package
+from tidewater.llm.bpe import pack
 from tidewater.llm.pieces import PieceCache
 
 CHUNK_IDS = 1 << 19
@@ -41,10 +42,10 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceCache(self._encode)
+        self.pieces = PieceCache(self._encode, limit=1_000_000)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         if any(special in text for special in self.specials):
