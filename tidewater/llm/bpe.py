@@ -118,7 +118,7 @@ class Encoder:
     def _encode_pre_token(self, token: str) -> bytes:
         packed = self.pre_tokens.get(token)
         if packed is None:
-            if len(self.pre_tokens) >= 2 * self.pieces.limit:
+            if len(self.pre_tokens) >= 3 * self.pieces.limit:
                 self.pre_tokens.clear()
             packed = pack(self.vocabulary.merge(token.encode()))
             self.pre_tokens[token] = packed

@@ -20,17 +20,26 @@ def cut(text: str) -> list[str]:
 
 
 class PieceCache(dict):
-    """What ``compute`` returns for " " + piece, kept for up to ``limit`` pieces."""
+    """What ``compute`` returns for " " + piece, kept for the pieces met last.
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 300_000):
+    When ``limit`` pieces are held they become the older half; a piece found
+    there is taken over, the others go when the next half is full.
+    """
+
+    def __init__(self, compute: Callable[[str], object], limit: int = 200_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.older: dict[str, object] = {}
 
     def __missing__(self, piece: str):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[piece] = self.compute(" " + piece)
+        value = self.older.get(piece)
+        if value is None:
+            value = self.compute(" " + piece)
+        self[piece] = value
         return value
 
     def values_of(self, text: str) -> list:

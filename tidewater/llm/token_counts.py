@@ -43,7 +43,7 @@ class Counter:
     def _count_merged(self, token: str) -> int:
         count = self.merged.get(token)
         if count is None:
-            if len(self.merged) >= 2 * self.pieces.limit:
+            if len(self.merged) >= 3 * self.pieces.limit:
                 self.merged.clear()
             count = self.merged[token] = len(self.vocabulary.merge(token.encode()))
         return count

@@ -42,7 +42,7 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceCache(self._encode, limit=1_000_000)
+        self.pieces = PieceCache(self._encode, limit=600_000)
 
     def _encode(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -127,7 +127,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return (chunks.join(bases, "shard")
+    # One row per shard, so never more than the tasks that wrote them.
+    return (chunks.join(F.broadcast(bases), "shard")
             .select((F.col("base") + F.col("position")).alias("start"), "n_ids", "doc_ids", "lengths",
                     "offsets", "words")
             .mapInArrow(run, DOCUMENTS))
