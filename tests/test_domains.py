@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidewater.jobs.domains import propagate, snapshot_sources
+from tidewater.jobs.domains import domain_runner, propagate, propagated
 from tidewater.jobs.ingest import make_ingest
 from tidewater.operators.quality import Rule, quarantine_violations, subtract_violations
 from tidewater.plans import domains as dm
@@ -64,26 +67,119 @@ def test_quarantine_plus_clean_is_the_input(spark):
     assert len(bad) + len(good) == rows.count()
 
 
-def test_incremental_refresh_equals_full_refresh(spark):
+VIEWS = {
+    "projection": "select id % 7 as id, amount from shop.sale where amount > 20",
+    "inner_join": "select s.id, i.label, s.amount from shop.sale s join shop.item i on s.item = i.id",
+    "left_join": "select i.id, s.amount from shop.item i left join shop.sale s on s.item = i.id",
+    "aggregate": "select item as id, count(*) as n, sum(amount) as total from shop.sale group by item",
+    "distinct_items": "select distinct item as id from shop.sale",
+    "windowed": "select id, row_number() over (partition by item order by amount, id) as n from shop.sale",
+    "self_join": "select a.id, b.id as other from shop.sale a join shop.sale b on a.item = b.item",
+    "subquery": "select id from shop.item where id in (select item from shop.sale)",
+}
+ROW_WISE_VIEWS = {"projection", "inner_join"}
+
+
+def view_table(name: str, sql: str) -> dm.DomainTable:
+    sources = tuple(s for s in ("shop.sale", "shop.item") if s in sql)
+    rules = (Rule("small", "amount >= 40"),) if name == "projection" else ()
+    mapping = "select id, amount * 2 as doubled from input" if name == "projection" else None
+    return dm.DomainTable("shop", "1", name, "id", sql, sources, rules, mapping)
+
+
+def contents(runner: dm.DomainRunner, table: dm.DomainTable) -> list[list[str]]:
+    frames = [runner.store.read(name) for name in (table.store_name, table.quarantine_name)]
+    return [sorted(repr(r) for r in f.select(*sorted(f.columns)).collect()) for f in frames]
+
+
+def assert_equals_full_refresh(spark, runner: dm.DomainRunner, tables: list[dm.DomainTable]) -> None:
+    full = dm.DomainRunner(spark, TableStore(spark, run_dir(spark, "test-full")), dict(runner.sources))
+    for table in tables:
+        assert full.refresh(table)[2:] == runner.status(table)[2:]
+        assert contents(runner, table) == contents(full, table), table.name
+
+
+def test_updates_equal_a_full_refresh_for_every_kind_of_view(spark):
+    rng = random.Random(5)
+    store = TableStore(spark, run_dir(spark, "test-views"))
+    schema = "id bigint, item bigint, amount bigint"
+    version = "_version_time timestamp, _version_order string, _version_operation string, _deleted boolean"
+    sales = {i: (i, rng.choice([None, 1, 2, 3]), rng.randrange(90)) for i in range(30)}
+    items = {i: (i, f"item {i}") for i in range(4)}
+    tables = [view_table(name, sql) for name, sql in VIEWS.items()]
+    runner = dm.DomainRunner(spark, store, {
+        "shop.sale": store.replace("sale", spark.createDataFrame(list(sales.values()), schema)),
+        "shop.item": store.replace("item", spark.createDataFrame(list(items.values()), "id bigint, label string"))},
+        {"shop.sale": "id", "shop.item": "id"})
+    for table in tables:
+        assert runner.refresh(table)[2] == "ok"
+        clean, rejects = runner.checked(table, runner.transform(table))
+        assert runner._takes_changes(table, clean, rejects) == (table.name in ROW_WISE_VIEWS)
+
+    unversioned = (None, None, None, False)
+    sale_rows = {k: (*v, *unversioned) for k, v in sales.items()}
+    item_rows = {k: (*v, *unversioned) for k, v in items.items()}
+    for step in range(3):
+        at = dt.datetime(2026, 1, step + 1)
+        for k in rng.sample(range(40), 8):
+            event = (at, f"{step}-{k}", "update", rng.random() < 0.3)
+            sale_rows[k] = (k, rng.choice([None, 1, 2, 3, 4]), rng.randrange(90), *event)
+        item_rows[step + 2] = (step + 2, f"renamed {step}", at, f"{step}", "update", step == 1)
+        runner.sources["shop.sale"] = store.replace(
+            "sale", spark.createDataFrame(list(sale_rows.values()), f"{schema}, {version}"))
+        runner.sources["shop.item"] = store.replace(
+            "item", spark.createDataFrame(list(item_rows.values()), f"id bigint, label string, {version}"))
+        # The second step is missed, as if the process had stopped before its refresh.
+        if step != 1:
+            assert all(runner.update(table)[2] == "ok" for table in tables)
+            assert_equals_full_refresh(spark, runner, tables)
+
+
+def test_failed_table_write_keeps_table_and_quarantine(spark, monkeypatch):
+    store = TableStore(spark, run_dir(spark, "test-failure"))
+    rows = spark.createDataFrame([(1, 1, 30), (2, 1, 50)], "id bigint, item bigint, amount bigint")
+    runner = dm.DomainRunner(spark, store, {"shop.sale": store.replace("sale", rows)})
+    table = view_table("projection", VIEWS["projection"])
+    assert runner.refresh(table) == ("shop", "projection", "ok", 1, 1)
+    before = contents(runner, table)
+    runner.sources["shop.sale"] = store.replace("sale", rows.withColumn("amount", F.lit(25)))
+    replace = store.replace
+
+    def fail_on_table(name, *args, **kwargs):
+        if name == table.store_name:
+            raise OSError("disk full")
+        return replace(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "replace", fail_on_table)
+    assert runner.refresh(table)[2] == "failed"
+    assert contents(runner, table) == before
+    assert runner.status(table)[2] == "failed"
+
+
+def test_propagation_goes_on_after_a_stop_and_in_a_new_process(spark, monkeypatch):
     folder = data_dir("sf0.001")
     layout, ingest = make_ingest(spark, folder, "test-propagate")
-    runner = dm.DomainRunner(spark, ingest.store, snapshot_sources(layout, ingest.registry))
-    status = {(r["domain"], r["table_name"]): r for r in
-              propagate(spark, layout, ingest, runner, [(layout.records(), "0")]).collect()}
-    assert status and all(r["status"] in ("ok", "failed") for r in status.values())
-    full = dm.DomainRunner(spark, TableStore(spark, run_dir(spark, "test-full")), dict(runner.sources))
-    for table in dm.domain_tables(layout.domain_files().select(
-            F.col("path").alias("location"), "content")):
-        key = (table.domain, table.name)
-        if key not in status or status[key]["status"] != "ok":
-            continue
-        full.refresh(table)
-        for name in (table.store_name, table.quarantine_name):
-            inc = sorted(map(repr, runner.store.read(name).select(
-                *sorted(full.store.read(name).columns)).collect()))
-            ref = sorted(map(repr, full.store.read(name).select(
-                *sorted(full.store.read(name).columns)).collect()))
-            assert inc == ref, f"{name} differs after incremental refresh"
+    tables = dm.domain_tables(layout.domain_files().select(F.col("path").alias("location"), "content"))
+    records = layout.records()
+    third = F.pmod(F.hash("sequence_number"), F.lit(3))
+    for part in range(3):
+        batch = records.where(third == part)
+        # A runner made anew knows only what is stored, like one of another process.
+        layout, ingest = make_ingest(spark, folder, "test-propagate", root=ingest.store.root)
+        if part == 1:
+            with monkeypatch.context() as patch:
+                patch.setattr(dm.DomainRunner, "update", stop)
+                with pytest.raises(KeyboardInterrupt):
+                    propagate(ingest, domain_runner(layout, ingest), tables, batch)
+        runner = domain_runner(layout, ingest)
+        propagate(ingest, runner, tables, batch)
+    status = {r["table_name"]: r["status"] for r in propagated(ingest, runner, tables).collect()}
+    assert status and set(status.values()) == {"ok"}
+    assert_equals_full_refresh(spark, runner, [t for t in tables if t.name in status])
+
+
+def stop(*args):
+    raise KeyboardInterrupt
 
 
 def test_incremental_jobs_equal_views_over_merged_tables(spark):

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tidewater.operators import quality
 from tidewater.operators.changes import keyed_changes
 from tidewater.operators.envelope import decode
-from tidewater.operators.merge import live_rows
 from tidewater.plans import domains as dm
 from tidewater.plans.catalog import register_view
 from tidewater.plans.ingest import Ingest
-from tidewater.plans.state import batch_winners, conform, merge_table
+from tidewater.plans.state import batch_winners, merge_table
 from tidewater.plans.storage import TableStore
-from tidewater.session import cut_lineage, run_dir, use_utc
+from tidewater.session import run_dir, use_utc
 from tidewater.sources.definitions import from_table, read_definitions
 from tidewater.sources.layout import DataLayout
 from tidewater.sources.registry import SourceRegistry
@@ -34,12 +33,18 @@ def snapshot_sources(layout: DataLayout, registry: SourceRegistry) -> dict[str,
     return out
 
 
+def source_keys(registry: SourceRegistry) -> dict[str, str]:
+    """``schema.table`` -> key column of every registered local table."""
+    return {entry.qualified_local.lower(): entry.key_column for entry in registry.local_tables()}
+
+
 def _runner(spark: SparkSession, data_dir: str, purpose: str):
     use_utc(spark)
     layout = DataLayout(spark, data_dir)
     registry = SourceRegistry.from_frame(layout.registry_frame())
     store = TableStore(spark, run_dir(spark, purpose))
-    return layout, registry, dm.DomainRunner(spark, store, snapshot_sources(layout, registry))
+    return layout, registry, dm.DomainRunner(spark, store, snapshot_sources(layout, registry),
+                                             source_keys(registry))
 
 
 def read_definitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,45 +119,20 @@ def refresh_domain_for_source_job(spark: SparkSession, data_dir: str,
     return runner.status_frame([runner.refresh(t) for t in tables])
 
 
-def _stage_changes(layout: DataLayout, registry: SourceRegistry, store: TableStore,
-                   local_tables: list[str]) -> tuple[dict, dict]:
-    """Merge the stream's changes into the named tables and stage changed rows.
-
-    Returns (new table folders, {source: (old changed rows, new changed rows)}).
-    """
-    keyed = keyed_changes(decode(layout.records()), registry)
-    winners = batch_winners(keyed)
-    new_paths, changed = {}, {}
-    for local in local_tables:
-        entry = registry.entry(local)
-        name = entry.qualified_local.lower()
-        old = conform(layout.snapshot(local), entry.schema)
-        merged_path = store.replace(f"structured/{name}", merge_table(entry, old, winners))
-        new_paths[name] = merged_path
-        keys = winners.where(F.col("local_table") == local).select(F.col("key").alias("_k"))
-        key_col = F.col(entry.key_column).cast("string")
-        old_rows = old.join(keys, key_col == F.col("_k"), "left_semi")
-        new_rows = live_rows(spark_read(store, merged_path)).join(keys, key_col == F.col("_k"),
-                                                                   "left_semi")
-        changed[name] = (store.replace(f"changes/{name}/old", old_rows),
-                         store.replace(f"changes/{name}/new", new_rows))
-    return new_paths, changed
-
-
-def spark_read(store: TableStore, path: str) -> DataFrame:
-    return store.read_path(path)
-
-
 def _incremental(spark: SparkSession, data_dir: str, table_name: str, locals_: list[str],
                  purpose: str) -> DataFrame:
+    """One domain table built from the snapshots, then updated after merges into its sources."""
     layout, registry, runner = _runner(spark, data_dir, purpose)
     table = _table(from_table(layout.domain_files()), table_name)
-    old_sources = dict(runner.sources)
     runner.refresh(table)
-    new_paths, changed = _stage_changes(layout, registry, runner.store, locals_)
-    runner.sources.update(new_paths)
-    status = runner.refresh_incremental(table, changed, old_sources)
-    if status[2] != "ok":
+    winners = batch_winners(keyed_changes(decode(layout.records()), registry)
+                            .where(F.col("local_table").isin(*locals_)))
+    for local in locals_:
+        entry = registry.entry(local)
+        name = entry.qualified_local.lower()
+        runner.sources[name] = runner.store.replace(
+            f"structured/{name}", merge_table(entry, layout.snapshot(local), winners))
+    if runner.update(table)[2] != "ok":
         raise RuntimeError(f"incremental refresh of {table_name} failed")
     return runner.store.read(table.store_name)
 
@@ -168,46 +148,35 @@ def refresh_incremental_join_job(spark: SparkSession, data_dir: str) -> DataFram
                         "incremental-join")
 
 
-def propagate(spark: SparkSession, layout: DataLayout, ingest: Ingest, runner: dm.DomainRunner,
-              batches: list[tuple[DataFrame, str]], initial_refresh: bool = True) -> DataFrame:
-    """Apply batches to the local tables and update every dependent domain table.
+def domain_runner(layout: DataLayout, ingest: Ingest) -> dm.DomainRunner:
+    """A runner over the tables as ingested so far; those without events are the snapshots."""
+    sources = {**snapshot_sources(layout, ingest.registry), **ingest.table_paths()}
+    return dm.DomainRunner(ingest.spark, ingest.store, sources, source_keys(ingest.registry))
+
+
+def propagate(ingest: Ingest, runner: dm.DomainRunner, tables: list[dm.DomainTable],
+              records: DataFrame) -> None:
+    """Apply a batch to the local tables and update every domain table that reads one of them.
 
-    Domain tables start as full refreshes over the tables before the first
-    batch.  After each batch, the changed rows of each changed source are
-    staged and each dependent table is refreshed incrementally (or in full
-    when it has no key or no previous contents).
+    Nothing is kept between calls but what is stored, so a batch that was
+    stopped at any step can be run again, also by another process.
     """
-    tables = dm.domain_tables(from_table(layout.domain_files()))
-    if initial_refresh:
-        for t in tables:
-            runner.refresh(t)
-    statuses: dict[tuple[str, str], tuple] = {}
-    for records, batch_id in batches:
-        before = {**runner.sources, **ingest.table_paths(curated=True)}
-        keyed, winners = ingest.winners(records)
-        ingest.apply_all(winners, keyed, raise_on_failure=False)
-        applied = cut_lineage(ingest.applied_events(winners).select("local_table", "key"))
-        changed_locals = [r["local_table"] for r in applied.select("local_table").distinct().collect()]
-        changed = {}
-        after = ingest.table_paths(curated=True)
-        for local in changed_locals:
-            entry = ingest.registry.entry(local)
-            name = entry.qualified_local.lower()
-            keys = applied.where(F.col("local_table") == local).select(F.col("key").alias("_k"))
-            key_col = F.col(entry.key_column).cast("string")
-            old_frame = (runner.store.read_path(before[name]) if name in before
-                         else spark.createDataFrame([], entry.schema))
-            old_rows = live_rows(old_frame).join(keys, key_col == F.col("_k"), "left_semi")
-            new_rows = live_rows(runner.store.read_path(after[name])).join(
-                keys, key_col == F.col("_k"), "left_semi")
-            changed[name] = (
-                runner.store.replace(f"changes/{batch_id}/{name}/old", conform(old_rows, entry.schema)),
-                runner.store.replace(f"changes/{batch_id}/{name}/new", conform(new_rows, entry.schema)))
-        runner.sources.update(after)
-        for t in tables:
-            if any(t.reads(s) for s in changed):
-                statuses[(t.domain, t.name)] = runner.refresh_incremental(t, changed, before)
-    return runner.status_frame(list(statuses.values()))
+    for table in tables:
+        if runner.built(table) is None and all(s in runner.sources for s in table.source_names):
+            runner.refresh(table)
+    keyed, winners = ingest.winners(records)
+    ingest.apply_all(winners, keyed, raise_on_failure=False)
+    changed = ingest.table_paths()
+    runner.sources.update(changed)
+    for table in tables:
+        if any(table.reads(s) for s in changed):
+            runner.update(table)
+
+
+def propagated(ingest: Ingest, runner: dm.DomainRunner, tables: list[dm.DomainTable]) -> DataFrame:
+    """Status of each domain table that reads a local table with events."""
+    changed = ingest.table_paths()
+    return runner.status_frame([runner.status(t) for t in tables if any(t.reads(s) for s in changed)])
 
 
 def propagate_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,9 +184,10 @@ def propagate_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.jobs.ingest import make_ingest
 
     layout, ingest = make_ingest(spark, data_dir, "propagate")
-    registry = ingest.registry
-    runner = dm.DomainRunner(spark, ingest.store, snapshot_sources(layout, registry))
-    return propagate(spark, layout, ingest, runner, [(layout.records(), "0")])
+    runner = domain_runner(layout, ingest)
+    tables = dm.domain_tables(from_table(layout.domain_files()))
+    propagate(ingest, runner, tables, layout.records())
+    return propagated(ingest, runner, tables)
 
 
 def run_query_job(spark: SparkSession, data_dir: str, name_or_sql: str = "incidents_per_establishment",

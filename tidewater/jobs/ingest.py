@@ -17,11 +17,12 @@ from tidewater.sources.registry import SourceRegistry
 
 
 def make_ingest(spark: SparkSession, data_dir: str, purpose: str,
-                with_snapshots: bool = True) -> tuple[DataLayout, Ingest]:
+                with_snapshots: bool = True, root: str | None = None) -> tuple[DataLayout, Ingest]:
+    """An ingest into a new store, or into the one of an earlier run at ``root``."""
     use_utc(spark)
     layout = DataLayout(spark, data_dir)
     registry = SourceRegistry.from_frame(layout.registry_frame())
-    store = TableStore(spark, run_dir(spark, purpose))
+    store = TableStore(spark, root or run_dir(spark, purpose))
     snapshots = layout.snapshot_frames() if with_snapshots else {}
     return layout, Ingest(spark, registry, store, snapshots)
 

@@ -50,7 +50,8 @@ def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str) ->
     """Each winning event as a row of the declared schema plus version columns.
 
     The key column is taken from the event's key text, so a key sent with the
-    wrong JSON type still lands on its row.
+    wrong JSON type still lands on its row.  An event whose key text doesn't fit
+    the column gives no row.
     """
     key_type = schema[key_column].dataType if key_column in schema.fieldNames() else None
     parsed = winners.select(
@@ -62,7 +63,8 @@ def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str) ->
         F.from_json(payload_text("doc"), schema).alias("_row"))
     rows = parsed.select("key", *HIDDEN_COLUMNS, "_row.*")
     if key_type is not None:
-        rows = rows.withColumn(key_column, F.col("key").try_cast(key_type))
+        rows = (rows.withColumn(key_column, F.col("key").try_cast(key_type))
+                .where(F.col(key_column).isNotNull()))
     return rows.select(*schema.fieldNames(), *HIDDEN_COLUMNS, "key")
 
 

@@ -2,27 +2,44 @@
 
 A definition names its sources as ``schema.table``.  Sources are bound as
 catalog views over table folders, so the SQL runs unchanged and Spark resolves
-the names (``schema.table.column`` included).  A table is refreshed in full, or
-incrementally from the changed rows of its sources.
+the names (``schema.table.column`` included).  Each stored domain table records
+the source versions it was built from.  Updating it works out what changed
+since then, so an update may be stopped and repeated, also by another process.
 """
 
 from __future__ import annotations
 
+import json
+import logging
+import re
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.merge import VERSION_ORDER
 from tidewater.operators.quality import RULE_COLUMN, Rule, apply_mapping, tag_violations
 from tidewater.plans.catalog import drop_view, register_view
-from tidewater.plans.storage import TableStore
-from tidewater.session import lenient_sql
+from tidewater.plans.storage import SUCCESS, TableStore
+from tidewater.session import cut_lineage, lenient_sql
 from tidewater.sources.definitions import parse_definitions
 
 # Names of domains and tables.
 NAME_PATTERN = r"^[a-z0-9_]+$"
 
+log = logging.getLogger(__name__)
+
+# Beside a domain table's data: what that version was built from.
+BUILT_FILE = "_built.json"
+
+# Plan nodes that make each result row from one row of each input.
+ROW_WISE_NODES = {"Project", "Filter", "SubqueryAlias", "View", "Join"}
+
+# SQL whose result changes although its sources don't.
+READS_CLOCK = re.compile(r"\b(current_\w+|curdate|now|localtimestamp|unix_timestamp)\b", re.IGNORECASE)
+
 STATUS_SCHEMA = ("domain string, table_name string, status string, rows_written bigint, "
                  "rows_quarantined bigint")
 
@@ -134,8 +151,19 @@ class DomainTable:
     def quarantine_name(self) -> str:
         return f"quarantine/{self.domain}/{self.name}"
 
+    @property
+    def source_names(self) -> list[str]:
+        """Distinct lower-cased sources."""
+        return sorted({s.lower() for s in self.sources})
+
+    @property
+    def digest(self) -> str:
+        """Changes whenever the table's rows could, for the same sources."""
+        return sha256(repr((self.primary_key, self.view_text, self.source_names, self.rules,
+                            self.mapping)).encode()).hexdigest()
+
     def reads(self, source: str) -> bool:
-        return source.lower() in {s.lower() for s in self.sources}
+        return source.lower() in self.source_names
 
 
 def domain_tables(files: DataFrame) -> list[DomainTable]:
@@ -155,16 +183,52 @@ def domain_tables(files: DataFrame) -> list[DomainTable]:
     return out
 
 
+def is_row_wise(frame: DataFrame, sources: list[str]) -> bool:
+    """Whether every result row comes from one row of each source, each read once.
+
+    True for projections, filters and inner joins.  Then the rows that a change
+    adds or removes are those that the changed source rows take part in.
+    """
+    read = []
+    pending = [frame._jdf.queryExecution().analyzed()]
+    while pending:
+        node = pending.pop()
+        kind = node.nodeName()
+        if kind == "View" and node.desc().identifier().database().isDefined():
+            name = node.desc().identifier()
+            read.append(f"{name.database().get()}.{name.table()}".lower())
+            continue
+        if kind not in ROW_WISE_NODES or not node.deterministic() or node.subqueries().nonEmpty():
+            return False
+        if kind == "Join" and node.joinType().sql() not in ("INNER", "CROSS"):
+            return False
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return sorted(read) == sources
+
+
+def replace_keys(current: DataFrame, fresh: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """``current`` with all rows of the touched keys taken from ``fresh``; null is a key too."""
+    same = F.col(key).cast("string").eqNullSafe(F.col("_touched"))
+    return (current.join(touched, same, "left_anti")
+            .unionByName(fresh.join(touched, same, "left_semi"), allowMissingColumns=True))
+
+
 class DomainRunner:
     """Runs domain tables against bound sources and writes them to a table store.
 
-    ``sources`` maps a lower-case ``schema.table`` to the folder holding it.
+    ``sources`` maps a lower-case ``schema.table`` to the folder holding it, and
+    ``keys`` to its key column.  While a view over changed rows is analyzed, the
+    source's catalog name points at those rows: give refreshes a session catalog
+    of their own, not one that readers share.
     """
 
-    def __init__(self, spark: SparkSession, store: TableStore, sources: dict[str, str]):
+    def __init__(self, spark: SparkSession, store: TableStore, sources: dict[str, str],
+                 keys: dict[str, str] | None = None):
         self.spark = spark
         self.store = store
         self.sources = {k.lower(): v for k, v in sources.items()}
+        self.keys = {k.lower(): v for k, v in (keys or {}).items()}
+        self._changed: dict[tuple[str, str, str], tuple[str, str] | None] = {}
 
     def transform(self, table: DomainTable, overrides: dict[str, str] | None = None) -> DataFrame:
         """The table's SQL over its sources; ``overrides`` rebinds some to other folders."""
@@ -195,64 +259,136 @@ class DomainRunner:
         rejects = tagged.where(F.col(RULE_COLUMN).isNotNull())
         return mapped, rejects
 
-    def _write(self, table: DomainTable, clean: DataFrame, rejects: DataFrame) -> tuple[int, int]:
-        # The table comes last: if the quarantine cannot be written, its rows stay as they were.
-        qpath = self.store.replace(table.quarantine_name, rejects, partition_by=[RULE_COLUMN])
-        path = self.store.replace(table.store_name, clean)
-        return (self.store.read_path(path).count(), self.store.read_path(qpath).count())
+    def built(self, table: DomainTable) -> dict | None:
+        """What the stored table was built from; None if absent or built by another definition."""
+        path = self.store.current_path(table.store_name)
+        text = path and self.store.fs.read_text(f"{path}/{BUILT_FILE}")
+        built = json.loads(text) if text else None
+        return built if built and built["definition"] == table.digest else None
+
+    def _write(self, table: DomainTable, clean: DataFrame, rejects: DataFrame) -> tuple:
+        quarantine = self.store.replace(table.quarantine_name, rejects, partition_by=[RULE_COLUMN])
+        try:
+            path = self.store.replace(table.store_name, clean)
+        except Exception:
+            # The table keeps its rows, so its quarantine goes back to the version that fits them.
+            self.store.fs.delete(quarantine, recursive=True)
+            raise
+        written = self.store.read_path(path).count()
+        quarantined = self.store.read_path(quarantine).count()
+        self.store.fs.write_text(f"{path}/{BUILT_FILE}", json.dumps({
+            "definition": table.digest, "sources": {s: self.sources[s] for s in table.source_names},
+            "quarantine": quarantine, "rows_written": written, "rows_quarantined": quarantined}))
+        return (table.domain, table.name, "ok", written, quarantined)
+
+    def _failed(self, table: DomainTable) -> tuple:
+        log.exception("domain table %s.%s was not refreshed", table.domain, table.name)
+        return (table.domain, table.name, "failed", None, None)
 
     def refresh(self, table: DomainTable) -> tuple:
         """Full refresh: transform, checks, quarantine, mapping, replace."""
         try:
             rows = self.transform(table).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                clean, rejects = self.checked(table, rows)
-                written, quarantined = self._write(table, clean, rejects)
+                return self._write(table, *self.checked(table, rows))
             finally:
                 rows.unpersist()
-            return (table.domain, table.name, "ok", written, quarantined)
         except Exception:
+            return self._failed(table)
+
+    def status(self, table: DomainTable) -> tuple:
+        """Row counts of a table that is up to date with its sources, else ``failed``."""
+        built = self.built(table)
+        if built is None or any(built["sources"][s] != self.sources.get(s) for s in table.source_names):
             return (table.domain, table.name, "failed", None, None)
+        return (table.domain, table.name, "ok", built["rows_written"], built["rows_quarantined"])
+
+    def update(self, table: DomainTable) -> tuple:
+        """Bring a table up to date with its sources; the result equals a full refresh.
 
-    def refresh_incremental(self, table: DomainTable, changed: dict[str, tuple[str, str]],
-                            old_sources: dict[str, str]) -> tuple:
-        """Update a table from changed source rows, without recomputing it.
-
-        ``changed`` maps a source to folders holding the old and new versions
-        of its changed rows; ``old_sources`` are the sources before the change.
-        Sources are processed one at a time: earlier ones at their new state,
-        later ones at their old state.  For each, the view over the old changed
-        rows names keys to delete, and the view over the new changed rows gives
-        the rows to insert.  Exact for projections, filters and inner joins
-        whose output has a unique key.
+        Where each row comes from one row of each source, only the keys that the
+        changed source rows take part in are replaced.  All other tables, and
+        those whose earlier source versions are gone, are refreshed in full.
         """
-        if not table.primary_key or not self.store.exists(table.store_name):
+        built = self.built(table)
+        if built is None:
             return self.refresh(table)
-        key = table.primary_key
         try:
-            current = self.store.read(table.store_name)
-            quarantine = self.store.read(table.quarantine_name)
-            order = [s for s in table.sources if s.lower() in changed]
-            for i, source in enumerate(order):
-                state = {s.lower(): self.sources[s.lower()] for s in order[:i]}
-                state.update({s.lower(): old_sources[s.lower()] for s in order[i + 1:]
-                              if s.lower() in old_sources})
-                old_path, new_path = changed[source.lower()]
-                old_rows = self.transform(table, {**state, source.lower(): old_path})
-                new_rows = self.transform(table, {**state, source.lower(): new_path})
-                doomed = (old_rows.select(F.col(key).cast("string").alias("_k"))
-                          .unionByName(new_rows.select(F.col(key).cast("string").alias("_k")))
-                          .distinct())
-                clean, rejects = self.checked(table, new_rows)
-                current = (current.join(doomed, F.col(key).cast("string") == F.col("_k"), "left_anti")
-                           .unionByName(clean, allowMissingColumns=True))
-                quarantine = (quarantine.join(doomed, F.col(key).cast("string") == F.col("_k"),
-                                              "left_anti")
-                              .unionByName(rejects, allowMissingColumns=True))
-            written, quarantined = self._write(table, current, quarantine)
-            return (table.domain, table.name, "ok", written, quarantined)
+            moved = [s for s in table.source_names if built["sources"][s] != self.sources.get(s)]
+            if not moved:
+                return self.status(table)
+            clean, rejects = self.checked(table, self.transform(table))
+            changed = {}
+            if self._takes_changes(table, clean, rejects):
+                changed = {s: self.changed_rows(s, built["sources"][s]) for s in moved}
+            if not changed or None in changed.values():
+                return self.refresh(table)
+            touched_clean, touched_rejects = self._touched(table, built["sources"], changed)
+            key = table.primary_key
+            return self._write(
+                table,
+                replace_keys(self.store.read(table.store_name), clean, touched_clean, key),
+                replace_keys(self.store.read_path(built["quarantine"]), rejects, touched_rejects, key))
         except Exception:
-            return (table.domain, table.name, "failed", None, None)
+            return self._failed(table)
+
+    def _takes_changes(self, table: DomainTable, clean: DataFrame, rejects: DataFrame) -> bool:
+        sql = [table.view_text, table.mapping or "", *(r.check for r in table.rules)]
+        return (table.primary_key in clean.columns and table.primary_key in rejects.columns
+                and not any(READS_CLOCK.search(text) for text in sql)
+                and is_row_wise(clean, table.source_names))
+
+    def changed_rows(self, source: str, old_path: str) -> tuple[str, str] | None:
+        """Folders with a source's changed rows as they were at ``old_path`` and as they are now.
+
+        Changed rows are those written by an event that the old version lacks.
+        None if the old version was removed or the source stores no versions.
+        """
+        new_path = self.sources[source]
+        wanted = (source, old_path, new_path)
+        if wanted not in self._changed:
+            self._changed[wanted] = self._stage_changed_rows(*wanted)
+        return self._changed[wanted]
+
+    def _stage_changed_rows(self, source: str, old_path: str, new_path: str) -> tuple[str, str] | None:
+        store, key = self.store, self.keys.get(source)
+        # A stored version without its marker is being removed.
+        marker = f"{old_path}/{SUCCESS}" if old_path.startswith(store.root) else old_path
+        new = store.read_path(new_path)
+        if key is None or VERSION_ORDER not in new.columns or not store.fs.exists(marker):
+            return None
+        old = store.read_path(old_path)
+        written = new.where(F.col(VERSION_ORDER).isNotNull()).select(key, VERSION_ORDER)
+        if VERSION_ORDER in old.columns:
+            written = written.join(old.select(key, VERSION_ORDER), [key, VERSION_ORDER], "left_anti")
+        keys = cut_lineage(written.select(F.col(key).cast("string").alias("_changed")).distinct())
+        same = F.col(key).cast("string") == F.col("_changed")
+        return tuple(store.replace(f"changes/{source}/{side}", rows.join(keys, same, "left_semi"))
+                     for side, rows in (("old", old), ("new", new)))
+
+    def _touched(self, table: DomainTable, old_sources: dict[str, str],
+                 changed: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+        """Keys of the clean and of the rejected rows that changed source rows take part in.
+
+        Sources change one after the other: those before the one at hand are
+        read as they are now, those after it as they were.
+        """
+        clean_keys, reject_keys = [], []
+        order = list(changed)
+        for i, source in enumerate(order):
+            later = {s: old_sources[s] for s in order[i + 1:]}
+            for folder in changed[source]:
+                parts = self.checked(table, self.transform(table, {**later, source: folder}))
+                for keys, rows in zip((clean_keys, reject_keys), parts):
+                    keys.append(rows.select(F.col(table.primary_key).cast("string").alias("_touched")))
+        return tuple(cut_lineage(_union(keys).distinct()) for keys in (clean_keys, reject_keys))
 
     def status_frame(self, rows: list[tuple]) -> DataFrame:
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

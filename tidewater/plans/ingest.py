@@ -10,6 +10,7 @@ batch after a failure changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -27,6 +28,8 @@ from tidewater.plans.storage import TableStore
 from tidewater.session import cut_lineage, spread
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
+log = logging.getLogger(__name__)
+
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
 
 # Table merges submitted to the scheduler at the same time.
@@ -113,6 +116,7 @@ class Ingest:
                 live = self.store.read_path(path).where(~F.col(DELETED)).count()
                 return (entry.local_table, "ok", live, counts[entry.local_table])
             except Exception:
+                log.exception("merge into %s failed", name)
                 return (entry.local_table, "failed", None, counts[entry.local_table])
 
         with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
@@ -126,24 +130,6 @@ class Ingest:
             raise RuntimeError(f"merge failed for tables {sorted(set(failed))}; the others were written")
         return out
 
-    def applied_events(self, winners: DataFrame) -> DataFrame:
-        """Winning events whose version is now stored (not stale), per local table."""
-        frames = []
-        for entry in self.registry.local_tables():
-            stored = self.store.read(self.structured_name(entry))
-            if stored is None:
-                continue
-            versions = stored.select(F.col(entry.key_column).cast("string").alias("key"),
-                                     F.col(VERSION_ORDER).alias("event_order"))
-            mine = winners.where(F.col("local_table") == entry.local_table)
-            frames.append(mine.join(versions, ["key", "event_order"], "left_semi"))
-        if not frames:
-            return winners.limit(0)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
     def republish(self, applied: DataFrame, batch_id: str) -> DataFrame:
         """Events as outbound records keyed by ``schema.table``.
 
