@@ -18,6 +18,7 @@ CASES = [
     (jc.latest_change_per_key_job, changes_sql.LATEST_CHANGE_PER_KEY, False),
     (jc.dedupe_per_operation_job, changes_sql.NEWEST_PER_KEY_AND_OPERATION, False),
     (jc.late_changes_job, changes_sql.LATE_CHANGES, False),
+    (jc.late_change_rate_job, changes_sql.LATE_SHARE_PER_DAY, False),
     (jc.unregistered_sources_job, changes_sql.UNREGISTERED_SOURCES, False),
     (jc.change_volume_by_table_job, changes_sql.CHANGE_VOLUME_BY_TABLE, False),
     (jc.reject_undecodable_job, changes_sql.UNDECODABLE_RECORDS, False),
@@ -40,6 +41,7 @@ CASES = [
     (jr.incidents_by_establishment_job, reports_sql.INCIDENTS_PER_ESTABLISHMENT, False),
     (jr.cell_occupancy_job, reports_sql.UNIT_OCCUPANCY, False),
     (jr.stale_recorded_ages_job, reports_sql.STALE_RECORDED_AGES, False),
+    (jr.force_used_by_establishment_job, reports_sql.FORCE_USED_PER_ESTABLISHMENT, False),
     (js.incidents_by_age_band_job, state_sql.INCIDENTS_PER_BAND_FROM_CHANGES, False),
     (ji.ingest_stream_batch_job, state_sql.LIVE_KEYS_AFTER_BATCH, False),
     (jt.missing_notified_files_job, tables_sql.MISSING_AND_UNANNOUNCED_FILES, False),

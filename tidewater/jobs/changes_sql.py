@@ -172,3 +172,15 @@ UNION ALL
 SELECT d.local_table, d.field, 'never_sent', 0 FROM declared d
 WHERE NOT EXISTS (SELECT 1 FROM sent s WHERE s.local_table = d.local_table AND s.field = d.field)
 """
+
+LATE_SHARE_PER_DAY = f"""
+WITH late AS ({LATE_CHANGES}),
+events AS (
+  SELECT local_table, sequence_number, min(approximate_arrival_timestamp) AS arrival
+  FROM ({KEYED_EVENTS}) WHERE key IS NOT NULL GROUP BY ALL
+)
+SELECT e.local_table, CAST(e.arrival AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events,
+       count(l.sequence_number) AS late_events, count(l.sequence_number) / count(*) AS late_share
+FROM events e LEFT JOIN late l USING (local_table, sequence_number)
+GROUP BY ALL
+"""

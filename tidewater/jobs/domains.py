@@ -11,6 +11,7 @@ from tidewater.operators.envelope import decode
 from tidewater.plans import domains as dm
 from tidewater.plans.catalog import register_view
 from tidewater.plans.ingest import Ingest
+from tidewater.plans.publish import chunk_records
 from tidewater.plans.state import batch_winners, merge_table
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir, use_utc
@@ -201,3 +202,58 @@ def run_query_job(spark: SparkSession, data_dir: str, name_or_sql: str = "incide
     for name, path in snapshot_sources(layout, registry).items():
         register_view(spark, name, path)
     return run_query(spark, name_or_sql, args)
+
+
+def domain_refresh_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag of each domain table when it was refreshed after the first batch but not after the next."""
+    use_utc(spark)
+    layout = DataLayout(spark, data_dir)
+    registry = SourceRegistry.from_frame(layout.registry_frame())
+
+    def newest(records: DataFrame, name: str) -> DataFrame:
+        return (keyed_changes(decode(records), registry).groupBy("local_table")
+                .agg(F.max("event_time").alias(name)))
+
+    names = spark.createDataFrame([(e.local_table, e.qualified_local.lower()) for e in registry.local_tables()],
+                                  "local_table string, source string")
+    versions = (names.join(newest(layout.records(), "refreshed_version"), "local_table", "left")
+                .join(newest(layout.table("cdc_next_records"), "_next"), "local_table", "left")
+                .select("source", "refreshed_version",
+                        F.greatest("refreshed_version", "_next").alias("source_version")))
+    return dm.refresh_lag(from_table(layout.domain_files()), versions)
+
+
+def deliver_domain_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next batch of changes does to the domain tables, key by key, for their consumers.
+
+    Each added or changed key is published with its new rows, each removed key
+    without any, under ``delivered/`` in the store.
+    """
+    from tidewater.jobs.ingest import make_ingest
+
+    layout, ingest = make_ingest(spark, data_dir, "deliver")
+    keyed, winners = ingest.winners(layout.records())
+    ingest.apply_all(winners, keyed)
+    runner = domain_runner(layout, ingest)
+    tables = [t for t in dm.domain_tables(from_table(layout.domain_files()))
+              if all(s in runner.sources for s in t.source_names)]
+    for table in tables:
+        runner.refresh(table)
+    before = {t: runner.store.current_path(t.store_name) for t in tables}
+    propagate(ingest, runner, tables, layout.table("cdc_next_records"))
+    result = spark.createDataFrame([], "domain string, table_name string, key string, change string")
+    for table in tables:
+        if before[table] is None:
+            continue
+        after, name = runner.store.read(table.store_name), f"{table.domain}/{table.name}"
+        changes = dm.changed_keys(runner.store.read_path(before[table]), after, table.primary_key)
+        changes = runner.store.read_path(runner.store.replace(f"domain_changes/{name}", changes))
+        rows = after.select(F.col(table.primary_key).cast("string").alias("key"),
+                            F.struct(*after.columns).alias("row"))
+        messages = changes.join(rows, "key", "left").select(
+            F.lit(f"{table.domain}.{table.name}").alias("partition_key"),
+            F.to_json(F.struct("key", "change", "row")).alias("data"))
+        runner.store.replace(f"delivered/{name}", chunk_records(messages))
+        result = result.unionByName(changes.select(
+            F.lit(table.domain).alias("domain"), F.lit(table.name).alias("table_name"), "key", "change"))
+    return result

@@ -133,3 +133,9 @@ def cell_occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_recorded_ages_job(spark: SparkSession, data_dir: str, as_of: str = "2026-06-30") -> DataFrame:
     """People whose recorded age no longer matches their birth date."""
     return rp.stale_recorded_ages(_layout(spark, data_dir).table("offenders"), dt.date.fromisoformat(as_of))
+
+
+def force_used_by_establishment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned force, restraint, drawn batons and recordings per establishment, from the report forms."""
+    layout = DataLayout(spark, data_dir)
+    return rp.force_used_by_establishment(layout.table("force_reports"), layout.table("agency_locations"))

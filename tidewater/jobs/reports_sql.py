@@ -122,3 +122,17 @@ c AS (SELECT OFFENDER_ID, recorded_age, CAST(2026 - year(b) - CASE WHEN 6 < mont
 SELECT * FROM c WHERE computed_age IS NOT NULL AND recorded_age IS NOT NULL
   AND recorded_age <> computed_age
 """
+
+FORCE_USED_PER_ESTABLISHMENT = """
+WITH forms AS (
+  SELECT agency_id, CASE WHEN json_valid(form_response) THEN form_response::JSON END AS form FROM force_reports
+)
+SELECT l.AGY_LOC_ID AS id, l.DESCRIPTION AS name, count(*) AS reports,
+       count(*) FILTER (WHERE CAST(json_extract(form, '$.incidentDetails.plannedUseOfForce') AS VARCHAR) = 'true') AS planned,
+       count(*) FILTER (WHERE CAST(json_extract(form, '$.useOfForceDetails.restraint') AS VARCHAR) = 'true') AS restraint,
+       count(*) FILTER (WHERE CAST(json_extract(form, '$.useOfForceDetails.batonDrawn') AS VARCHAR) = 'true') AS baton_drawn,
+       count(*) FILTER (WHERE CAST(json_extract(form, '$.evidence.cctvRecording') AS VARCHAR) = '"YES"') AS recorded,
+       sum(coalesce(json_array_length(form, '$.incidentDetails.witnesses'), 0)) AS witnesses
+FROM agency_locations l JOIN forms f ON f.agency_id = l.AGY_LOC_ID
+GROUP BY ALL
+"""

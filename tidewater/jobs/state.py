@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,3 +107,14 @@ def delete_by_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     doomed = keyed.where((F.col("local_table") == "offender_bookings")
                          & (F.col("operation") == "delete"))
     return mg.delete_by_keys(layout.table("offender_bookings"), doomed, "OFFENDER_BOOK_ID")
+
+
+def statement_completion_job(spark: SparkSession, data_dir: str,
+                             as_of: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+                             ) -> DataFrame:
+    """Statements submitted, outstanding and overdue per report, after the change feed is applied."""
+    layout, registry = _setup(spark, data_dir)
+    needed = {"report": ["id", "agency_id"],
+              "statement": ["id", "report_id", "statement_status", "overdue_date"]}
+    state = live_state(current_state(layout.records(), registry, layout.snapshot_frames(), tables=needed))
+    return rp.statement_completion(state["report"], state["statement"], as_of)

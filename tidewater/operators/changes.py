@@ -111,8 +111,8 @@ def changed_tables(decoded: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Events that arrived after a newer event for the same key.
+def with_newer_arrival(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each event once, with the earliest arrival (``_newer``) of a newer event of its key.
 
     The earliest arrival among strictly newer events of a key is a suffix
     minimum in version order.  It is computed skew-safely: a suffix minimum
@@ -120,8 +120,8 @@ def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     partitions (one summary row per partition and key).  Replays count once.
     """
     keys, order = ["local_table", "key"], ["event_time", "event_order"]
-    distinct = keyed.dropDuplicates(["local_table", "key", "sequence_number", "event_order"]).select(
-        *keys, "sequence_number", *order, "approximate_arrival_timestamp")
+    distinct = keyed.groupBy(*keys, "sequence_number", *order).agg(
+        F.min("approximate_arrival_timestamp").alias("approximate_arrival_timestamp"))
     spread_rows = _range_spread(distinct, keys, order, partitions)
     arrival = F.col("approximate_arrival_timestamp")
     # Newest first, so that each row extends the minimum of the rows before it.
@@ -133,10 +133,24 @@ def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
                    .rowsBetween(Window.unboundedPreceding, -1))
     beyond = mins.withColumn("_beyond", F.min("_m").over(later_parts)).drop("_m")
     joined = local.join(beyond, ["_part", *keys], "inner")
-    newer = F.least(F.col("_here"), F.col("_beyond"))
-    late = joined.withColumn("_newer", newer).where(F.col("_newer") < arrival)
+    return joined.withColumn("_newer", F.least("_here", "_beyond"))
+
+
+def late_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Events that arrived after a newer event for the same key, with the delay in seconds."""
+    arrival = F.col("approximate_arrival_timestamp")
+    late = with_newer_arrival(keyed, partitions).where(F.col("_newer") < arrival)
     lag = (F.unix_micros(arrival) - F.unix_micros(F.col("_newer"))) / F.lit(1_000_000.0)
-    return late.select(*keys, "sequence_number", "event_time", lag.alias("lag_seconds"))
+    return late.select("local_table", "key", "sequence_number", "event_time", lag.alias("lag_seconds"))
+
+
+def late_change_rate(keyed: DataFrame) -> DataFrame:
+    """Events and late events per local table and UTC day of arrival, with the late share."""
+    arrival = F.col("approximate_arrival_timestamp")
+    return (with_newer_arrival(keyed)
+            .groupBy("local_table", F.to_date(arrival).alias("day"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("_newer") < arrival).alias("late_events"))
+            .withColumn("late_share", F.col("late_events") / F.col("events")))
 
 
 def unregistered_sources(decoded: DataFrame, registry: SourceRegistry) -> DataFrame:

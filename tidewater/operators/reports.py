@@ -277,3 +277,39 @@ def stale_recorded_ages(people: DataFrame, as_of: dt.date) -> DataFrame:
                           completed.alias("computed_age"))
             .where(F.col("computed_age").isNotNull() & F.col("recorded_age").isNotNull()
                    & (F.col("recorded_age") != F.col("computed_age"))))
+
+
+def force_used_by_establishment(reports: DataFrame, locations: DataFrame) -> DataFrame:
+    """Reports per establishment, and how many tell of planned force, restraint, a baton or a recording.
+
+    The details are read from each report's JSON form.  What a form lacks
+    counts as no; only the JSON value ``true`` is a yes, not its text.
+    """
+    def value(path: str) -> F.Column:
+        return F.to_json(F.try_variant_get("form", path, "variant"))
+
+    witnesses = F.size(F.try_variant_get("form", "$.incidentDetails.witnesses", "array<variant>"))
+    counted = (reports.select("agency_id", F.try_parse_json("form_response").alias("form"))
+               .groupBy("agency_id").agg(
+                   F.count(F.lit(1)).alias("reports"),
+                   F.count_if(value("$.incidentDetails.plannedUseOfForce") == "true").alias("planned"),
+                   F.count_if(value("$.useOfForceDetails.restraint") == "true").alias("restraint"),
+                   F.count_if(value("$.useOfForceDetails.batonDrawn") == "true").alias("baton_drawn"),
+                   F.count_if(value("$.evidence.cctvRecording") == '"YES"').alias("recorded"),
+                   F.sum(F.greatest(F.coalesce(witnesses, F.lit(0)), F.lit(0))).alias("witnesses")))
+    places = establishment_table(locations)
+    return places.join(counted, places["id"] == counted["agency_id"]).drop("agency_id")
+
+
+def statement_completion(reports: DataFrame, statements: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Staff statements per report: all, submitted, outstanding, and outstanding past their date."""
+    status = F.col("statement_status")
+    late = parse_instant("overdue_date") < F.lit(as_of)
+    counted = statements.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_if(status == "SUBMITTED").alias("submitted"),
+        F.count_if(status == "PENDING").alias("outstanding"),
+        F.count_if((status == "PENDING") & late).alias("overdue"))
+    return (reports.select(F.col("id").alias("report_id"), "agency_id")
+            .join(counted, "report_id", "left")
+            .fillna(0, ["statements", "submitted", "outstanding", "overdue"]))

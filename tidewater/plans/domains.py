@@ -392,3 +392,37 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """(key, change) of each key whose rows differ: ``added``, ``removed`` or ``changed``.
+
+    The rows of a key are compared as a bag, with nulls equal.  Null keys give no row.
+    """
+    sides = before.withColumns({"_before": F.lit(1), "_after": F.lit(0)}).unionByName(
+        after.withColumns({"_before": F.lit(0), "_after": F.lit(1)}), allowMissingColumns=True)
+    columns = [c for c in sides.columns if c not in ("_before", "_after")]
+    counts = [F.sum("_before").alias("_before"), F.sum("_after").alias("_after")]
+    rows = sides.where(F.col(key).isNotNull()).groupBy(*columns).agg(*counts)
+    keys = rows.groupBy(F.col(key).cast("string").alias("key")).agg(
+        *counts, F.bool_or(F.col("_before") != F.col("_after")).alias("_differs"))
+    change = F.when(F.col("_before") == 0, "added").when(F.col("_after") == 0, "removed").otherwise("changed")
+    return keys.where("_differs").select("key", change.alias("change"))
+
+
+def refresh_lag(files: DataFrame, versions: DataFrame) -> DataFrame:
+    """How far each domain table is behind its sources.
+
+    ``versions`` has, per lower-case ``source``, the newest event time
+    (``source_version``) and the one at the last refresh (``refreshed_version``).
+    """
+    sources = (valid_definitions(files)
+               .select(F.col("definition.name").alias("domain"), F.explode("definition.tables").alias("t"))
+               .select("domain", F.col("t.name").alias("table_name"),
+                       F.explode("t.transform.sources").alias("source"))
+               .withColumn("source", F.lower("source")))
+    lag = (F.unix_micros("source_version") - F.unix_micros("refreshed_version")) / F.lit(1_000_000.0)
+    return (sources.join(versions, "source", "left").groupBy("domain", "table_name")
+            .agg(F.max("source_version").alias("source_version"),
+                 F.max("refreshed_version").alias("refreshed_version"))
+            .withColumn("lag_seconds", lag))

@@ -165,14 +165,14 @@ class Ingest:
         self.republish(keyed.dropDuplicates(["local_table", "key", "event_order"]), batch_id)
         return status
 
-    def live_keys(self) -> DataFrame:
-        """(local_table, key, version_time, operation) of every live row in the store."""
+    def live_keys(self, *more: str) -> DataFrame:
+        """(local_table, key, version_time, operation) of every live row, and ``more`` of its columns."""
         frames = []
         for entry in self.registry.local_tables():
             stored = self._target(self.structured_name(entry), entry)
             if stored is None:
                 continue
-            frames.append(live_keys(entry.local_table, entry, _versioned(stored)))
+            frames.append(live_keys(entry.local_table, entry, _versioned(stored), *more))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

@@ -85,13 +85,13 @@ def current_state(records: DataFrame, registry: SourceRegistry,
             if tables is None or entry.local_table in tables}
 
 
-def live_keys(local_table: str, entry: SourceEntry, versioned: DataFrame) -> DataFrame:
-    """(local_table, key, version_time, operation) of each live row of a table."""
+def live_keys(local_table: str, entry: SourceEntry, versioned: DataFrame, *more: str) -> DataFrame:
+    """(local_table, key, version_time, operation) of each live row, and ``more`` of its columns."""
     return (versioned.where(~F.col(DELETED)).select(
         F.lit(local_table).alias("local_table"),
         F.col(entry.key_column).cast("string").alias("key"),
         F.col(VERSION_TIME).alias("version_time"),
-        F.col(VERSION_OPERATION).alias("operation")))
+        F.col(VERSION_OPERATION).alias("operation"), *more))
 
 
 def state_summary(registry: SourceRegistry, state: dict[str, DataFrame]) -> DataFrame:
