@@ -14,6 +14,7 @@ from tidewater.jobs.domains import domain_runner, propagate, propagated
 from tidewater.jobs.ingest import make_ingest
 from tidewater.operators.quality import Rule, quarantine_violations, subtract_violations
 from tidewater.plans import domains as dm
+from tidewater.plans.maintenance import expire_files
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir
 from tidewater.sources.definitions import read_definitions
@@ -135,6 +136,18 @@ def test_updates_equal_a_full_refresh_for_every_kind_of_view(spark):
             assert_equals_full_refresh(spark, runner, tables)
 
 
+def test_expiry_keeps_the_versions_a_domain_table_was_built_from(spark):
+    store = TableStore(spark, run_dir(spark, "test-expiry"))
+    rows = spark.createDataFrame([(1, 1, 30)], "id bigint, item bigint, amount bigint")
+    store.replace("sale", rows)
+    runner = dm.DomainRunner(spark, store, {"shop.sale": store.replace("sale", rows)})
+    runner.refresh(view_table("distinct_items", VIEWS["distinct_items"]))
+    store.replace("sale", rows)
+    expire_files(store, "sale", 0, in_use=dm.source_versions_in_use(store))
+    assert store.versions("sale") == [2, 3]
+    assert store.read_path(store.version_path("sale", 2)).count() == 1
+
+
 def test_failed_table_write_keeps_table_and_quarantine(spark, monkeypatch):
     store = TableStore(spark, run_dir(spark, "test-failure"))
     rows = spark.createDataFrame([(1, 1, 30), (2, 1, 50)], "id bigint, item bigint, amount bigint")

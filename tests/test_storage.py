@@ -73,7 +73,7 @@ def test_stream_equals_batch_and_replay_changes_nothing(spark):
     raw = spark.read.parquet(ingest.store.table_path("raw"))
     assert raw.count() == layout.records().count()
     sent = spark.read.parquet(ingest.store.table_path("outbound"))
-    keyed, _ = ingest.winners(layout.records())
+    keyed, _ = ingest.winners(ingest.decode(layout.records()))
     assert sent.count() == keyed.select("local_table", "key", "event_order").distinct().count()
 
 

@@ -165,7 +165,7 @@ def propagate(ingest: Ingest, runner: dm.DomainRunner, tables: list[dm.DomainTab
     for table in tables:
         if runner.built(table) is None and all(s in runner.sources for s in table.source_names):
             runner.refresh(table)
-    keyed, winners = ingest.winners(records)
+    keyed, winners = ingest.winners(ingest.decode(records))
     ingest.apply_all(winners, keyed, raise_on_failure=False)
     changed = ingest.table_paths()
     runner.sources.update(changed)
@@ -232,7 +232,7 @@ def deliver_domain_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidewater.jobs.ingest import make_ingest
 
     layout, ingest = make_ingest(spark, data_dir, "deliver")
-    keyed, winners = ingest.winners(layout.records())
+    keyed, winners = ingest.winners(ingest.decode(layout.records()))
     ingest.apply_all(winners, keyed)
     runner = domain_runner(layout, ingest)
     tables = [t for t in dm.domain_tables(from_table(layout.domain_files()))

@@ -55,17 +55,22 @@ def ingest_landed_files_job(spark: SparkSession, data_dir: str, batch_id: str =
     return ingest.live_keys()
 
 
-def apply_structured_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each local table with events merged from the stream table; one status row each."""
+def apply_structured_job(spark: SparkSession, data_dir: str, batch_id: str = "0") -> DataFrame:
+    """Each local table with events merged from the stream table; one status row each.
+
+    Upstream tables without a registry entry are reported in the store.
+    """
     layout, ingest = make_ingest(spark, data_dir, "structured")
-    keyed, winners = ingest.winners(layout.records())
+    decoded = ingest.decode(layout.records())
+    ingest.report_unregistered(decoded, batch_id)
+    keyed, winners = ingest.winners(decoded)
     return ingest.apply(winners, keyed)
 
 
 def apply_curated_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated tables built from the same cast change sets (identity transform)."""
     layout, ingest = make_ingest(spark, data_dir, "curated")
-    keyed, winners = ingest.winners(layout.records())
+    keyed, winners = ingest.winners(ingest.decode(layout.records()))
     return ingest.apply(winners, keyed, curated=True)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.jobs.domains import snapshot_sources
+from tidewater.plans.domains import source_versions_in_use
 from tidewater.plans import maintenance as mt
 from tidewater.plans.catalog import register_tables
 from tidewater.plans.ingest import archive_raw
@@ -179,7 +180,7 @@ def table_maintenance_job(spark: SparkSession, data_dir: str, retention_hours: f
             rows.append((entry.local_table, "missing", None, None, None))
             continue
         before, after, files = mt.compact_table(store, name, mt.SWEEP_COMPACT_FILES)
-        mt.expire_files(store, name, retention_hours)
+        mt.expire_files(store, name, retention_hours, in_use=source_versions_in_use(store))
         rows.append((entry.local_table, "ok", before, after, files))
     return spark.createDataFrame(
         rows, "local_table string, status string, rows_before bigint, rows_after bigint, files_after int")

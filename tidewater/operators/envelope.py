@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import spread
-
 OPERATIONS = ("load", "insert", "update", "delete")
 
 ENVELOPE_COLUMNS = [
@@ -38,8 +36,7 @@ def decode(frame: DataFrame, data_col: str = "data") -> DataFrame:
     for every added column.
     """
     doc = F.col("doc")
-    return (spread(frame)
-            .withColumn("doc", document_of(data_col))
+    return (frame.withColumn("doc", document_of(data_col))
             .withColumns({
                 "event_time": F.try_to_timestamp(_meta(doc, "timestamp")),
                 "record_type": _meta(doc, "record-type"),

@@ -183,6 +183,20 @@ def domain_tables(files: DataFrame) -> list[DomainTable]:
     return out
 
 
+def source_versions_in_use(store: TableStore) -> set[str]:
+    """Folders of the source versions that the stored domain tables were built from.
+
+    The next update of those tables compares them with the current versions.
+    """
+    folders = set()
+    for domain in store.fs.list_dirs(store.table_path("domain")):
+        for table in store.fs.list_dirs(store.table_path(f"domain/{domain}")):
+            path = store.current_path(f"domain/{domain}/{table}")
+            text = path and store.fs.read_text(f"{path}/{BUILT_FILE}")
+            folders |= set(json.loads(text)["sources"].values()) if text else set()
+    return folders
+
+
 def is_row_wise(frame: DataFrame, sources: list[str]) -> bool:
     """Whether every result row comes from one row of each source, each read once.
 

@@ -25,7 +25,7 @@ from tidewater.operators.merge import DELETED, VERSION_ORDER
 from tidewater.plans.publish import chunk_records, publish_events
 from tidewater.plans.state import conform, live_keys, merge_table
 from tidewater.plans.storage import TableStore
-from tidewater.session import cut_lineage, spread
+from tidewater.session import cut_lineage
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 log = logging.getLogger(__name__)
@@ -80,9 +80,19 @@ class Ingest:
         snapshot = self.snapshots.get(entry.local_table)
         return None if snapshot is None else conform(snapshot, entry.schema)
 
-    def winners(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(keyed events, newest event per key checkpointed) of a batch."""
-        keyed = keyed_changes(decode(records), self.registry)
+    def decode(self, records: DataFrame) -> DataFrame:
+        """The batch with its documents, parsed once and kept for all the steps that read them."""
+        return cut_lineage(decode(records))
+
+    def report_unregistered(self, decoded: DataFrame, batch_id: str) -> None:
+        """Store which upstream tables of the batch have no registry entry."""
+        (unregistered_sources(decoded, self.registry).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.store.table_path("unregistered")))
+
+    def winners(self, decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(keyed events, newest event per key checkpointed) of a decoded batch."""
+        keyed = keyed_changes(decoded, self.registry)
         return keyed, cut_lineage(newest_per_key(keyed))
 
     def apply(self, winners: DataFrame, keyed: DataFrame, curated: bool = False,
@@ -150,17 +160,16 @@ class Ingest:
 
     def ingest_batch(self, records: DataFrame, batch_id: str) -> DataFrame:
         """Run the whole batch; returns the apply status of the structured tables."""
-        records = spread(records)
         archive_raw(records, self.store.table_path("raw"), batch_id)
-        rejects = (records.withColumn("reason", reject_reason("data"))
+        decoded = self.decode(records)
+        # Only what has no record type is parsed again, to find out why.
+        rejects = (decoded.where(F.col("record_type").isNull()).select(*records.columns)
+                   .withColumn("reason", reject_reason("data"))
                    .where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)))
         (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.store.table_path("rejects")))
-        decoded = decode(records)
-        (unregistered_sources(decoded, self.registry).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.store.table_path("unregistered")))
-        keyed, winners = self.winners(records)
+        self.report_unregistered(decoded, batch_id)
+        keyed, winners = self.winners(decoded)
         status = self.apply_all(winners, keyed)[False]
         self.republish(keyed.dropDuplicates(["local_table", "key", "event_order"]), batch_id)
         return status

@@ -8,11 +8,12 @@ go through Hadoop's file system, like all other access to stored tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.storage import TableStore
+from tidewater.plans.storage import SUCCESS, VERSION_PREFIX, TableStore
 from tidewater.session import cut_lineage
 
 DEFAULT_COMPACT_FILES = 32
@@ -50,15 +51,18 @@ def file_manifest(store: TableStore, name: str, write: bool = True) -> DataFrame
 
 
 def expire_files(store: TableStore, name: str, retention_hours: float,
-                 keep_versions: int = 1, now: dt.datetime | None = None) -> DataFrame:
+                 keep_versions: int = 1, now: dt.datetime | None = None,
+                 in_use: Collection[str] = ()) -> DataFrame:
     """Delete data files not in the newest ``keep_versions`` versions and older than retention.
 
-    Keeping more than one version protects files a pending incremental refresh
-    still reads.  Returns the removed files.
+    Versions whose folder is ``in_use``, such as those that domain tables were
+    built from, are kept too.  A version that loses files loses its commit
+    marker first, so nobody reads a part of it.  Returns the removed files.
     """
     spark = store.spark
     versions = store.versions(name)
-    live_folders = [store.version_path(name, v) for v in versions[-keep_versions:]]
+    live_folders = [store.version_path(name, v) for v in versions
+                    if v in versions[-keep_versions:] or store.version_path(name, v) in in_use]
     all_files = list_data_files(spark, store.table_path(name))
     live = None
     for folder in live_folders:
@@ -70,6 +74,9 @@ def expire_files(store: TableStore, name: str, retention_hours: float,
     if live is not None:
         expired = expired.join(live, "path", "left_anti")
     expired = cut_lineage(expired.select("path", "size"))
+    for row in expired.select(F.regexp_extract("path", f"{VERSION_PREFIX}([0-9]+)/", 1).cast("int")
+                              .alias("version")).where("version is not null").distinct().collect():
+        store.fs.delete(f"{store.version_path(name, row['version'])}/{SUCCESS}")
     for row in expired.toLocalIterator():
         store.fs.delete(row["path"])
     return expired

@@ -98,21 +98,6 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def spread(frame, minimum: int | None = None):
-    """Spread a frame whose input has fewer partitions than the cluster's cores.
-
-    A feed landed as one large file (one row group) would otherwise be decoded
-    in a single task.  The rows are dealt round-robin and checkpointed: the
-    checkpoint keeps the optimizer from pushing the decoding filters back below
-    the exchange, into the single scan task.  Input that is already split (the
-    usual case at scale) is returned unchanged, with no shuffle.
-    """
-    target = minimum or frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= target:
-        return frame
-    return cut_lineage(frame.repartition(target))
-
-
 def cut_lineage(frame):
     """Materialize a frame in the shared checkpoint folder and read it back.
 
