@@ -17,7 +17,7 @@ import pytest
 from tidewater.session import build_session
 
 TABLES = [
-    "cdc_records", "cdc_files", "bucket_notices", "source_registry", "domain_files",
+    "cdc_records", "cdc_next_records", "cdc_files", "bucket_notices", "source_registry", "domain_files",
     "agency_locations", "internal_locations", "offenders", "offender_bookings", "force_reports",
 ]
 

@@ -184,3 +184,13 @@ SELECT e.local_table, CAST(e.arrival AT TIME ZONE 'UTC' AS DATE) AS day, count(*
 FROM events e LEFT JOIN late l USING (local_table, sequence_number)
 GROUP BY ALL
 """
+
+# Every event that applies, from both batches, with the first batch that holds it.
+EVENTS_SENT_ON = f"""
+WITH both_batches AS (SELECT * FROM cdc_records UNION ALL BY NAME SELECT * FROM cdc_next_records)
+SELECT DISTINCT sequence_number,
+  json_extract_string(doc, '$.metadata."schema-name"') || '.' || json_extract_string(doc, '$.metadata."table-name"')
+    AS partition_key,
+  CAST(CASE WHEN sequence_number IN (SELECT sequence_number FROM cdc_records) THEN 1 ELSE 2 END AS INTEGER) AS batch
+FROM ({KEYED_EVENTS.replace('FROM cdc_records', 'FROM both_batches')}) WHERE key IS NOT NULL
+"""

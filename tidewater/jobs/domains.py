@@ -257,3 +257,10 @@ def deliver_domain_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
         result = result.unionByName(changes.select(
             F.lit(table.domain).alias("domain"), F.lit(table.name).alias("table_name"), "key", "change"))
     return result
+
+
+def redeploy_domains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edited definition files put into force; what that does to each domain table."""
+    layout, registry, runner = _runner(spark, data_dir, "redeploy")
+    files = from_table(layout.domain_files())
+    return dm.redeploy(runner, files, dm.edited_files(files, from_table(layout.table("domain_file_changes"))))

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import stream_order
 from tidewater.operators import reports as rp
+from tidewater.operators.merge import DELETED, live_rows
+from tidewater.operators.payload import cast_report
+from tidewater.operators.quality import curated_differences
 from tidewater.plans.ingest import Ingest, file_records_as_events
+from tidewater.plans.state import merge_table
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir, use_utc
 from tidewater.sources.change_files import read_change_files
@@ -16,12 +22,21 @@ from tidewater.sources.notices import missing_notified_files, non_notifications,
 from tidewater.sources.registry import SourceRegistry
 
 
+# Column types of the structured tables that differ from the declared text.
+COLUMN_CASTS = {
+    "offenders": {"BIRTH_DATE": "date"},
+    "offender_bookings": {"BOOKING_BEGIN_DATE": "timestamp", "BOOKING_END_DATE": "timestamp"},
+    "report": {"incident_date": "timestamp"},
+}
+
+
 def make_ingest(spark: SparkSession, data_dir: str, purpose: str,
-                with_snapshots: bool = True, root: str | None = None) -> tuple[DataLayout, Ingest]:
+                with_snapshots: bool = True, root: str | None = None,
+                casts: dict[str, dict[str, str]] | None = None) -> tuple[DataLayout, Ingest]:
     """An ingest into a new store, or into the one of an earlier run at ``root``."""
     use_utc(spark)
     layout = DataLayout(spark, data_dir)
-    registry = SourceRegistry.from_frame(layout.registry_frame())
+    registry = SourceRegistry.from_frame(layout.registry_frame(), casts)
     store = TableStore(spark, root or run_dir(spark, purpose))
     snapshots = layout.snapshot_frames() if with_snapshots else {}
     return layout, Ingest(spark, registry, store, snapshots)
@@ -105,3 +120,54 @@ def publish_incident_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     register_view(spark, "reporting.aged_incident_binned", banded_path)
     return spark.table("reporting.aged_incident_binned")
 
+
+def republished_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consumers find on the outbound stream after two batches: every applied event once."""
+    layout, ingest = make_ingest(spark, data_dir, "republish")
+    ingest.ingest_batch(layout.records(), "1")
+    ingest.ingest_batch(layout.table("cdc_next_records"), "2")
+    return ingest.sent_records().select("sequence_number", "partition_key", "data",
+                                        F.col("batch_id").cast("int").alias("batch"))
+
+
+def cast_structured_tables_job(spark: SparkSession, data_dir: str,
+                               casts: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Structured tables written with their configured column types, and what each cast keeps and loses."""
+    casts = casts or COLUMN_CASTS
+    layout, ingest = make_ingest(spark, data_dir, "cast", casts=casts)
+    keyed, winners = ingest.winners(ingest.decode(layout.records()))
+    ingest.apply(winners, keyed)
+    result = spark.createDataFrame([], "local_table string, column_name string, live_rows bigint, filled bigint, "
+                                       "unreadable bigint, earliest timestamp, latest timestamp")
+    for local_table, types in casts.items():
+        uncast = merge_table(replace(ingest.registry.entry(local_table), casts={}),
+                             layout.snapshot(local_table), winners)
+        result = result.unionByName(cast_report(live_rows(uncast), types).withColumn(
+            "local_table", F.lit(local_table)))
+    return result
+
+
+def tidy_reports(reports: DataFrame) -> DataFrame:
+    """Establishment codes without spaces around them and in upper case; undated reports hidden.
+
+    Hidden rows are marked like deleted ones and keep their version, so an
+    older event cannot bring them back.
+    """
+    return reports.withColumns({
+        "agency_id": F.upper(F.trim("agency_id")),
+        DELETED: F.col(DELETED) | F.col("incident_date").isNull()})
+
+
+def curated_structured_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in which a curated table differs from its structured table, with reports tidied."""
+    layout, ingest = make_ingest(spark, data_dir, "curated-diff")
+    ingest.curated_transforms["report"] = tidy_reports
+    keyed, winners = ingest.winners(ingest.decode(layout.records()))
+    ingest.apply_all(winners, keyed)
+    result = spark.createDataFrame([], "local_table string, key string, difference string, columns array<string>")
+    for entry in ingest.registry.local_tables():
+        structured = ingest.current(entry)
+        if structured is not None:
+            found = curated_differences(structured, ingest.current(entry, curated=True), entry.key_column)
+            result = result.unionByName(found.withColumn("local_table", F.lit(entry.local_table)))
+    return result

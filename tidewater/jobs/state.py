@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.operators import merge as mg
 from tidewater.operators import reports as rp
 from tidewater.operators.changes import keyed_changes, newest_per_key
 from tidewater.operators.envelope import decode
+from tidewater.operators.history import value_periods
 from tidewater.operators.payload import infer_payload_schema
 from tidewater.plans.state import conform, current_state, live_state
 from tidewater.plans.storage import TableStore
@@ -118,3 +120,17 @@ def statement_completion_job(spark: SparkSession, data_dir: str,
               "statement": ["id", "report_id", "statement_status", "overdue_date"]}
     state = live_state(current_state(layout.records(), registry, layout.snapshot_frames(), tables=needed))
     return rp.statement_completion(state["report"], state["statement"], as_of)
+
+
+def booking_location_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each booking was held and when, from its snapshot row and all its change events.
+
+    Events without a readable time have no place in the history.
+    """
+    layout, registry = _setup(spark, data_dir)
+    keyed, entry = _table_changes(layout, registry, "offender_bookings")
+    place = ["AGY_LOC_ID", "LIVING_UNIT_ID"]
+    schema = StructType([entry.schema[c] for c in (entry.key_column, *place)])
+    snapshot = mg.with_versions(conform(layout.snapshot("offender_bookings"), schema))
+    events = mg.winners_as_rows(keyed.where(F.col("event_time").isNotNull()), schema, entry.key_column)
+    return value_periods(snapshot.unionByName(events.drop("key")), entry.key_column, place)

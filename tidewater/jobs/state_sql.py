@@ -81,3 +81,46 @@ FROM bands b LEFT JOIN counted c ON c.band = b.band
 UNION ALL
 SELECT NULL, 13, n FROM counted WHERE band IS NULL
 """
+
+# A version's state is its place as text, or null once the booking is deleted.
+BOOKING_PLACES_OVER_TIME = f"""
+WITH versions AS (
+  SELECT OFFENDER_BOOK_ID AS id, AGY_LOC_ID AS agency, LIVING_UNIT_ID AS unit, NULL::TIMESTAMP AS since,
+         '' AS seq_order, 'load' AS operation
+  FROM offender_bookings
+  UNION ALL
+  SELECT TRY_CAST(key AS BIGINT), {_text('AGY_LOC_ID')}, {_long('LIVING_UNIT_ID')}, event_time, seq_order, operation
+  FROM ({KEYED_EVENTS})
+  WHERE local_table = 'offender_bookings' AND TRY_CAST(key AS BIGINT) IS NOT NULL AND event_time IS NOT NULL
+), last_at_a_time AS (
+  SELECT *, CASE WHEN operation <> 'delete' THEN json_array(agency, unit)::VARCHAR END AS state FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, since ORDER BY seq_order DESC) AS n FROM versions) WHERE n = 1
+), moves AS (
+  SELECT * FROM (
+    SELECT *, lag(state) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS earlier FROM last_at_a_time)
+  WHERE state IS DISTINCT FROM earlier
+), periods AS (
+  SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS valid_to FROM moves
+)
+SELECT id, agency, unit, since AS valid_from, valid_to FROM periods WHERE state IS NOT NULL
+"""
+
+VALUES_KEPT_BY_CASTS = f"""
+WITH {_WINNERS},
+{_current('report', 'force_reports', 'id', {'id': 'long', 'incident_date': 'text'})},
+{_current('offender_bookings', 'offender_bookings', 'OFFENDER_BOOK_ID',
+          {'OFFENDER_BOOK_ID': 'long', 'BOOKING_BEGIN_DATE': 'text', 'BOOKING_END_DATE': 'text'})},
+{_current('offenders', 'offenders', 'OFFENDER_ID', {'OFFENDER_ID': 'long', 'BIRTH_DATE': 'text'})},
+cells AS (
+  SELECT 'offenders' AS local_table, 'BIRTH_DATE' AS column_name, BIRTH_DATE AS given,
+         CAST({_BIRTH.format(c='BIRTH_DATE')} AS TIMESTAMP) AS value FROM offenders
+  UNION ALL SELECT 'offender_bookings', 'BOOKING_BEGIN_DATE', BOOKING_BEGIN_DATE,
+         {_INSTANT.format(c='BOOKING_BEGIN_DATE')} FROM offender_bookings
+  UNION ALL SELECT 'offender_bookings', 'BOOKING_END_DATE', BOOKING_END_DATE,
+         {_INSTANT.format(c='BOOKING_END_DATE')} FROM offender_bookings
+  UNION ALL SELECT 'report', 'incident_date', incident_date, {_INSTANT.format(c='incident_date')} FROM report
+)
+SELECT local_table, column_name, count(*) AS live_rows, count(value) AS filled,
+       count(*) FILTER (given IS NOT NULL AND value IS NULL) AS unreadable, min(value) AS earliest, max(value) AS latest
+FROM cells GROUP BY local_table, column_name
+"""

@@ -68,7 +68,7 @@ def dedupe_per_operation(keyed: DataFrame) -> DataFrame:
         "local_table", "key", "operation", "event_time", "sequence_number")
 
 
-def _range_spread(frame: DataFrame, keys: list[str], order: list[str],
+def range_spread(frame: DataFrame, keys: list[str], order: list[str],
                   partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned on (keys, order), tagged with their partition, checkpointed.
 
@@ -92,7 +92,7 @@ def order_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     keys, order = ["local_table", "key"], ["event_time", "event_order"]
     base = keyed.select(*keys, "sequence_number", *order)
-    spread_rows = _range_spread(base, keys, order, partitions)
+    spread_rows = range_spread(base, keys, order, partitions)
     local = spread_rows.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part", *keys).orderBy(*order)))
     counts = spread_rows.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -122,7 +122,7 @@ def with_newer_arrival(keyed: DataFrame, partitions: int | None = None) -> DataF
     keys, order = ["local_table", "key"], ["event_time", "event_order"]
     distinct = keyed.groupBy(*keys, "sequence_number", *order).agg(
         F.min("approximate_arrival_timestamp").alias("approximate_arrival_timestamp"))
-    spread_rows = _range_spread(distinct, keys, order, partitions)
+    spread_rows = range_spread(distinct, keys, order, partitions)
     arrival = F.col("approximate_arrival_timestamp")
     # Newest first, so that each row extends the minimum of the rows before it.
     later_here = (Window.partitionBy("_part", *keys).orderBy(*[F.desc(c) for c in order])

@@ -11,6 +11,9 @@ from tidewater.operators.envelope import payload_text
 # Variant types that hold a JSON integer within the long range.
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Text that a timestamp cast reads, as UTC.
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}([.]\d{0,9})?Z?$"
+
 
 def parse_payload(changes: DataFrame, schema: StructType, *,
                   doc_col: str = "doc", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,7 +64,8 @@ def _cast(column: Column, target: str) -> Column:
     if target == "date":
         return F.try_to_date(F.substring(column.cast("string"), 1, 10), "yyyy-MM-dd")
     if target == "timestamp":
-        return F.try_to_timestamp(column.cast("string"))
+        text = column.cast("string")
+        return F.when(text.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(text))
     return column.try_cast(target)
 
 
@@ -69,7 +73,8 @@ def apply_casts(frame: DataFrame, casts: dict[str, str | DataType]) -> DataFrame
     """Cast named columns in place; other columns and the column order are kept.
 
     A value that cannot be cast becomes null and never fails the job.  Dates
-    are read from the first ten characters, timestamps as ISO-8601 UTC.
+    are read from the first ten characters; timestamps need a date and a time,
+    and are UTC.
     """
     if not casts:
         return frame
@@ -77,3 +82,21 @@ def apply_casts(frame: DataFrame, casts: dict[str, str | DataType]) -> DataFrame
     return frame.withColumns({
         c: _cast(F.col(c), t if isinstance(t, str) else t.simpleString())
         for c, t in present.items()})
+
+
+def cast_report(frame: DataFrame, casts: dict[str, str]) -> DataFrame:
+    """What date and timestamp casts keep and lose: one row per cast column.
+
+    ``unreadable`` counts the values that only the cast makes null.  A frame
+    without rows gives zeros.
+    """
+    def summary(column: str, target: str) -> Column:
+        value = _cast(F.col(column), target)
+        return F.struct(
+            F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("live_rows"),
+            F.count(value).alias("filled"),
+            F.count_if(F.col(column).isNotNull() & value.isNull()).alias("unreadable"),
+            F.min(value).cast("timestamp").alias("earliest"), F.max(value).cast("timestamp").alias("latest"))
+
+    return frame.agg(F.array(*[summary(*item) for item in casts.items()]).alias("columns")).selectExpr(
+        "inline(columns)")

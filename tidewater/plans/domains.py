@@ -440,3 +440,45 @@ def refresh_lag(files: DataFrame, versions: DataFrame) -> DataFrame:
             .agg(F.max("source_version").alias("source_version"),
                  F.max("refreshed_version").alias("refreshed_version"))
             .withColumn("lag_seconds", lag))
+
+
+def edited_files(files: DataFrame, edits: DataFrame) -> DataFrame:
+    """Definition files after edits: each replaces or adds its file, or removes it if it has no content."""
+    return (files.join(edits.select("location"), "location", "left_anti")
+            .unionByName(edits.where(F.col("content").isNotNull())))
+
+
+def table_definitions(files: DataFrame) -> DataFrame:
+    """(domain, table_name, definition) of every valid file's tables.
+
+    ``definition`` is JSON text without layout and with sorted members, so equal
+    values have equal texts.
+    """
+    tables = F.try_variant_get(F.try_parse_json("content"), "$.tables", "array<variant>")
+    return (valid_definitions(files).select(F.col("definition.name").alias("domain"), F.explode(tables).alias("t"))
+            .select("domain", F.try_variant_get("t", F.lit("$.name"), "string").alias("table_name"),
+                    F.to_json("t").alias("definition"))
+            .groupBy("domain", "table_name").agg(F.array_sort(F.collect_list("definition")).alias("definition")))
+
+
+def table_actions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(domain, table_name, action) that takes the tables of the old files to those of the new ones."""
+    before = table_definitions(old).withColumnRenamed("definition", "_old")
+    after = table_definitions(new).withColumnRenamed("definition", "_new")
+    action = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(F.col("_old") != F.col("_new"), "changed").otherwise("unchanged"))
+    return before.join(after, ["domain", "table_name"], "full").select("domain", "table_name", action.alias("action"))
+
+
+def redeploy(runner: DomainRunner, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Put edited definition files into force, and rebuild only the tables they add or change.
+
+    The catalog is replaced, and findings of invalid definitions are stored
+    beside it.  Removed and unchanged tables are not written.
+    """
+    runner.store.replace("catalog", build_catalog(new))
+    runner.store.replace("invalid_definitions", validate_definitions(new))
+    actions = cut_lineage(table_actions(old, new))
+    rebuilt = {(r.domain, r.table_name) for r in actions.where("action in ('added', 'changed')").collect()}
+    status = [runner.refresh(t) for t in domain_tables(new) if (t.domain, t.name) in rebuilt]
+    return actions.join(runner.status_frame(status), ["domain", "table_name"], "left")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.ordering import file_order
 from tidewater.operators.changes import keyed_changes, newest_per_key, unregistered_sources
 from tidewater.operators.envelope import decode, encode_envelope, reject_reason
-from tidewater.operators.merge import DELETED, VERSION_ORDER
+from tidewater.operators.merge import DELETED, live_rows
 from tidewater.plans.publish import chunk_records, publish_events
 from tidewater.plans.state import conform, live_keys, merge_table
 from tidewater.plans.storage import TableStore
@@ -30,6 +30,7 @@ from tidewater.sources.registry import SourceEntry, SourceRegistry
 
 log = logging.getLogger(__name__)
 
+OUTBOUND_SCHEMA = "partition_key string, data string, sequence_number string, chunk int, batch_id string"
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
 
 # Table merges submitted to the scheduler at the same time.
@@ -144,20 +145,39 @@ class Ingest:
         """Events as outbound records keyed by ``schema.table``.
 
         Consumers get every event of a registered table once, not only the
-        newest per key.
+        newest per key.  What an earlier batch sent is not sent again.
         """
+        applied = self.unsent(applied, batch_id)
         outbound = encode_envelope(applied.withColumns({
             "record_type": F.lit("data"),
             "schema_name": F.try_variant_get("doc", "$.metadata['schema-name']", "string"),
             "table_name": F.try_variant_get("doc", "$.metadata['table-name']", "string")}))
         if self.sender_factory is not None:
-            return publish_events(outbound, self.sender_factory)
-        chunked = chunk_records(outbound)
-        (chunked.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(self.store.table_path("outbound")))
+            chunked = publish_events(outbound, self.sender_factory)
+        else:
+            chunked = chunk_records(outbound, "sequence_number")
+            archive_raw(chunked, self.store.table_path("outbound"), batch_id)
+        archive_raw(applied.select("event_order"), self.store.table_path("sent"), batch_id)
         return chunked
 
+    def unsent(self, applied: DataFrame, batch_id: str) -> DataFrame:
+        """The events that no other batch has sent on.
+
+        Of the log of sent events only the part from the batch's first position
+        on is read, so its cost does not grow with the stream's age.
+        """
+        path = self.store.table_path("sent")
+        if not self.store.fs.exists(path):
+            return applied
+        first = applied.agg(F.min("event_order")).first()[0]
+        sent = (self.spark.read.schema("event_order string, batch_id string").parquet(path)
+                .where((F.col("batch_id") != batch_id) & (F.col("event_order") >= F.lit(first))))
+        return applied.join(sent, "event_order", "left_anti")
+
+    def sent_records(self) -> DataFrame:
+        """What consumers find on the outbound stream when the store stands in for it."""
+        return self.spark.read.schema(OUTBOUND_SCHEMA).parquet(self.store.table_path("outbound"))
+
     def ingest_batch(self, records: DataFrame, batch_id: str) -> DataFrame:
         """Run the whole batch; returns the apply status of the structured tables."""
         archive_raw(records, self.store.table_path("raw"), batch_id)
@@ -174,6 +194,18 @@ class Ingest:
         self.republish(keyed.dropDuplicates(["local_table", "key", "event_order"]), batch_id)
         return status
 
+    def current(self, entry: SourceEntry, curated: bool = False) -> DataFrame | None:
+        """Live rows of a local table as ingested so far; without events it is its snapshot."""
+        name = self.curated_name(entry) if curated else self.structured_name(entry)
+        rows = self._target(name, entry)
+        if rows is None:
+            return None
+        rows = _versioned(rows)
+        transform = self.curated_transforms.get(entry.local_table) if curated else None
+        if transform is not None and not self.store.exists(name):
+            rows = transform(rows)
+        return live_rows(rows)
+
     def live_keys(self, *more: str) -> DataFrame:
         """(local_table, key, version_time, operation) of every live row, and ``more`` of its columns."""
         frames = []

@@ -13,10 +13,12 @@ import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from tidewater.session import ship_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 # Outbound limits per request: records and payload bytes.
 MAX_CHUNK_RECORDS = 499
@@ -24,9 +26,6 @@ MAX_CHUNK_BYTES = 5_242_000
 MAX_RETRIES = 3
 RETRY_PAUSE_SECONDS = 1.0
 
-CHUNKED_SCHEMA = "partition_key string, data string, chunk int"
-_ARROW = pa.schema([("partition_key", pa.string()), ("data", pa.string()), ("chunk", pa.int32())])
-
 # A sender takes [(partition_key, data), ...] and returns the indices it could not accept.
 Sender = Callable[[list[tuple[str, str]]], list[int]]
 
@@ -36,26 +35,26 @@ def _chunk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     substitute = f"partition-{ctx.partitionId() if ctx else 0}"
     chunk, count, size = 0, 0, 0
     for batch in batches:
-        keys = batch.column("partition_key").to_pylist()
-        datas = batch.column("data").to_pylist()
-        out_k, out_d, out_c = [], [], []
-        for key, data in zip(keys, datas):
-            if data is None:
-                continue
-            n = len(data.encode("utf-8"))
+        batch = batch.filter(pc.is_valid(batch.column("data")))
+        chunks = []
+        for n in pc.binary_length(batch.column("data")).to_pylist():
             if count > 0 and (count + 1 > MAX_CHUNK_RECORDS or size + n > MAX_CHUNK_BYTES):
                 chunk, count, size = chunk + 1, 0, 0
-            out_k.append(key if key is not None else substitute)
-            out_d.append(data)
-            out_c.append(chunk)
+            chunks.append(chunk)
             count, size = count + 1, size + n
-        yield pa.RecordBatch.from_pydict(
-            {"partition_key": out_k, "data": out_d, "chunk": out_c}, schema=_ARROW)
+        keys = pc.fill_null(batch.column("partition_key"), substitute)
+        yield pa.RecordBatch.from_arrays([keys, *batch.columns[1:], pa.array(chunks, pa.int32())],
+                                         names=[*batch.schema.names, "chunk"])
+
 
+def chunk_records(records: DataFrame, *more: str) -> DataFrame:
+    """Records as they are handed to the sender: null data dropped, keys filled, chunk numbers.
 
-def chunk_records(records: DataFrame) -> DataFrame:
-    """Records as they are handed to the sender: null data dropped, keys filled, chunk numbers."""
-    return records.select("partition_key", "data").mapInArrow(_chunk_partition, CHUNKED_SCHEMA)
+    ``more`` names further columns to carry along.
+    """
+    outbound = records.select("partition_key", "data", *more)
+    schema = StructType([*outbound.schema.fields, StructField("chunk", IntegerType())])
+    return outbound.mapInArrow(_chunk_partition, schema)
 
 
 def send_with_retries(sender: Sender, chunk: list[tuple[str, str]],
