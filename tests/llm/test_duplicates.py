@@ -77,6 +77,14 @@ def test_near_duplicate_groups_of_odd_rows(odd_docs, no_docs):
     assert simhash.drop_near_duplicates(no_docs, 3, 2).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["red apples grow on old trees", "seven ships sailed north at dawn", "no one reads the last page twice"]
+    rows = [(i, t) for i in (None, 5) for t in (texts if i is None else [t[::-1] for t in texts])]
+    docs = spark.createDataFrame(rows + rows[:1] + rows[3:4], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs, 3, 2).collect()
+    assert sorted(r.text for r in kept) == sorted(t for _, t in rows)
+
+
 def test_exact_duplicates_keep_the_largest_id_once(spark, odd_docs, no_docs):
     index = exact_dedup.new_index(spark)
     kept = exact_dedup.drop_duplicates(odd_docs, index)

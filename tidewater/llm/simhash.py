@@ -131,10 +131,12 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int,
                           doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row's group: its key columns, ``fingerprint`` and ``component_id``.
+    """Every row's group: its key columns, ``fingerprint``, ``root`` and ``component_id``.
 
-    ``component_id`` is the smallest id that can be reached over links.  Copies
-    share a fingerprint, so only different fingerprints are compared.
+    ``root`` is the smallest fingerprint that can be reached over links, and
+    tells groups apart.  ``component_id`` is the smallest id in the group; ids
+    can be null or repeat, so different groups may share it.  Copies share a
+    fingerprint, so only different fingerprints are compared.
     """
     rows = stage(fingerprints(docs.select(*row_key(doc_id, text), F.col(text).alias("text")),
                               shingle_words).drop("text"), "fingerprints")
@@ -143,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_distance: int
     members = stage(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root")), "members")
     components = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = stage(members.join(components, "root").select("fingerprint", "component_id"), "groups")
+    groups = stage(members.join(components, "root").select("fingerprint", "root", "component_id"), "groups")
     return rows.join(groups, "fingerprint")
 
 
@@ -155,7 +157,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
     columns are kept as they are.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
-    keys = (groups.groupBy("component_id", ROW_ID, ROW_HASH).agg(F.count("*").alias("copies"))
-            .groupBy("component_id").agg(F.min(F.struct(ROW_ID, ROW_HASH, "copies")).alias("first"))
+    keys = (groups.groupBy("root", ROW_ID, ROW_HASH).agg(F.count("*").alias("copies"))
+            .groupBy("root").agg(F.min(F.struct(ROW_ID, ROW_HASH, "copies")).alias("first"))
             .select("first.*"))
     return pick_rows(docs, stage(keys, "kept"), doc_id, text)
