@@ -71,4 +71,17 @@ def test_candidates_carry_their_surroundings(spark):
     text = "key=AAAABBBBCCCCDDDD1 then 'EEEEFFFFGGGGHHHH2'"
     rows = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [(r.place, r.candidate) for r in rows] == [(0, "AAAABBBBCCCCDDDD1"), (1, "EEEEFFFFGGGGHHHH2")]
-    assert (rows[1].before, rows[1].after) == (" then '", "'")
+    assert (rows[1].before, rows[1].after) == ("key=AAAABBBBCCCCDDDD1 then '", "'")
+
+
+def test_assigned_values_of_any_form_are_candidates(spark):
+    # Made-up values, not credentials.
+    texts = ['password = "p@ss w0rd!"', "db_passwd: 'x#1.y'", "API_KEY=ab$12 next", '{"accessToken": "a.b"}',
+             "AWS_SECRET_ACCESS_KEY=abcd/efgh+1234567890", "monkey: banana", 'secret = ""', "é" * 50 + " pwd=é1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secret_scan.with_features(secret_scan.candidates(docs), ["word"]).collect()
+    found = {r.doc_id: r for r in sorted(rows, key=lambda r: r.place)}
+    assert {i: r.candidate for i, r in found.items()} == {
+        0: "p@ss w0rd!", 1: "x#1.y", 2: "ab$12", 3: "a.b", 4: "abcd/efgh+1234567890", 7: "é1"}
+    assert found[4].before == "AWS_SECRET_ACCESS_KEY=" and found[7].before == "é" * 35 + " pwd="
+    assert all(r.named and r.assigned for r in found.values())

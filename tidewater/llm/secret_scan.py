@@ -1,7 +1,8 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
 Every unbroken run of 16 or more characters that keys are made of is a
-candidate.  Most are long words, numbers or paths.  A random forest, trained
+candidate, and so is any value assigned to a credential's name, whatever its
+length and characters.  Most are words, numbers or paths.  A random forest, trained
 on findings that were labelled before, judges each by its length, how often
 the kind of character changes, how much of it frequent words cover, whether it
 stands in a path, and the words around it.  Everything runs in DataFrame
@@ -19,26 +20,28 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
-KIND_CHANGE = r"[a-z](?![a-z])|[A-Z](?![A-Z])|[0-9](?![0-9])"
 NEAR = 40
-NAMES = r"(?i)\b(token|key|secret|passw(or)?d|pwd|credentials?|auth|bearer)\b"
+# Names stand alone, between underscores or digits, or as a capitalized part of a longer name.
+NAME = (r"(?:(?<![A-Za-z])(?i:token|(?:api)?key|secret|passw(?:or)?d|pwd|credentials?|auth|bearer)"
+        r"|(?<=[a-z])(?:Token|Key|Secret|Passw(?:or)?d|Pwd|Credentials?|Auth))(?![a-z])")
+# The first, short look back spares most places the long one.
+ASSIGNED = (r"(?<=[=:\s'\"])(?<=[=:]\s{0,3}['\"]?)(?<=" + NAME + r"\w{0,20}['\"]?\s{0,3}[=:]\s{0,3}['\"]?)"
+            r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|[^\s'\"=:][^\s'\"]*+)")
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = f"(?:{ASSIGNED}|{RUN})"
+# Groups 1 to 3: the text before a candidate, the candidate, and the text after it.
+MATCH = rf"(?s)(?={CANDIDATE})(?<=(\A.{{0,{NEAR - 1}}}|.{{{NEAR}}}))({CANDIDATE})(?=(.{{0,{NEAR}}}))"
+KIND_CHANGE = r"[a-z](?![a-z])|[A-Z](?![A-Z])|[0-9](?![0-9])"
 FEATURES = ["length", "kind_changes", "digits", "variety", "dictionary", "in_path", "named", "assigned", "quoted"]
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per candidate: its document, its number within it, and the text just around it."""
-    # What lies between the matches is what surrounds them.
-    between = F.split(F.col(text), CANDIDATE)
-    return (docs.select(F.col(doc_id).alias("doc_id"), between.alias("between"),
-                        F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0)).alias("found"))
-            .where(F.size("found") > 0)
+    before, found, after = (F.regexp_extract_all(F.col("text"), F.lit(MATCH), F.lit(group)) for group in (1, 2, 3))
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.col("text").rlike(CANDIDATE))
             .select("doc_id", F.posexplode(F.arrays_zip(
-                F.col("found").alias("candidate"),
-                F.transform("between", lambda part: F.right(part, F.lit(NEAR))).alias("before"),
-                F.transform(F.slice("between", F.lit(2), F.size("found")),
-                            lambda part: F.left(part, F.lit(NEAR))).alias("after"))).alias("place", "match"))
-            .select("doc_id", "place", "match.*").where(F.col("candidate").isNotNull()))
+                found.alias("candidate"), before.alias("before"), after.alias("after"))).alias("place", "match"))
+            .select("doc_id", "place", "match.*"))
 
 
 def frequent_words(docs: DataFrame, count: int = 200, text: str = "text") -> list[str]:
@@ -63,7 +66,7 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "dictionary": 1 - rest / size,
         "in_path": (F.col("candidate").contains("/") | last.rlike(r"[/\\.@]$") | first.rlike(r"^[/\\.@]\w"))
         .cast("double"),
-        "named": F.col("before").rlike(NAMES).cast("double"),
+        "named": F.col("before").rlike(NAME).cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\s*['\"]?$").cast("double"),
         "quoted": (F.col("before").rlike(r"['\"]$") & F.col("after").rlike(r"^['\"]")).cast("double"),
     })
