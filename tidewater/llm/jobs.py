@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, decontamination, exact_dedup, language, quality, simhash, token_counts,
-                           token_files, toxicity)
+from tidewater.llm import (bpe, decontamination, divergence, exact_dedup, language, minhash, quality, simhash,
+                           token_counts, token_files, toxicity)
 from tidewater.llm.staging import ROW_ID
 from tidewater.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 SHINGLE_WORDS, MAX_BITS = 3, 2
+OVERLAP_WORDS, MIN_OVERLAP_PERCENT = 5, 85
 CONTEXT_TOKENS = 1024
 END_OF_DOCUMENT = 0
 
@@ -94,3 +95,15 @@ def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         F.col(ROW_ID).alias("doc_id"), "keep_id", "group_size", (F.col(ROW_ID) == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_divergences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source diverge from the other sources of its language."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def overlapping_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share most of their five-word shingles."""
+    groups = minhash.near_duplicate_groups(table(spark, data_dir, "documents"), OVERLAP_WORDS, MIN_OVERLAP_PERCENT)
+    return groups.select(F.col(ROW_ID).alias("doc_id"), "n_shingles", "component_id",
+                         F.col(ROW_ID).eqNullSafe(F.col("component_id")).alias("kept"))
