@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, decontamination, divergence, exact_dedup, language, minhash, quality, simhash,
-                           token_counts, token_files, toxicity)
-from tidewater.llm.staging import ROW_ID
+from tidewater.llm import (bpe, decontamination, divergence, exact_dedup, language, minhash, quality,
+                           secret_scan, simhash, token_counts, token_files, toxicity)
+from tidewater.llm.staging import ROW_ID, stage
 from tidewater.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -89,6 +89,15 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in the documents, masked; the forest learns from clear cases outside the held-out third."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = stage(secret_scan.candidates(docs), "candidates")
+    labelled = found.where(~held_out()).withColumn("label", secret_scan.known_label())
+    dictionary = secret_scan.frequent_words(docs)
+    return secret_scan.masked(secret_scan.find_secrets(found, secret_scan.train(labelled, dictionary), dictionary))
+
+
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, and whether it is the one that stays."""
     groups = exact_dedup.duplicate_groups(table(spark, data_dir, "documents"), exact_dedup.new_index(spark))
