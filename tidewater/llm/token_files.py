@@ -12,6 +12,7 @@ all kept, next to each other; rows without an id come first.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import simple8b
 from tidewater.llm.batches import ship_package
-from tidewater.llm.bpe import pack
+from tidewater.llm.bpe import PRE_TOKEN, pack, printable_bytes
 from tidewater.llm.pieces import PieceCache
 
 CHUNK_IDS = 1 << 19
@@ -42,11 +43,27 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceCache(self._encode, limit=600_000)
+        self.model = self.tokenizer.model
+        self.characters = {byte: character for character, byte in printable_bytes().items()}
+        self.pieces = PieceCache(self._encode_piece, limit=800_000)
+        self.marks = lru_cache(1 << 16)(self._encode_tokens)
 
     def _encode(self, text: str) -> bytes:
         return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _encode_piece(self, piece: str) -> bytes:
+        """A word followed by marks is put together from both, so that its other uses share it."""
+        word = piece.rstrip(string.punctuation) or piece
+        if len(word) < len(piece) and word[0] == " " and word[1:].isalpha():
+            return self.pieces[word[1:]] + self.marks(piece[len(word):])
+        return self._encode_tokens(piece)
+
+    def _encode_tokens(self, piece: str) -> bytes:
+        """The library's model alone, which spares what a whole encoding costs for each short piece."""
+        tokens = [piece] if piece[piece[:1] == " ":].isalpha() else PRE_TOKEN.findall(piece)
+        return pack([part.id for token in tokens
+                     for part in self.model.tokenize(token.encode().decode("latin-1").translate(self.characters))])
+
     def encode(self, text: str) -> bytes:
         if any(special in text for special in self.specials):
             return self._encode(text)
