@@ -171,3 +171,20 @@ def curated_structured_diff_job(spark: SparkSession, data_dir: str) -> DataFrame
             found = curated_differences(structured, ingest.current(entry, curated=True), entry.key_column)
             result = result.unionByName(found.withColumn("local_table", F.lit(entry.local_table)))
     return result
+
+
+def apply_small_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next batch of changes does to each current-state table, writing only the rows it changes."""
+    layout, ingest = make_ingest(spark, data_dir, "small-batch")
+    for records in (layout.records(), layout.table("cdc_next_records")):
+        ingest.create_missing()
+        before = ingest.table_paths(curated=False)
+        keyed, winners = ingest.winners(ingest.decode(records))
+        ingest.apply(winners, keyed)
+    rows = []
+    for entry in ingest.registry.local_tables():
+        stats = ingest.merge_stats(entry, since=before[entry.qualified_local.lower()])
+        rows.append((entry.local_schema, entry.local_table, stats["inserted"], stats["updated"], stats["deleted"],
+                     stats["live"]))
+    return spark.createDataFrame(rows, "local_schema string, local_table string, inserted bigint, updated bigint, "
+                                       "deleted bigint, live_rows bigint")

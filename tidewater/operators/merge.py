@@ -25,6 +25,7 @@ VERSION_TIME = "_version_time"
 VERSION_ORDER = "_version_order"
 VERSION_OPERATION = "_version_operation"
 DELETED = "_deleted"
+REPLACED = "_replaced"
 HIDDEN_COLUMNS = (VERSION_TIME, VERSION_ORDER, VERSION_OPERATION, DELETED)
 
 
@@ -46,12 +47,12 @@ def live_rows(table: DataFrame) -> DataFrame:
     return table.where(~F.col(DELETED)).drop(*HIDDEN_COLUMNS)
 
 
-def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str) -> DataFrame:
+def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str, *more: str) -> DataFrame:
     """Each winning event as a row of the declared schema plus version columns.
 
     The key column is taken from the event's key text, so a key sent with the
     wrong JSON type still lands on its row.  An event whose key text doesn't fit
-    the column gives no row.
+    the column gives no row.  Columns named in ``more`` are kept.
     """
     key_type = schema[key_column].dataType if key_column in schema.fieldNames() else None
     parsed = winners.select(
@@ -60,12 +61,30 @@ def winners_as_rows(winners: DataFrame, schema: StructType, key_column: str) ->
         F.col("event_order").alias(VERSION_ORDER),
         F.col("operation").alias(VERSION_OPERATION),
         (F.col("operation") == "delete").alias(DELETED),
-        F.from_json(payload_text("doc"), schema).alias("_row"))
-    rows = parsed.select("key", *HIDDEN_COLUMNS, "_row.*")
+        F.from_json(payload_text("doc"), schema).alias("_row"), *more)
+    rows = parsed.select("key", *HIDDEN_COLUMNS, *more, "_row.*")
     if key_type is not None:
         rows = (rows.withColumn(key_column, F.col("key").try_cast(key_type))
                 .where(F.col(key_column).isNotNull()))
-    return rows.select(*schema.fieldNames(), *HIDDEN_COLUMNS, "key")
+    return rows.select(*schema.fieldNames(), *HIDDEN_COLUMNS, "key", *more)
+
+
+def rows_to_replace(target: DataFrame, winners: DataFrame, schema: StructType, key_column: str) -> DataFrame:
+    """The rows that one newest event per key writes to a stored table, and nothing of other keys.
+
+    An event older than the stored version writes nothing.  Of the table only
+    keys, versions and delete markers are read.  ``_replaced`` counts the live
+    rows that the key had.
+    """
+    stored = (target.select(F.col(key_column).cast("string").alias("key"), DELETED,
+                            F.struct(F.col(VERSION_TIME).alias("event_time"),
+                                     F.col(VERSION_ORDER).alias("event_order")).alias("_stored"))
+              .join(winners.select("key"), "key", "left_semi").groupBy("key")
+              .agg(F.max("_stored").alias("_stored"), F.count_if(~F.col(DELETED)).alias(REPLACED)))
+    stale = F.col("_stored.event_time").isNotNull() & (F.col("_stored") >= F.struct("event_time", "event_order"))
+    newer = (winners.join(stored, "key", "left").where(~F.coalesce(stale, F.lit(False)))
+             .withColumn(REPLACED, F.coalesce(REPLACED, F.lit(0))))
+    return winners_as_rows(newer, schema, key_column, REPLACED).drop("key")
 
 
 def merge_versioned(target: DataFrame, winners: DataFrame, schema: StructType,

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.plans.storage import FileSystem, layered_sql, read_layers
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*\.[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -14,7 +16,7 @@ HIDDEN = ("_version_time", "_version_order", "_version_operation", "_deleted")
 
 
 def register_view(spark: SparkSession, name: str, path: str) -> None:
-    """Create or replace view ``schema.table`` over the Parquet folder at ``path``.
+    """Create or replace view ``schema.table`` over the table version or Parquet folder at ``path``.
 
     Current-state tables keep delete markers and version columns; the view
     shows only live rows and the table's own columns.
@@ -23,13 +25,14 @@ def register_view(spark: SparkSession, name: str, path: str) -> None:
         raise ValueError(f"not a schema.table name: {name!r}")
     schema = name.split(".", 1)[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
-    escaped = path.replace("`", "``")
     columns = spark.read.parquet(path).columns
+    layers = read_layers(FileSystem(spark), path)
+    source = f"({layered_sql(layers, columns)})" if layers else "parquet.`" + path.replace("`", "``") + "`"
     if "_deleted" in columns:
         hidden = ", ".join(c for c in HIDDEN if c in columns)
-        body = f"SELECT * EXCEPT ({hidden}) FROM parquet.`{escaped}` WHERE NOT _deleted"
+        body = f"SELECT * EXCEPT ({hidden}) FROM {source} WHERE NOT _deleted"
     else:
-        body = f"SELECT * FROM parquet.`{escaped}`"
+        body = f"SELECT * FROM {source}"
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.ordering import file_order
 from tidewater.operators.changes import keyed_changes, newest_per_key, unregistered_sources
 from tidewater.operators.envelope import decode, encode_envelope, reject_reason
-from tidewater.operators.merge import DELETED, live_rows
+from tidewater.operators.merge import DELETED, HIDDEN_COLUMNS, REPLACED, live_rows, rows_to_replace, with_versions
+from tidewater.operators.payload import apply_casts
 from tidewater.plans.publish import chunk_records, publish_events
-from tidewater.plans.state import conform, live_keys, merge_table
+from tidewater.plans.state import conform, empty_table, live_keys, merge_table
 from tidewater.plans.storage import TableStore
 from tidewater.session import cut_lineage
 from tidewater.sources.registry import SourceEntry, SourceRegistry
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 OUTBOUND_SCHEMA = "partition_key string, data string, sequence_number string, chunk int, batch_id string"
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
 
+# A table with so many layers is written anew by the next merge.
+MAX_LAYERS = 16
 # Table merges submitted to the scheduler at the same time.
 MAX_CONCURRENT_WRITES = 6
 
@@ -96,6 +99,49 @@ class Ingest:
         keyed = keyed_changes(decoded, self.registry)
         return keyed, cut_lineage(newest_per_key(keyed))
 
+    def create_missing(self) -> None:
+        """Store every registered table that has no version yet: its snapshot, or no rows.
+
+        From then on merges write changed rows only.
+        """
+        for entry in self.registry.local_tables():
+            name = self.structured_name(entry)
+            if not self.store.exists(name):
+                rows = self._target(name, entry)
+                rows = empty_table(self.spark, entry.schema) if rows is None else rows
+                self.store.replace(name, apply_casts(with_versions(rows), entry.casts))
+
+    def merge_stats(self, entry: SourceEntry, since: str | None = None) -> dict:
+        """Live rows of a table, and what its last merge did; zeros if that is no newer than version ``since``."""
+        path = self.store.current_path(self.structured_name(entry))
+        stats = self.store.stats(path)
+        done = stats if path != since else {}
+        return {"live": stats["live"]} | {name: done.get(name, 0) for name in ("inserted", "updated", "deleted")}
+
+    def _takes_rows(self, name: str, entry: SourceEntry) -> bool:
+        """Whether a stored table can take changed rows alone: it has the declared columns and few layers."""
+        path = self.store.current_path(name)
+        if path is None or len(self.store.layers(path)) >= MAX_LAYERS:
+            return False
+        return sorted(self.store.read_path(path).columns) == sorted([*entry.schema.names, *HIDDEN_COLUMNS])
+
+    def _merge_rows(self, name: str, entry: SourceEntry, winners: DataFrame) -> int:
+        """Write the rows that the batch changes, and note what it did; returns the number of live rows."""
+        before = self.store.current_path(name)
+        mine = winners.where(F.col("local_table") == entry.local_table)
+        rows = rows_to_replace(self.store.read_path(before), mine, entry.schema, entry.key_column)
+        rows = cut_lineage(apply_casts(rows, entry.casts))
+        live, known = ~F.col(DELETED), F.col(REPLACED) > 0
+        done = rows.agg(
+            F.count_if(live & ~known).alias("inserted"), F.count_if(live & known).alias("updated"),
+            F.count_if(~live & known).alias("deleted"), F.count("*").alias("rows"),
+            (F.count_if(live) - F.coalesce(F.sum(REPLACED), F.lit(0))).alias("more")).first().asDict()
+        total = self.store.stats(before)["live"] + done.pop("more")
+        if done.pop("rows"):
+            path = self.store.replace_rows(name, rows, entry.key_column)
+            self.store.write_stats(path, {"live": total, **done})
+        return total
+
     def apply(self, winners: DataFrame, keyed: DataFrame, curated: bool = False,
               raise_on_failure: bool = True) -> DataFrame:
         """Merge the winners into every local table with events; one status row each."""
@@ -107,7 +153,8 @@ class Ingest:
 
         The tables are independent, so their jobs are submitted concurrently
         and the scheduler interleaves them; a failing table does not stop the
-        others.
+        others.  A stored table takes the changed rows alone; only its first
+        merge, or one with a curated transform, writes it whole.
         """
         counts = {r["local_table"]: r["n"] for r in
                   keyed.groupBy("local_table").agg(
@@ -119,12 +166,15 @@ class Ingest:
             entry, curated = item
             name = self.curated_name(entry) if curated else self.structured_name(entry)
             try:
-                merged = merge_table(entry, self._target(name, entry), winners)
                 transform = self.curated_transforms.get(entry.local_table) if curated else None
-                if transform is not None:
-                    merged = transform(merged)
-                path = self.store.replace(name, merged)
-                live = self.store.read_path(path).where(~F.col(DELETED)).count()
+                if transform is None and self._takes_rows(name, entry):
+                    live = self._merge_rows(name, entry, winners)
+                else:
+                    merged = merge_table(entry, self._target(name, entry), winners)
+                    path = self.store.replace(name, transform(merged) if transform else merged)
+                    stats = self.store.stats(path)
+                    self.store.write_stats(path, stats)
+                    live = stats["live"]
                 return (entry.local_table, "ok", live, counts[entry.local_table])
             except Exception:
                 log.exception("merge into %s failed", name)
@@ -200,7 +250,7 @@ class Ingest:
         rows = self._target(name, entry)
         if rows is None:
             return None
-        rows = _versioned(rows)
+        rows = with_versions(rows)
         transform = self.curated_transforms.get(entry.local_table) if curated else None
         if transform is not None and not self.store.exists(name):
             rows = transform(rows)
@@ -213,7 +263,7 @@ class Ingest:
             stored = self._target(self.structured_name(entry), entry)
             if stored is None:
                 continue
-            frames.append(live_keys(entry.local_table, entry, _versioned(stored), *more))
+            frames.append(live_keys(entry.local_table, entry, with_versions(stored), *more))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -229,7 +279,3 @@ class Ingest:
                 out[entry.qualified_local.lower()] = path
         return out
 
-
-def _versioned(frame: DataFrame) -> DataFrame:
-    from tidewater.operators.merge import with_versions
-    return with_versions(frame)

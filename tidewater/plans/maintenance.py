@@ -42,7 +42,10 @@ def file_manifest(store: TableStore, name: str, write: bool = True) -> DataFrame
 
     Written by Spark as text (one absolute path per line) into ``_manifest``
     beside the data; readers of the table skip folders starting with '_'.
+    Outside readers take all rows of all files, so layers are folded first.
     """
+    if len(store.layers(store.current_path(name))) > 1:
+        compact_table(store, name)
     path = store.current_path(name)
     files = list_data_files(store.spark, path).select("path", "size")
     if write:
@@ -56,13 +59,14 @@ def expire_files(store: TableStore, name: str, retention_hours: float,
     """Delete data files not in the newest ``keep_versions`` versions and older than retention.
 
     Versions whose folder is ``in_use``, such as those that domain tables were
-    built from, are kept too.  A version that loses files loses its commit
+    built from, are kept too, and so are the layers of all of these.  A version that loses files loses its commit
     marker first, so nobody reads a part of it.  Returns the removed files.
     """
     spark = store.spark
     versions = store.versions(name)
     live_folders = [store.version_path(name, v) for v in versions
                     if v in versions[-keep_versions:] or store.version_path(name, v) in in_use]
+    live_folders = sorted({layer for folder in live_folders for layer in store.layers(folder)})
     all_files = list_data_files(spark, store.table_path(name))
     live = None
     for folder in live_folders:

@@ -6,6 +6,11 @@ atomic for readers (old or new contents, never a mix) and a failed write leaves
 the previous version readable.  Superseded versions are removed later by
 :func:`tidewater.plans.maintenance.expire_files`.
 
+A version can also hold changed rows only.  It then names the earlier folders it
+lies on (its layers), and readers take each key's rows from the newest layer
+that has the key.  Such a merge costs what the change costs, not what the table
+does; compaction folds the layers into one folder again.
+
 Paths go through Hadoop's FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
 """
@@ -24,6 +29,8 @@ from tidewater.operators.merge import live_rows
 VERSION_PREFIX = "v="
 SUCCESS = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
+LAYERS_FOLDER = "_layers"
+STATS_FILE = "_stats.json"
 
 
 class FileSystem:
@@ -91,6 +98,36 @@ class FileSystem:
         return p.getFileSystem(self._conf).makeQualified(p).toString()
 
 
+def layers_file(path: str) -> str:
+    """Where the layers of a version are named: outside its folder, so before it is committed."""
+    table, version = path.rstrip("/").rsplit("/", 1)
+    return f"{table}/{LAYERS_FOLDER}/{version}.json"
+
+
+def read_layers(fs: FileSystem, path: str) -> dict | None:
+    """``folders`` (oldest first) and ``key`` of a version made of layers, else None."""
+    if not path.rstrip("/").rsplit("/", 1)[-1].startswith(VERSION_PREFIX):
+        return None
+    text = fs.read_text(layers_file(path))
+    return json.loads(text) if text else None
+
+
+def layered_sql(layers: dict, columns: list[str]) -> str:
+    """SQL for the rows of a layered version.
+
+    Only the keys of the changes are grouped; the oldest folder is read once.
+    """
+    def quoted(name: str) -> str:
+        return "`" + name.replace("`", "``") + "`"
+
+    names, key = ", ".join(map(quoted, columns)), quoted(layers["key"])
+    parts = " UNION ALL ".join(f"SELECT {names}, {number} AS _layer FROM parquet.{quoted(folder)}"
+                               for number, folder in enumerate(layers["folders"]))
+    return (f"WITH layers AS ({parts}), newest AS (SELECT {key} AS _key, max(_layer) AS _newest FROM layers "
+            f"WHERE _layer > 0 GROUP BY {key}) SELECT {names} FROM layers LEFT JOIN newest ON {key} = _key "
+            f"WHERE _newest IS NULL OR _layer = _newest")
+
+
 @dataclass
 class TableStore:
     """Named tables under one root folder, each a series of versions."""
@@ -136,6 +173,9 @@ class TableStore:
 
     def read_path(self, path: str) -> DataFrame:
         text = self.fs.read_text(f"{path}/{SCHEMA_FILE}")
+        layers = read_layers(self.fs, path)
+        if layers:
+            return self.spark.sql(layered_sql(layers, StructType.fromJson(json.loads(text)).names))
         reader = self.spark.read
         if text:
             reader = reader.schema(StructType.fromJson(json.loads(text)))
@@ -146,7 +186,9 @@ class TableStore:
         return None if frame is None else live_rows(frame)
 
     def _next_path(self, name: str) -> str:
-        existing = [int(d[len(VERSION_PREFIX):]) for d in self.fs.list_dirs(self.table_path(name))
+        base = self.table_path(name)
+        planned = [f[0].rsplit("/", 1)[-1].removesuffix(".json") for f in self.fs.list_files(f"{base}/{LAYERS_FOLDER}")]
+        existing = [int(d[len(VERSION_PREFIX):]) for d in [*self.fs.list_dirs(base), *planned]
                     if d.startswith(VERSION_PREFIX)]
         return self.version_path(name, (max(existing) if existing else 0) + 1)
 
@@ -154,8 +196,8 @@ class TableStore:
                 files: int | None = None) -> str:
         """Write ``frame`` as the table's new version: rows and schema replaced.
 
-        ``files`` sets the number of data files (a repartition); otherwise a
-        rebalance hint lets adaptive execution size the files.
+        ``files`` sets the number of data files (a repartition); otherwise each
+        of the frame's tasks writes its own.
         """
         path = self._next_path(name)
         if files is not None:
@@ -169,11 +211,39 @@ class TableStore:
         self.fs.write_text(f"{path}/{SCHEMA_FILE}", frame.schema.json())
         return path
 
+    def layers(self, path: str) -> list[str]:
+        """The folders that hold a version's rows, oldest first."""
+        layers = read_layers(self.fs, path)
+        return layers["folders"] if layers else [path]
+
+    def replace_rows(self, name: str, rows: DataFrame, key_column: str) -> str:
+        """A new version in which ``rows`` stand in for all rows of their keys; nothing else is written.
+
+        The rows have the table's columns.  Their keys must not be null.
+        """
+        current, path = self.current_path(name), self._next_path(name)
+        schema = self.fs.read_text(f"{current}/{SCHEMA_FILE}")
+        self.fs.write_text(layers_file(path), json.dumps(
+            {"key": key_column, "folders": [*self.layers(current), path]}))
+        rows.select(*StructType.fromJson(json.loads(schema)).names).write.mode("error").parquet(path)
+        self.fs.write_text(f"{path}/{SCHEMA_FILE}", schema)
+        return path
+
+    def write_stats(self, path: str, stats: dict) -> None:
+        self.fs.write_text(f"{path}/{STATS_FILE}", json.dumps(stats))
+
+    def stats(self, path: str) -> dict:
+        """What was noted when a version was written; the number of live rows is counted if it is missing."""
+        text = self.fs.read_text(f"{path}/{STATS_FILE}")
+        return json.loads(text) if text else {"live": live_rows(self.read_path(path)).count()}
+
     def append(self, name: str, frame: DataFrame) -> str:
         """Add rows to the current version, creating the table if needed."""
         path = self.current_path(name)
         if path is None:
             return self.replace(name, frame)
+        if len(self.layers(path)) > 1:
+            return self.replace(name, self.read_path(path).unionByName(frame, allowMissingColumns=True))
         frame.write.mode("append").parquet(path)
         return path
 
@@ -182,5 +252,5 @@ class TableStore:
         path = self.current_path(name) if version is None else self.version_path(name, version)
         if path is None:
             return []
-        return [f for f in self.fs.list_files(path)
+        return [f for folder in self.layers(path) for f in self.fs.list_files(folder)
                 if f[0].rsplit("/", 1)[-1].startswith("part-") and f[0].endswith(".parquet")]
