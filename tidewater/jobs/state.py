@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.functions.dates import parse_instant
 from tidewater.operators import merge as mg
 from tidewater.operators import reports as rp
 from tidewater.operators.changes import keyed_changes, newest_per_key
 from tidewater.operators.envelope import decode
-from tidewater.operators.history import value_periods
+from tidewater.operators.history import daily_counts, in_force, value_periods
 from tidewater.operators.payload import infer_payload_schema
 from tidewater.plans.state import conform, current_state, live_state
 from tidewater.plans.storage import TableStore
@@ -122,15 +123,41 @@ def statement_completion_job(spark: SparkSession, data_dir: str,
     return rp.statement_completion(state["report"], state["statement"], as_of)
 
 
-def booking_location_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each booking was held and when, from its snapshot row and all its change events.
+def _booking_periods(layout: DataLayout, registry: SourceRegistry, columns: list[str]) -> DataFrame:
+    """Periods of each booking's columns, from its snapshot row and all its change events.
 
     Events without a readable time have no place in the history.
     """
-    layout, registry = _setup(spark, data_dir)
     keyed, entry = _table_changes(layout, registry, "offender_bookings")
-    place = ["AGY_LOC_ID", "LIVING_UNIT_ID"]
-    schema = StructType([entry.schema[c] for c in (entry.key_column, *place)])
+    schema = StructType([entry.schema[c] for c in (entry.key_column, *columns)])
     snapshot = mg.with_versions(conform(layout.snapshot("offender_bookings"), schema))
     events = mg.winners_as_rows(keyed.where(F.col("event_time").isNotNull()), schema, entry.key_column)
-    return value_periods(snapshot.unionByName(events.drop("key")), entry.key_column, place)
+    return value_periods(snapshot.unionByName(events.drop("key")), entry.key_column, columns)
+
+
+def booking_location_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each booking was held and when."""
+    return _booking_periods(*_setup(spark, data_dir), ["AGY_LOC_ID", "LIVING_UNIT_ID"])
+
+
+def incident_living_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the person lived when each use-of-force incident happened, whatever moves came later."""
+    layout, registry = _setup(spark, data_dir)
+    place = ["AGY_LOC_ID", "LIVING_UNIT_ID"]
+    incidents = layout.table("force_reports").select(
+        "id", F.col("booking_id").alias("OFFENDER_BOOK_ID"), parse_instant("incident_date").alias("incident_date"))
+    found = in_force(incidents, "OFFENDER_BOOK_ID", "incident_date", _booking_periods(layout, registry, place), place)
+    units = layout.table("internal_locations").select(
+        F.col("INTERNAL_LOCATION_ID").alias("LIVING_UNIT_ID"), F.col("DESCRIPTION").alias("living_unit"))
+    return found.join(units, "LIVING_UNIT_ID", "left").select(
+        "id", F.col("OFFENDER_BOOK_ID").alias("booking_id"), "incident_date",
+        F.col("AGY_LOC_ID").alias("establishment_id"), F.col("LIVING_UNIT_ID").alias("living_unit_id"), "living_unit")
+
+
+def daily_population_job(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2026, 1, 5),
+                         last_day: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Active bookings held at each establishment at the end of each day, with arrivals and departures."""
+    periods = _booking_periods(*_setup(spark, data_dir), ["AGY_LOC_ID", "ACTIVE_FLAG"])
+    active = periods.where("ACTIVE_FLAG = 'Y'")
+    return daily_counts(active, "OFFENDER_BOOK_ID", "AGY_LOC_ID", first_day, last_day).select(
+        "day", F.col("AGY_LOC_ID").alias("establishment_id"), "held", "arrived", "departed")
