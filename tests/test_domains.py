@@ -15,6 +15,7 @@ from tidewater.jobs.ingest import make_ingest
 from tidewater.operators.quality import Rule, quarantine_violations, subtract_violations
 from tidewater.plans import domains as dm
 from tidewater.plans.maintenance import expire_files
+from tidewater.plans import storage
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir
 from tidewater.sources.definitions import read_definitions
@@ -136,6 +137,34 @@ def test_updates_equal_a_full_refresh_for_every_kind_of_view(spark):
             assert_equals_full_refresh(spark, runner, tables)
 
 
+@pytest.mark.parametrize("layers", [16, 1])
+def test_an_update_writes_only_changed_keys(spark, monkeypatch, layers):
+    """The view is a copy of its source; null and repeated keys count like others."""
+    monkeypatch.setattr(storage, "MAX_LAYERS", layers)
+    store = TableStore(spark, run_dir(spark, "test-writes"))
+    version = "_version_time timestamp, _version_order string, _version_operation string, _deleted boolean"
+    old, at = (None, None, None, False), dt.datetime(2026, 1, 1)
+    rows = [(i, i % 5 or None, i, *old) for i in range(50)]
+
+    def sale():
+        return store.replace("sale", spark.createDataFrame(rows, f"id bigint, item bigint, amount bigint, {version}"))
+
+    table = dm.DomainTable("shop", "1", "copy", "id", "select item as id, amount from shop.sale", ("shop.sale",), (), None)
+    runner = dm.DomainRunner(spark, store, {"shop.sale": sale()}, {"shop.sale": "id"})
+    runner.refresh(table)
+    for place, change in ((0, (0, None, 77)), (1, (1, 9, 1)), (2, (2, 2, 2))):
+        rows[place] = (*change, at, str(place), "update", False)
+    runner.sources["shop.sale"] = sale()
+    assert runner.update(table)[2:] == ("ok", 50, 0)
+    written = spark.read.parquet(store.current_path(table.store_name))
+    # Row 2 came again unchanged, so its key is not written.
+    assert layers == 1 or {r.id for r in written.select("id").distinct().collect()} == {None, 1, 9}
+    assert_equals_full_refresh(spark, runner, [table])
+    path = store.current_path(table.store_name)
+    runner.sources["shop.sale"] = sale()
+    assert runner.update(table)[2:] == ("ok", 50, 0) and store.current_path(table.store_name) == path
+
+
 def test_expiry_keeps_the_versions_a_domain_table_was_built_from(spark):
     store = TableStore(spark, run_dir(spark, "test-expiry"))
     rows = spark.createDataFrame([(1, 1, 30)], "id bigint, item bigint, amount bigint")

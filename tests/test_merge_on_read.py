@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidewater.jobs.ingest import apply_small_batch_job, make_ingest
-from tidewater.plans import ingest as plan
 from tidewater.plans import maintenance as mt
+from tidewater.plans import storage
 from tidewater.plans.catalog import register_view
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir
@@ -39,6 +39,14 @@ def test_newest_layer_wins_and_readers_agree(spark):
     assert mt.expire_files(store, "t", 0).count() > 0 and rows(store.read("t")) == before
 
 
+def test_keys_can_lose_all_their_rows(spark):
+    store = TableStore(spark, run_dir(spark, "layers"))
+    store.replace("t", spark.createDataFrame([(None, "a"), (1, "b"), (2, "c")], "id long, v string"))
+    rows_left = spark.createDataFrame([(2, "c2"), (2, "c3")], "id long, v string")
+    store.replace_rows("t", rows_left, "id", spark.createDataFrame([(None,), ("2",)], "_key string"))
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, "b"), (2, "c2"), (2, "c3")]
+
+
 def test_small_batches_equal_whole_rewrites(spark, monkeypatch):
     folder = data_dir("odd")
     layout, ingest = make_ingest(spark, folder, "by-rows")
@@ -54,7 +62,7 @@ def test_small_batches_equal_whole_rewrites(spark, monkeypatch):
             touched = winners.where(F.col("local_table") == entry.local_table)
             assert ingest.store.layers(path)[-1] == path and written.count() <= touched.count()
 
-    monkeypatch.setattr(plan, "MAX_LAYERS", 0)
+    monkeypatch.setattr(storage, "MAX_LAYERS", 0)
     whole = make_ingest(spark, folder, "whole")[1]
     for records in (layout.records(), layout.table("cdc_next_records")):
         keyed, winners = whole.winners(whole.decode(records))

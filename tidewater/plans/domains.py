@@ -183,6 +183,10 @@ def domain_tables(files: DataFrame) -> list[DomainTable]:
     return out
 
 
+# How often a row is added (above zero) or removed (below).
+SIGN = "_sign"
+
+
 def source_versions_in_use(store: TableStore) -> set[str]:
     """Folders of the source versions that the stored domain tables were built from.
 
@@ -220,11 +224,23 @@ def is_row_wise(frame: DataFrame, sources: list[str]) -> bool:
     return sorted(read) == sources
 
 
-def replace_keys(current: DataFrame, fresh: DataFrame, touched: DataFrame, key: str) -> DataFrame:
-    """``current`` with all rows of the touched keys taken from ``fresh``; null is a key too."""
-    same = F.col(key).cast("string").eqNullSafe(F.col("_touched"))
-    return (current.join(touched, same, "left_anti")
-            .unionByName(fresh.join(touched, same, "left_semi"), allowMissingColumns=True))
+def net_rows(signed: DataFrame) -> DataFrame:
+    """Each distinct row with the sum of its signs, where that is not zero."""
+    columns = [c for c in signed.columns if c != SIGN]
+    return signed.groupBy(*columns).agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+
+
+def changed_key_rows(stored: DataFrame, signed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The keys (``_key``, as text) of the signed rows, and all rows that these keys have after the change."""
+    keys = signed.select(F.col(key).cast("string").alias("_key")).distinct()
+    held = stored.join(keys, F.col(key).cast("string").eqNullSafe(F.col("_key")), "left_semi")
+    rows = net_rows(held.withColumn(SIGN, F.lit(1)).unionByName(signed))
+    return keys, rows.withColumn(SIGN, F.explode(F.sequence(F.lit(1).cast("long"), SIGN))).drop(SIGN)
+
+
+def replace_keys(stored: DataFrame, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``stored`` with ``rows`` for all rows of the keys; null is a key too."""
+    return stored.join(keys, F.col(key).cast("string").eqNullSafe(F.col("_key")), "left_anti").unionByName(rows)
 
 
 class DomainRunner:
@@ -288,6 +304,10 @@ class DomainRunner:
             # The table keeps its rows, so its quarantine goes back to the version that fits them.
             self.store.fs.delete(quarantine, recursive=True)
             raise
+        return self._built_at(table, path, quarantine)
+
+    def _built_at(self, table: DomainTable, path: str, quarantine: str) -> tuple:
+        """Note beside the table's current version what it was built from."""
         written = self.store.read_path(path).count()
         quarantined = self.store.read_path(quarantine).count()
         self.store.fs.write_text(f"{path}/{BUILT_FILE}", json.dumps({
@@ -320,9 +340,10 @@ class DomainRunner:
     def update(self, table: DomainTable) -> tuple:
         """Bring a table up to date with its sources; the result equals a full refresh.
 
-        Where each row comes from one row of each source, only the keys that the
-        changed source rows take part in are replaced.  All other tables, and
-        those whose earlier source versions are gone, are refreshed in full.
+        Where each row comes from one row of each source, the view is run over
+        the changed source rows alone, and only keys whose rows differ are
+        written.  All other tables, and those whose earlier source versions are
+        gone, are refreshed in full.
         """
         built = self.built(table)
         if built is None:
@@ -337,12 +358,7 @@ class DomainRunner:
                 changed = {s: self.changed_rows(s, built["sources"][s]) for s in moved}
             if not changed or None in changed.values():
                 return self.refresh(table)
-            touched_clean, touched_rejects = self._touched(table, built["sources"], changed)
-            key = table.primary_key
-            return self._write(
-                table,
-                replace_keys(self.store.read(table.store_name), clean, touched_clean, key),
-                replace_keys(self.store.read_path(built["quarantine"]), rejects, touched_rejects, key))
+            return self._write_changes(table, built["quarantine"], *self._signed_rows(table, built["sources"], changed))
         except Exception:
             return self._failed(table)
 
@@ -380,22 +396,40 @@ class DomainRunner:
         return tuple(store.replace(f"changes/{source}/{side}", rows.join(keys, same, "left_semi"))
                      for side, rows in (("old", old), ("new", new)))
 
-    def _touched(self, table: DomainTable, old_sources: dict[str, str],
-                 changed: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-        """Keys of the clean and of the rejected rows that changed source rows take part in.
+    def _signed_rows(self, table: DomainTable, old_sources: dict[str, str],
+                     changed: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+        """The clean and the rejected rows that changed source rows add and remove, with how often in ``_sign``.
 
         Sources change one after the other: those before the one at hand are
         read as they are now, those after it as they were.
         """
-        clean_keys, reject_keys = [], []
+        clean_rows, reject_rows = [], []
         order = list(changed)
         for i, source in enumerate(order):
             later = {s: old_sources[s] for s in order[i + 1:]}
-            for folder in changed[source]:
+            for folder, sign in zip(changed[source], (-1, 1)):
                 parts = self.checked(table, self.transform(table, {**later, source: folder}))
-                for keys, rows in zip((clean_keys, reject_keys), parts):
-                    keys.append(rows.select(F.col(table.primary_key).cast("string").alias("_touched")))
-        return tuple(cut_lineage(_union(keys).distinct()) for keys in (clean_keys, reject_keys))
+                for found, rows in zip((clean_rows, reject_rows), parts):
+                    found.append(rows.withColumn(SIGN, F.lit(sign)))
+        return tuple(self.store.read_path(self.store.replace(f"changes/{table.store_name}/{side}", net_rows(_union(found))))
+                     for side, found in (("clean", clean_rows), ("rejects", reject_rows)))
+
+    def _write_changes(self, table: DomainTable, quarantine: str, clean: DataFrame, rejects: DataFrame) -> tuple:
+        """Write the keys whose rows differ; a table or quarantine without changes keeps its version."""
+        key, name = table.primary_key, table.store_name
+        if not rejects.isEmpty():
+            keys, rows = changed_key_rows(self.store.read_path(quarantine), rejects, key)
+            quarantine = self.store.replace(
+                table.quarantine_name, replace_keys(self.store.read_path(quarantine), rows, keys, key),
+                partition_by=[RULE_COLUMN])
+        path = self.store.current_path(name)
+        if not clean.isEmpty():
+            keys, rows = changed_key_rows(self.store.read_path(path), clean, key)
+            if self.store.takes_rows(name):
+                path = self.store.replace_rows(name, rows, key, keys)
+            else:
+                path = self.store.replace(name, replace_keys(self.store.read_path(path), rows, keys, key))
+        return self._built_at(table, path, quarantine)
 
     def status_frame(self, rows: list[tuple]) -> DataFrame:
         return self.spark.createDataFrame(rows, STATUS_SCHEMA)

@@ -34,8 +34,6 @@ log = logging.getLogger(__name__)
 OUTBOUND_SCHEMA = "partition_key string, data string, sequence_number string, chunk int, batch_id string"
 APPLY_SCHEMA = "local_table string, status string, live_rows bigint, events_applied bigint"
 
-# A table with so many layers is written anew by the next merge.
-MAX_LAYERS = 16
 # Table merges submitted to the scheduler at the same time.
 MAX_CONCURRENT_WRITES = 6
 
@@ -120,10 +118,8 @@ class Ingest:
 
     def _takes_rows(self, name: str, entry: SourceEntry) -> bool:
         """Whether a stored table can take changed rows alone: it has the declared columns and few layers."""
-        path = self.store.current_path(name)
-        if path is None or len(self.store.layers(path)) >= MAX_LAYERS:
-            return False
-        return sorted(self.store.read_path(path).columns) == sorted([*entry.schema.names, *HIDDEN_COLUMNS])
+        return self.store.takes_rows(name) and (
+            sorted(self.store.read(name).columns) == sorted([*entry.schema.names, *HIDDEN_COLUMNS]))
 
     def _merge_rows(self, name: str, entry: SourceEntry, winners: DataFrame) -> int:
         """Write the rows that the batch changes, and note what it did; returns the number of live rows."""

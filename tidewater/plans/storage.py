@@ -31,6 +31,8 @@ SUCCESS = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
 LAYERS_FOLDER = "_layers"
 STATS_FILE = "_stats.json"
+# A table with so many layers is written anew by the next change.
+MAX_LAYERS = 16
 
 
 class FileSystem:
@@ -120,12 +122,15 @@ def layered_sql(layers: dict, columns: list[str]) -> str:
     def quoted(name: str) -> str:
         return "`" + name.replace("`", "``") + "`"
 
-    names, key = ", ".join(map(quoted, columns)), quoted(layers["key"])
-    parts = " UNION ALL ".join(f"SELECT {names}, {number} AS _layer FROM parquet.{quoted(folder)}"
-                               for number, folder in enumerate(layers["folders"]))
-    return (f"WITH layers AS ({parts}), newest AS (SELECT {key} AS _key, max(_layer) AS _newest FROM layers "
-            f"WHERE _layer > 0 GROUP BY {key}) SELECT {names} FROM layers LEFT JOIN newest ON {key} = _key "
-            f"WHERE _newest IS NULL OR _layer = _newest")
+    names, key = ", ".join(map(quoted, columns)), f"CAST({quoted(layers['key'])} AS STRING)"
+    rows = " UNION ALL ".join(f"SELECT {names}, {number} AS _layer FROM parquet.{quoted(folder)}"
+                              for number, folder in enumerate(layers["folders"]))
+    keys = " UNION ALL ".join(
+        f"SELECT {'_key' if folder in layers['keys'] else key} AS _key, {number} AS _layer "
+        f"FROM parquet.{quoted(layers['keys'].get(folder, folder))}"
+        for number, folder in enumerate(layers["folders"]) if number)
+    return (f"WITH newest AS (SELECT _key, max(_layer) AS _newest FROM ({keys}) GROUP BY _key) SELECT {names} "
+            f"FROM ({rows}) LEFT JOIN newest ON {key} <=> _key WHERE _newest IS NULL OR _layer = _newest")
 
 
 @dataclass
@@ -187,7 +192,8 @@ class TableStore:
 
     def _next_path(self, name: str) -> str:
         base = self.table_path(name)
-        planned = [f[0].rsplit("/", 1)[-1].removesuffix(".json") for f in self.fs.list_files(f"{base}/{LAYERS_FOLDER}")]
+        planned = [f[0].removesuffix(".json").rsplit("/", 1)[-1] for f in self.fs.list_files(f"{base}/{LAYERS_FOLDER}")]
+        planned += [d.removesuffix("-keys") for d in self.fs.list_dirs(f"{base}/{LAYERS_FOLDER}")]
         existing = [int(d[len(VERSION_PREFIX):]) for d in [*self.fs.list_dirs(base), *planned]
                     if d.startswith(VERSION_PREFIX)]
         return self.version_path(name, (max(existing) if existing else 0) + 1)
@@ -216,15 +222,25 @@ class TableStore:
         layers = read_layers(self.fs, path)
         return layers["folders"] if layers else [path]
 
-    def replace_rows(self, name: str, rows: DataFrame, key_column: str) -> str:
+    def takes_rows(self, name: str) -> bool:
+        """Whether the table exists and has few enough layers to take another one."""
+        path = self.current_path(name)
+        return path is not None and len(self.layers(path)) < MAX_LAYERS
+
+    def replace_rows(self, name: str, rows: DataFrame, key_column: str, keys: DataFrame | None = None) -> str:
         """A new version in which ``rows`` stand in for all rows of their keys; nothing else is written.
 
-        The rows have the table's columns.  Their keys must not be null.
+        The rows have the table's columns.  ``keys`` (``_key``, as text) names
+        the keys instead where some of them lose all their rows.
         """
         current, path = self.current_path(name), self._next_path(name)
         schema = self.fs.read_text(f"{current}/{SCHEMA_FILE}")
-        self.fs.write_text(layers_file(path), json.dumps(
-            {"key": key_column, "folders": [*self.layers(current), path]}))
+        layers = read_layers(self.fs, current) or {"folders": [current], "keys": {}}
+        layers = {"key": key_column, "folders": [*layers["folders"], path], "keys": layers["keys"]}
+        if keys is not None:
+            layers["keys"][path] = layers_file(path).removesuffix(".json") + "-keys"
+            keys.select("_key").write.mode("error").parquet(layers["keys"][path])
+        self.fs.write_text(layers_file(path), json.dumps(layers))
         rows.select(*StructType.fromJson(json.loads(schema)).names).write.mode("error").parquet(path)
         self.fs.write_text(f"{path}/{SCHEMA_FILE}", schema)
         return path
