@@ -235,7 +235,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
             F.count("*").over(cluster) / BLOCK_MEMBERS, F.sum("n_shingles").over(cluster) / BLOCK_SHINGLES)
         ).alias("blocks")), "members")
     same_row = keyed[ROW_ID].eqNullSafe(members[ROW_ID]) & (keyed[ROW_HASH] == members[ROW_HASH])
-    texts = keyed.join(members, same_row).select("node", "root", "blocks", "text").dropDuplicates(["node"])
+    # Always a merge join: the members grow with the documents, so they are never broadcast.
+    texts = keyed.join(members.hint("merge"), same_row).select("node", "root", "blocks", "text").dropDuplicates(["node"])
 
     def compare(found: list[str]):
         return overlapping([shingle_set(t, shingle_words) for t in found], min_percent)
