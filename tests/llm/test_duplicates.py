@@ -124,3 +124,38 @@ def test_leaks_are_found_reordered_and_decorated(spark, no_docs):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()) == [3, 5, 6, 7, 8]
     assert decontamination.find_leaks(no_docs, bench).count() == 0
     assert decontamination.drop_contaminated(docs, bench.where("false")).count() == len(texts)
+
+
+def test_short_items_and_unspaced_scripts_are_found_whole(spark):
+    texts = {1: "They said: Purple Mountain’s Majesty!", 2: "purple mountains; majesty", 3: "前言。今天天气很好我们去公园。后记",
+             4: "今天天气不好", 5: "Yes, it is.", 6: "«L’été dernier» — nous étions à la mer", 7: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = [(1, "purple mountain's majesty"), (2, "今天天气很好,我们去公园"), (3, "yes"), (4, "l'été dernier, nous étions à la mer")]
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (3, 2, 1.0), (6, 4, 1.0)]
+
+
+def plain_tiles(item, doc, shortest):
+    """Greedy string tiling by comparing every pair of places."""
+    item, doc, tiles = list(item), list(doc), []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(doc)):
+                n = 0
+                while a + n < len(item) and b + n < len(doc) and item[a + n] == doc[b + n]:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < shortest:
+            return tiles
+        tiles.append((a, b, n))
+        item[a:a + n], doc[b:b + n] = [-1] * n, [-2] * n
+
+
+def test_tiles_equal_those_of_brute_force():
+    draw = random.Random(4)
+    for _ in range(200):
+        item, doc = ([draw.randint(1, 3) for _ in range(draw.randint(0, 25))] for _ in range(2))
+        found = decontamination.tile(np.array(item, np.uint64), np.array(doc, np.uint64), 3)
+        assert found == plain_tiles(item, doc, 3)

@@ -6,14 +6,17 @@ and that no earlier tile has used, then the next longest, down to the seed
 length.  An item leaks into a document when its tiles cover at least
 ``min_coverage`` of its words, in whatever order the passages stand.
 
-Words are lower-cased; white space and ASCII punctuation part them.  Items
-shorter than a seed are too short to tell a passage by, and are never
-reported; nor are null and empty texts on either side.  Repeated documents and
-items are each reported.
+Words are lower-cased runs of letters and digits of any script; in scripts
+written without spaces every character is a word.  An item shorter than a seed
+leaks where it stands whole.  Items of fewer than ``shortest_item`` words are
+everyday phrases ("yes", "New York") that clean documents hold too, and are not
+looked for; nor are null and empty texts.  Repeated documents and items are
+each reported.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -25,25 +28,45 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.batches import append_columns, filter_rows
 
-ALPHANUMERIC = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
-BASE = np.uint64(0x9E3779B97F4A7C15)
+# Thai to Burmese, Khmer, Japanese kana, and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W_{UNSPACED}]+|(?!_)\w")
+ASCII_WORDS = {code: " " for code in range(128) if not chr(code).isalnum()}
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK_BYTES = 16 << 20
 LEAKS = ("leaks array<struct<item_id:long,coverage:double,"
          "tiles:array<struct<item_start:int,doc_start:int,words:int>>>>")
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.lower().encode().translate(ALPHANUMERIC).split()
+def words_of(text: str) -> list[str]:
+    lowered = text.lower()
+    return lowered.translate(ASCII_WORDS).split() if lowered.isascii() else WORD.findall(lowered)
 
 
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every window of ``length`` word numbers (arithmetic modulo 2**64)."""
-    if len(words) < length:
-        return np.empty(0, np.uint64)
-    total = np.zeros(len(words) - length + 1, np.uint64)
-    for k in range(length):
-        total = total * BASE + words[k:k + len(total)]
-    return total
+def powers(base: int, count: int) -> np.ndarray:
+    """The powers of a number from 0 on, modulo 2**64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+class Windows:
+    """Karp-Rabin hashes of a sequence of word numbers, for windows of any length.
+
+    Sums of the numbers, each times a power of BASE, are kept for every prefix.
+    The difference of two sums, shifted back to the first power, is the hash of
+    the window between them (arithmetic modulo 2**64).
+    """
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * powers(BASE, len(words)), out=self.sums[1:])
+        self.back = powers(INVERSE, len(words))
+
+    def hashes(self, length: int) -> np.ndarray:
+        count = max(len(self.back) - length + 1, 0)
+        return (self.sums[length:] - self.sums[:count]) * self.back[:count] if count else self.back[:0]
 
 
 def longest_match(item: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[int, int, int] | None:
@@ -54,10 +77,10 @@ def longest_match(item: np.ndarray, doc: np.ndarray, min_words: int) -> tuple[in
     of every smaller length.
     """
     best, low, high = None, min_words, len(item)
+    ours, theirs = Windows(item), Windows(doc)
     while low <= high:
         length = (low + high + 1) // 2 if best else low
-        ours, theirs = window_hashes(item, length), window_hashes(doc, length)
-        both, at, there = np.intersect1d(ours, theirs, return_indices=True)
+        _, at, there = np.intersect1d(ours.hashes(length), theirs.hashes(length), return_indices=True)
         same = [(int(a), int(b)) for a, b in zip(at, there)
                 if np.array_equal(item[a:a + length], doc[b:b + length])]
         if same:
@@ -82,31 +105,38 @@ def tile(item: np.ndarray, doc: np.ndarray, min_words: int) -> list[tuple[int, i
 class Benchmark:
     """A block of benchmark items, and the seeds that lead to them."""
 
-    def __init__(self, items: list[tuple[int, str]], min_words: int, min_coverage: float):
-        self.min_words, self.min_coverage = min_words, min_coverage
-        self.numbers: dict[bytes, int] = {}
-        self.items: list[tuple[int, np.ndarray]] = []
-        self.by_seed: dict[int, set[int]] = defaultdict(set)
+    def __init__(self, items: list[tuple[int, str]], min_words: int, min_coverage: float, shortest_item: int):
+        self.min_coverage = min_coverage
+        self.numbers: dict[str, int] = {}
+        self.items: list[tuple[int, np.ndarray, int]] = []
+        by_length: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for item_id, text in items:
-            words = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)],
-                             np.uint64)
-            for seed in window_hashes(words, min_words).tolist():
-                self.by_seed[seed].add(len(self.items))
-            self.items.append((item_id, words))
-        self.seeds = np.array(sorted(self.by_seed), np.uint64)
+            words = words_of(text)
+            if len(words) < max(shortest_item, 1):
+                continue
+            numbers = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
+            seed_words = min(min_words, len(words))
+            for seed in Windows(numbers).hashes(seed_words).tolist():
+                by_length[seed_words][seed].add(len(self.items))
+            self.items.append((item_id, numbers, seed_words))
+        self.seeds = [(length, np.array(sorted(places), np.uint64), places) for length, places in by_length.items()]
+
+    def sharing_seeds(self, words: np.ndarray) -> list[int]:
+        """Places of the items that have a seed in common with a text."""
+        windows, found = Windows(words), set()
+        for length, seeds, places in self.seeds:
+            hashes = windows.hashes(length)
+            near = seeds.take(np.searchsorted(seeds, hashes), mode="clip")
+            found.update(*map(places.__getitem__, np.unique(hashes[near == hashes]).tolist()))
+        return sorted(found)
 
     def leaks(self, text: str) -> list[dict]:
         """The items that leak into a text."""
         words = np.fromiter(map(self.numbers.get, words_of(text), repeat(0)), np.uint64)
-        if len(words) < self.min_words:
-            return []
-        hashes = window_hashes(words, self.min_words)
-        places = np.searchsorted(self.seeds, hashes)
-        shared = np.unique(hashes[self.seeds.take(places, mode="clip") == hashes]) if len(self.seeds) else hashes[:0]
         found = []
-        for place in sorted(set().union(*map(self.by_seed.__getitem__, shared.tolist()))):
-            item_id, item = self.items[place]
-            tiles = tile(item, words, self.min_words)
+        for place in self.sharing_seeds(words):
+            item_id, item, seed_words = self.items[place]
+            tiles = tile(item, words, seed_words)
             coverage = sum(length for _, _, length in tiles) / len(item)
             if coverage >= self.min_coverage:
                 found.append({"item_id": item_id, "coverage": coverage, "tiles": [
@@ -127,19 +157,19 @@ def blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple
 
 
 def with_leaks(docs: DataFrame, items: list[tuple[int, str]], min_words: int, min_coverage: float,
-               text: str) -> DataFrame:
+               shortest_item: int, text: str) -> DataFrame:
     """Append ``leaks``: what one block of the benchmark has in common with each text."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def build():
-        leaks = Benchmark(shared.value, min_words, min_coverage).leaks
+        leaks = Benchmark(shared.value, min_words, min_coverage, shortest_item).leaks
         return lambda texts: {"leaks": [leaks(t) for t in texts]}
 
     return append_columns(docs, text, LEAKS, build)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_coverage: float = 0.8,
-               doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
+               shortest_item: int = 3, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
     """One row per document and benchmark item in it, with ``coverage`` and ``tiles``.
 
@@ -147,19 +177,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_co
     it is, in blocks of bounded size.
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = [with_leaks(slim, items, min_words, min_coverage, "text").selectExpr("doc_id", "inline(leaks)")
+    found = [with_leaks(slim, items, min_words, min_coverage, shortest_item, "text")
+             .selectExpr("doc_id", "inline(leaks)")
              for items in blocks(benchmark, item_id, item_text)]
     return reduce(DataFrame.unionAll, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 5, min_coverage: float = 0.8,
-                      text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+                      shortest_item: int = 3, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Keep the documents into which no benchmark item leaks; their columns stay as they are."""
     for items in blocks(benchmark, item_id, item_text):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def build(shared=shared):
-            leaks = Benchmark(shared.value, min_words, min_coverage).leaks
+            leaks = Benchmark(shared.value, min_words, min_coverage, shortest_item).leaks
             return lambda texts: [not leaks(t) for t in texts]
 
         docs = filter_rows(docs, text, build)
