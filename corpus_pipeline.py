@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_dedup.drop_duplicates(docs, exact_dedup.new_index(spark))
+    return exact_dedup.keep_first(docs, exact_dedup.corpus_groups(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

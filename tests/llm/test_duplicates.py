@@ -111,6 +111,38 @@ def test_the_index_remembers_earlier_batches(spark):
     assert spark.table(index).count() == 3
 
 
+def test_three_batches_with_rows_without_id_equal_brute_force(spark):
+    draw = random.Random(5)
+    index, held = exact_dedup.new_index(spark), {}
+    for batch in range(3):
+        rows = [(draw.choice([None, 100 * batch + i]), draw.choice("abcdefghAB") + str(draw.randint(0, 2)))
+                for i in range(40)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        best = {}
+        for doc_id, text in rows:
+            best[text.lower()] = max(best.get(text.lower(), -1), -1 if doc_id is None else doc_id)
+        wanted = sorted((t, i) for t, i in best.items() if t not in held)
+        for _ in range(2):
+            kept = exact_dedup.drop_duplicates(docs, index, batch=f"day {batch}").collect()
+            assert sorted((r.text.lower(), -1 if r.doc_id is None else r.doc_id) for r in kept) == wanted
+        held.update(wanted)
+    assert spark.table(index).count() == len(held)
+
+
+def test_groups_of_a_corpus_do_not_depend_on_its_batches(spark, odd_docs, no_docs):
+    texts = {}
+    for r in odd_docs.collect():
+        text = "".join(c.lower() if c.isascii() else c for c in r.text or "")
+        texts.setdefault(text, []).append(r.doc_id)
+    wanted = {(i, max((j for j in ids if j is not None), default=None), len(ids)) for ids in texts.values() for i in ids}
+    for batches in (1, 2, 4):
+        groups = exact_dedup.corpus_groups(odd_docs, batches=batches).collect()
+        assert len(groups) == odd_docs.count()
+        assert {(r[ROW_ID], r.keep_id, r.group_size) for r in groups} == wanted
+        assert all(r.kept == (r[ROW_ID] == r.keep_id) for r in groups)
+    assert exact_dedup.corpus_groups(no_docs).count() == 0
+
+
 def test_leaks_are_found_reordered_and_decorated(spark, no_docs):
     words = [f"w{i}" for i in range(40)]
     item = " ".join(words)

@@ -100,9 +100,8 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, and whether it is the one that stays."""
-    groups = exact_dedup.duplicate_groups(table(spark, data_dir, "documents"), exact_dedup.new_index(spark))
-    return groups.select(
-        F.col(ROW_ID).alias("doc_id"), "keep_id", "group_size", (F.col(ROW_ID) == F.col("keep_id")).alias("kept"),
+    return exact_dedup.corpus_groups(table(spark, data_dir, "documents")).select(
+        F.col(ROW_ID).alias("doc_id"), "keep_id", "group_size", "kept",
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
