@@ -9,19 +9,19 @@ from pyspark.sql.types import StructType
 from tidewater.operators import changes as ch
 from tidewater.operators import drift
 from tidewater.operators.envelope import (
-    OPERATIONS,
     decode,
     decode_envelope,
     encode_envelope,
     reject_undecodable,
     select_changes,
 )
-from tidewater.operators.merge import merge_versioned
-from tidewater.operators.payload import apply_casts, infer_payload, infer_payload_schema, parse_payload
+from tidewater.operators.payload import apply_casts, infer_payload, parse_payload
+from tidewater.plans.ingest import Ingest
+from tidewater.plans.onboarding import events_of_table, onboard_source, payload_columns, stored_registry
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir, use_utc
 from tidewater.sources.layout import DataLayout
-from tidewater.sources.registry import SourceEntry, SourceRegistry, resolve_sources
+from tidewater.sources.registry import SourceRegistry, resolve_sources
 
 
 def _setup(spark: SparkSession, data_dir: str) -> tuple[DataLayout, SourceRegistry]:
@@ -151,29 +151,21 @@ def onboard_source_job(spark: SparkSession, data_dir: str, table: str = "OFFENDE
                        key_column: str = "ALERT_ID", local_schema: str = "nomis") -> DataFrame:
     """A current-state table for an upstream table that was sending before it was registered.
 
-    Its events of both batches are replayed.  Columns are the fields found in
-    any payload: the key, then whole numbers, then text.  The table and the
-    registry with its new entries are stored, so later batches apply to it.
+    The table starts from the events of the first batch.  The second one is
+    applied by an ingest that knows the table from the stored registry alone.
     """
-    layout, registry = _setup(spark, data_dir)
-    records = layout.records().unionByName(layout.table("cdc_next_records"))
-    events = decode(records).where(
-        (F.col("record_type") == "data") & F.col("operation").isin(*OPERATIONS)
-        & (F.lower("table_name") == table.lower()))
-    found = infer_payload_schema(events)
-    schema = StructType(sorted(found.fields, key=lambda f: (
-        f.name != key_column, f.dataType.typeName() != "long", f.name)))
+    layout, _ = _setup(spark, data_dir)
+    events = events_of_table(decode(layout.records()), table)
+    later = events_of_table(decode(layout.table("cdc_next_records")), table)
+    schema = payload_columns(events.unionByName(later), key_column)
     store = TableStore(spark, run_dir(spark, "onboard"))
-    names = events.select(F.lower("schema_name").alias("s")).where("s is not null").distinct().collect()
-    entries = [SourceEntry(f"{r['s']}.{table.lower()}", r["s"], table, local_schema, table.lower(),
-                           key_column, schema) for r in names]
-    if not entries:
+    entry = onboard_source(store, layout.registry_frame(), events.unionByName(later).select("schema_name").distinct(),
+                           table, local_schema, key_column, schema)
+    if entry is None:
         return spark.createDataFrame([], schema)
-    added = spark.createDataFrame(
-        [(e.source_name, e.upstream_schema, e.upstream_table, e.local_schema, e.local_table,
-          e.key_column, schema.json()) for e in entries], layout.registry_frame().schema)
-    keyed = ch.keyed_changes(events, SourceRegistry(spark, entries))
-    merged = merge_versioned(spark.createDataFrame([], schema), ch.newest_per_key(keyed), schema, key_column)
-    store.replace(f"structured/{local_schema}/{table.lower()}", merged)
-    store.replace("source_registry", layout.registry_frame().unionByName(added))
-    return store.read_live(f"structured/{local_schema}/{table.lower()}")
+    for batch in (events, later):
+        ingest = Ingest(spark, stored_registry(store), store)
+        keyed, winners = ingest.winners(batch)
+        ingest.apply(winners, keyed)
+    rows = ingest.current(entry)
+    return spark.createDataFrame([], schema) if rows is None else rows

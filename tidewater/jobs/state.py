@@ -30,7 +30,7 @@ def _setup(spark: SparkSession, data_dir: str) -> tuple[DataLayout, SourceRegist
 
 def _table_changes(layout: DataLayout, registry: SourceRegistry, local_table: str):
     keyed = keyed_changes(decode(layout.records()), registry)
-    return keyed.where(F.col("local_table") == local_table), registry.entry(local_table)
+    return keyed.where(registry.entry(local_table).owns()), registry.entry(local_table)
 
 
 def incidents_by_age_band_job(spark: SparkSession, data_dir: str) -> DataFrame:

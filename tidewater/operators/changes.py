@@ -40,12 +40,16 @@ def keyed_changes(decoded: DataFrame, registry: SourceRegistry, *,
     return keyed.select(*KEYED_COLUMNS, *extra)
 
 
+# What tells rows of all local tables apart.
+ROW_KEY = ("local_schema", "local_table", "key")
+
+
 def version_of(prefix: str = "") -> F.Column:
     """Ordering of events: event time, then the tie-break key."""
     return F.struct(F.col(f"{prefix}event_time"), F.col(f"{prefix}event_order"))
 
 
-def newest_per_key(keyed: DataFrame, by: tuple[str, ...] = ("local_table", "key")) -> DataFrame:
+def newest_per_key(keyed: DataFrame, by: tuple[str, ...] = ROW_KEY) -> DataFrame:
     """The newest event per group, by event time then tie-break order.
 
     Replays (identical records) collapse into one.  ``max_by`` is a plain
@@ -56,15 +60,20 @@ def newest_per_key(keyed: DataFrame, by: tuple[str, ...] = ("local_table", "key"
     return keyed.groupBy(*by).agg(winner.alias("w")).select(*by, "w.*")
 
 
+def without_documents(keyed: DataFrame) -> DataFrame:
+    """The columns that decide which event is newest, so that no document is shuffled."""
+    return keyed.select(*ROW_KEY, "operation", "event_time", "event_order", "sequence_number")
+
+
 def latest_change_per_key(keyed: DataFrame) -> DataFrame:
     """One row per (local_table, key): the newest event's operation, time and position."""
-    return newest_per_key(keyed).select(
+    return newest_per_key(without_documents(keyed)).select(
         "local_table", "key", "operation", "event_time", "sequence_number")
 
 
 def dedupe_per_operation(keyed: DataFrame) -> DataFrame:
     """One row per (local_table, key, operation): the newest event of each operation."""
-    return newest_per_key(keyed, ("local_table", "key", "operation")).select(
+    return newest_per_key(without_documents(keyed), (*ROW_KEY, "operation")).select(
         "local_table", "key", "operation", "event_time", "sequence_number")
 
 
@@ -90,7 +99,7 @@ def order_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
     partitions (a window over one row per partition and key).  No task ever
     holds more than its range partition, however hot a key is.
     """
-    keys, order = ["local_table", "key"], ["event_time", "event_order"]
+    keys, order = [*ROW_KEY], ["event_time", "event_order"]
     base = keyed.select(*keys, "sequence_number", *order)
     spread_rows = range_spread(base, keys, order, partitions)
     local = spread_rows.withColumn("_local", F.row_number().over(
@@ -100,7 +109,7 @@ def order_changes(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     ranked = local.join(offsets, ["_part", *keys], "inner")
-    return ranked.select(*keys, "sequence_number", "event_time",
+    return ranked.select("local_table", "key", "sequence_number", "event_time",
                          (F.col("_local") + F.col("_offset")).cast("int").alias("rank"))
 
 
@@ -119,7 +128,7 @@ def with_newer_arrival(keyed: DataFrame, partitions: int | None = None) -> DataF
     within each range partition, combined with the minimum of the key's later
     partitions (one summary row per partition and key).  Replays count once.
     """
-    keys, order = ["local_table", "key"], ["event_time", "event_order"]
+    keys, order = [*ROW_KEY], ["event_time", "event_order"]
     distinct = keyed.groupBy(*keys, "sequence_number", *order).agg(
         F.min("approximate_arrival_timestamp").alias("approximate_arrival_timestamp"))
     spread_rows = range_spread(distinct, keys, order, partitions)

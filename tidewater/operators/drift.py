@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, ShortType
 
 from tidewater.sources.registry import SourceRegistry
 
+EVENT = ["local_schema", "local_table", "sequence_number", "event_order"]
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -18,14 +19,14 @@ def _field(doc, name: str):
 def invalid_changes(keyed: DataFrame, registry: SourceRegistry) -> DataFrame:
     """Events that cannot be applied: a null key, or long columns with non-integer values.
 
-    ``keyed`` must keep null keys.  Replays count once.  All checks of all
-    tables run in one pass as an array of conditional problem labels.
+    ``keyed`` must keep null keys.  All checks of all tables run in one pass as
+    an array of conditional problem labels.  Replays count once: they are
+    dropped among the problems found, so no document is shuffled.
     """
-    events = keyed.dropDuplicates(["local_table", "sequence_number", "event_order"])
     doc = F.col("doc")
     problems = [F.when(F.col("key").isNull(), F.lit("null_key"))]
     for entry in registry.local_tables():
-        mine = F.col("local_table") == entry.local_table
+        mine = entry.owns()
         for f in entry.schema.fields:
             if not isinstance(f.dataType, (LongType, IntegerType, ShortType)):
                 continue
@@ -34,7 +35,8 @@ def invalid_changes(keyed: DataFrame, registry: SourceRegistry) -> DataFrame:
             not_integer = ~F.schema_of_variant(value).isin(*_INTEGER_VARIANTS)
             problems.append(F.when(mine & present & not_integer, F.lit(f"mistyped:{f.name}")))
     found = F.filter(F.array(*problems), lambda p: p.isNotNull())
-    return (events.select("sequence_number", "local_table", F.explode(found).alias("problem")))
+    return (keyed.select(*EVENT, F.explode(found).alias("problem")).dropDuplicates()
+            .select("sequence_number", "local_table", "problem"))
 
 
 def undeclared_payload_fields(keyed: DataFrame, registry: SourceRegistry) -> DataFrame:
@@ -44,14 +46,14 @@ def undeclared_payload_fields(keyed: DataFrame, registry: SourceRegistry) -> Dat
     columns are configuration and joined as a broadcast.
     """
     spark = keyed.sparkSession
-    events = keyed.dropDuplicates(["local_table", "sequence_number", "event_order"])
     fields = F.map_keys(F.try_variant_get(F.col("doc"), "$.data", "map<string, variant>"))
-    sent = (events.select("local_table", F.explode(fields).alias("field"))
-            .groupBy("local_table", "field").agg(F.count(F.lit(1)).alias("events")))
-    declared_rows = [(e.local_table, f.name) for e in registry.local_tables() for f in e.schema.fields]
-    declared = F.broadcast(spark.createDataFrame(declared_rows, "local_table string, field string")
+    events = keyed.select(*EVENT, fields.alias("fields")).dropDuplicates(EVENT)
+    sent = (events.select("local_schema", "local_table", F.explode("fields").alias("field"))
+            .groupBy("local_schema", "local_table", "field").agg(F.count(F.lit(1)).alias("events")))
+    declared_rows = [(e.local_schema, e.local_table, f.name) for e in registry.local_tables() for f in e.schema.fields]
+    declared = F.broadcast(spark.createDataFrame(declared_rows, "local_schema string, local_table string, field string")
                            .withColumn("_declared", F.lit(True)))
-    joined = sent.join(declared, ["local_table", "field"], "full_outer")
+    joined = sent.join(declared, ["local_schema", "local_table", "field"], "full_outer")
     kind = (F.when(F.col("_declared").isNull(), "undeclared")
             .when(F.col("events").isNull(), "never_sent"))
     return (joined.select("local_table", "field", kind.alias("kind"),

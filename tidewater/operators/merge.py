@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tidewater.operators.changes import newest_per_key
+from tidewater.operators.changes import ROW_KEY, newest_per_key
 from tidewater.operators.envelope import payload_text
 
 VERSION_TIME = "_version_time"
@@ -148,7 +148,7 @@ def merge_per_operation(target: DataFrame, keyed: DataFrame, schema: StructType,
     deleted row, and load and update upsert.  This reproduces tables that were
     built with those rules; ``merge_changes`` is the data-preserving default.
     """
-    per_op = newest_per_key(keyed, ("local_table", "key", "operation"))
+    per_op = newest_per_key(keyed, (*ROW_KEY, "operation"))
     target_key = F.col(key_column).cast("string")
     existing = target.select(target_key.alias("key")).distinct()
     # An insert on an existing key has no effect, so it must not hide an older update.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import file_order
-from tidewater.operators.changes import keyed_changes, newest_per_key, unregistered_sources
+from tidewater.operators.changes import ROW_KEY, keyed_changes, newest_per_key, unregistered_sources
 from tidewater.operators.envelope import decode, encode_envelope, reject_reason
 from tidewater.operators.merge import DELETED, HIDDEN_COLUMNS, REPLACED, live_rows, rows_to_replace, with_versions
 from tidewater.operators.payload import apply_casts
@@ -79,7 +79,7 @@ class Ingest:
         stored = self.store.read(name)
         if stored is not None:
             return stored
-        snapshot = self.snapshots.get(entry.local_table)
+        snapshot = self.registry.of_table(entry, self.snapshots)
         return None if snapshot is None else conform(snapshot, entry.schema)
 
     def decode(self, records: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ class Ingest:
     def _merge_rows(self, name: str, entry: SourceEntry, winners: DataFrame) -> int:
         """Write the rows that the batch changes, and note what it did; returns the number of live rows."""
         before = self.store.current_path(name)
-        mine = winners.where(F.col("local_table") == entry.local_table)
+        mine = winners.where(entry.owns())
         rows = rows_to_replace(self.store.read_path(before), mine, entry.schema, entry.key_column)
         rows = cut_lineage(apply_casts(rows, entry.casts))
         live, known = ~F.col(DELETED), F.col(REPLACED) > 0
@@ -152,17 +152,17 @@ class Ingest:
         others.  A stored table takes the changed rows alone; only its first
         merge, or one with a curated transform, writes it whole.
         """
-        counts = {r["local_table"]: r["n"] for r in
-                  keyed.groupBy("local_table").agg(
+        counts = {f"{r['local_schema']}.{r['local_table']}": r["n"] for r in
+                  keyed.groupBy("local_schema", "local_table").agg(
                       F.count_distinct("event_order").alias("n")).collect()}
         work = [(entry, curated) for curated in kinds for entry in self.registry.local_tables()
-                if entry.local_table in counts]
+                if entry.qualified_local in counts]
 
         def run(item):
             entry, curated = item
             name = self.curated_name(entry) if curated else self.structured_name(entry)
             try:
-                transform = self.curated_transforms.get(entry.local_table) if curated else None
+                transform = self.registry.of_table(entry, self.curated_transforms) if curated else None
                 if transform is None and self._takes_rows(name, entry):
                     live = self._merge_rows(name, entry, winners)
                 else:
@@ -171,10 +171,10 @@ class Ingest:
                     stats = self.store.stats(path)
                     self.store.write_stats(path, stats)
                     live = stats["live"]
-                return (entry.local_table, "ok", live, counts[entry.local_table])
+                return (entry.local_table, "ok", live, counts[entry.qualified_local])
             except Exception:
                 log.exception("merge into %s failed", name)
-                return (entry.local_table, "failed", None, counts[entry.local_table])
+                return (entry.local_table, "failed", None, counts[entry.qualified_local])
 
         with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
             results = list(pool.map(run, work))
@@ -237,7 +237,7 @@ class Ingest:
         self.report_unregistered(decoded, batch_id)
         keyed, winners = self.winners(decoded)
         status = self.apply_all(winners, keyed)[False]
-        self.republish(keyed.dropDuplicates(["local_table", "key", "event_order"]), batch_id)
+        self.republish(keyed.dropDuplicates([*ROW_KEY, "event_order"]), batch_id)
         return status
 
     def current(self, entry: SourceEntry, curated: bool = False) -> DataFrame | None:
@@ -247,7 +247,7 @@ class Ingest:
         if rows is None:
             return None
         rows = with_versions(rows)
-        transform = self.curated_transforms.get(entry.local_table) if curated else None
+        transform = self.registry.of_table(entry, self.curated_transforms) if curated else None
         if transform is not None and not self.store.exists(name):
             rows = transform(rows)
         return live_rows(rows)

@@ -8,6 +8,9 @@ merged into each local table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -61,7 +64,7 @@ def merge_table(entry: SourceEntry, target: DataFrame | None, winners: DataFrame
         wanted = set(columns) | {entry.key_column}
         schema = StructType([f for f in schema.fields if f.name in wanted])
     base = conform(target, schema) if target is not None else empty_table(spark, schema)
-    mine = winners.where(F.col("local_table") == entry.local_table)
+    mine = winners.where(entry.owns())
     merged = merge_versioned(base, mine, schema, entry.key_column)
     return apply_casts(merged, entry.casts)
 
@@ -76,13 +79,12 @@ def current_state(records: DataFrame, registry: SourceRegistry,
     """
     keyed = keyed_changes(decode(records), registry)
     if tables is not None:
-        keyed = keyed.where(F.col("local_table").isin(*tables))
+        keyed = keyed.where(reduce(or_, [registry.entry(t).owns() for t in tables], F.lit(False)))
     winners = batch_winners(keyed, checkpoint)
     columns = tables if isinstance(tables, dict) else {}
-    return {entry.local_table: merge_table(entry, snapshots.get(entry.local_table), winners,
-                                           columns.get(entry.local_table))
-            for entry in registry.local_tables()
-            if tables is None or entry.local_table in tables}
+    names = list(tables) if tables is not None else [registry.name_of(e) for e in registry.local_tables()]
+    return {name: merge_table(registry.entry(name), registry.of_table(registry.entry(name), snapshots), winners,
+                              columns.get(name)) for name in names}
 
 
 def live_keys(local_table: str, entry: SourceEntry, versioned: DataFrame, *more: str) -> DataFrame:

@@ -7,7 +7,7 @@ the driver once, and joined to events.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +29,25 @@ class SourceEntry:
     def qualified_local(self) -> str:
         return f"{self.local_schema}.{self.local_table}"
 
+    def owns(self) -> Column:
+        """Whether a resolved event belongs to this local table."""
+        return (F.col("local_schema") == self.local_schema) & (F.col("local_table") == self.local_table)
+
 
 class SourceRegistry:
-    """Entries by upstream name, with per-local-table schema, key and casts."""
+    """Entries by upstream name, with per-local-table schema, key and casts.
+
+    Local tables are told apart by schema and name.  Wherever tables are named
+    by a caller, ``schema.table`` names one exactly, and the bare name stands
+    for the first registered table of that name.
+    """
 
     def __init__(self, spark: SparkSession, entries: list[SourceEntry]):
         self.spark = spark
         self.entries = entries
         self._by_local: dict[str, SourceEntry] = {}
         for entry in entries:
-            self._by_local.setdefault(entry.local_table, entry)
+            self._by_local.setdefault(entry.qualified_local, entry)
 
     @classmethod
     def from_frame(cls, frame: DataFrame, casts: dict[str, dict[str, str]] | None = None
@@ -55,18 +64,32 @@ class SourceRegistry:
                 local_table=r["local_table"],
                 key_column=r["key_column"],
                 schema=StructType.fromJson(json.loads(r["schema_json"])),
-                casts=dict(casts.get(r["local_table"], {})),
             )
             for r in rows
         ]
-        return cls(frame.sparkSession, entries)
+        named = cls(frame.sparkSession, entries)
+        return cls(frame.sparkSession, [replace(e, casts=dict(named.of_table(e, casts, {}))) for e in entries])
 
     def local_tables(self) -> list[SourceEntry]:
         """One entry per distinct local table, in registry order."""
         return list(self._by_local.values())
 
     def entry(self, local_table: str) -> SourceEntry:
-        return self._by_local[local_table]
+        """The entry of a local table, named ``schema.table`` or by its bare name."""
+        if local_table in self._by_local:
+            return self._by_local[local_table]
+        return next(e for e in self._by_local.values() if e.local_table == local_table)
+
+    def of_table(self, entry: SourceEntry, by_table: dict, default=None):
+        """What a mapping by local table name holds for the entry's table."""
+        if entry.qualified_local in by_table:
+            return by_table[entry.qualified_local]
+        return by_table.get(self.name_of(entry), default)
+
+    def name_of(self, entry: SourceEntry) -> str:
+        """The shortest name that :meth:`entry` finds the entry's table by."""
+        first = self.entry(entry.local_table).qualified_local == entry.qualified_local
+        return entry.local_table if first else entry.qualified_local
 
     def find_local(self, qualified: str) -> SourceEntry | None:
         """Entry for a local ``schema.table`` name, ignoring case."""
