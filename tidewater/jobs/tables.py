@@ -115,9 +115,7 @@ def replace_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream records sent in size-limited chunks (to a sender that accepts everything)."""
-    layout = _layout(spark, data_dir)
-    sent = publish_events(layout.records(), accept_all)
-    return sent
+    return publish_events(_layout(spark, data_dir).records(), accept_all).where("chunk is not null")
 
 
 def publish_rows_json_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,6 +200,7 @@ class Ingest:
             "table_name": F.try_variant_get("doc", "$.metadata['table-name']", "string")}))
         if self.sender_factory is not None:
             chunked = publish_events(outbound, self.sender_factory)
+            archive_raw(chunked.where("chunk is null"), self.store.table_path("outbound"), batch_id)
         else:
             chunked = chunk_records(outbound, "sequence_number")
             archive_raw(chunked, self.store.table_path("outbound"), batch_id)
@@ -222,7 +223,17 @@ class Ingest:
 
     def sent_records(self) -> DataFrame:
         """What consumers find on the outbound stream when the store stands in for it."""
-        return self.spark.read.schema(OUTBOUND_SCHEMA).parquet(self.store.table_path("outbound"))
+        return self._outbound().where("chunk is not null")
+
+    def unsendable_records(self) -> DataFrame:
+        """Applied events that are too large for the outbound stream, kept for another way of delivery."""
+        return self._outbound().where("chunk is null")
+
+    def _outbound(self) -> DataFrame:
+        path = self.store.table_path("outbound")
+        if not self.store.fs.exists(path):
+            return self.spark.createDataFrame([], OUTBOUND_SCHEMA)
+        return self.spark.read.schema(OUTBOUND_SCHEMA).parquet(path)
 
     def ingest_batch(self, records: DataFrame, batch_id: str) -> DataFrame:
         """Run the whole batch; returns the apply status of the structured tables."""

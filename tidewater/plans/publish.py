@@ -1,10 +1,11 @@
 """Publishing records to an outbound stream in size-limited chunks.
 
 Records are numbered into chunks inside each task: a chunk closes before a
-record that would take it past 499 records or 5,242,000 payload bytes.  The
-sending itself is a caller-supplied function, run per chunk on the executors;
-records it reports as throttled are retried up to three times, then the task
-fails so the batch can be retried as a whole (at-least-once).
+record that would take it past 499 records or 5,242,000 payload bytes.  A single
+record above the byte limit fits in no chunk; it gets no chunk number and is
+not sent.  The sending itself is a caller-supplied function, run per chunk in
+the same pass; records it reports as throttled are retried up to three times,
+then the task fails so the batch can be retried as a whole (at-least-once).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from tidewater.session import ship_by_value
+from tidewater.session import run_dir, ship_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -30,31 +31,46 @@ RETRY_PAUSE_SECONDS = 1.0
 Sender = Callable[[list[tuple[str, str]]], list[int]]
 
 
-def _chunk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ctx = TaskContext.get()
-    substitute = f"partition-{ctx.partitionId() if ctx else 0}"
-    chunk, count, size = 0, 0, 0
-    for batch in batches:
-        batch = batch.filter(pc.is_valid(batch.column("data")))
-        chunks = []
-        for n in pc.binary_length(batch.column("data")).to_pylist():
-            if count > 0 and (count + 1 > MAX_CHUNK_RECORDS or size + n > MAX_CHUNK_BYTES):
-                chunk, count, size = chunk + 1, 0, 0
-            chunks.append(chunk)
-            count, size = count + 1, size + n
-        keys = pc.fill_null(batch.column("partition_key"), substitute)
-        yield pa.RecordBatch.from_arrays([keys, *batch.columns[1:], pa.array(chunks, pa.int32())],
-                                         names=[*batch.schema.names, "chunk"])
-
-
-def chunk_records(records: DataFrame, *more: str) -> DataFrame:
+def _in_chunks(sender_factory: Callable[[], Sender] | None = None):
+    """The function that numbers a task's records into chunks, and sends these if there is a sender."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ctx = TaskContext.get()
+        substitute = f"partition-{ctx.partitionId() if ctx else 0}"
+        sender = sender_factory() if sender_factory else None
+        chunk, count, size, waiting = 0, 0, 0, []
+        for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column("data")))
+            keys = pc.fill_null(batch.column("partition_key"), substitute)
+            chunks = []
+            for place, n in enumerate(pc.binary_length(batch.column("data")).to_pylist()):
+                if n > MAX_CHUNK_BYTES:
+                    chunks.append(None)
+                    continue
+                if count > 0 and (count + 1 > MAX_CHUNK_RECORDS or size + n > MAX_CHUNK_BYTES):
+                    if sender:
+                        send_with_retries(sender, waiting)
+                    chunk, count, size, waiting = chunk + 1, 0, 0, []
+                chunks.append(chunk)
+                count, size = count + 1, size + n
+                if sender:
+                    waiting.append((keys[place].as_py(), batch.column("data")[place].as_py()))
+            yield pa.RecordBatch.from_arrays([keys, *batch.columns[1:], pa.array(chunks, pa.int32())],
+                                             names=[*batch.schema.names, "chunk"])
+        if waiting:
+            send_with_retries(sender, waiting)
+
+    return run
+
+
+def chunk_records(records: DataFrame, *more: str, sender_factory: Callable[[], Sender] | None = None) -> DataFrame:
     """Records as they are handed to the sender: null data dropped, keys filled, chunk numbers.
 
-    ``more`` names further columns to carry along.
+    ``more`` names further columns to carry along.  ``chunk`` is null for a
+    record that is too large to send.
     """
     outbound = records.select("partition_key", "data", *more)
     schema = StructType([*outbound.schema.fields, StructField("chunk", IntegerType())])
-    return outbound.mapInArrow(_chunk_partition, schema)
+    return outbound.mapInArrow(_in_chunks(sender_factory), schema)
 
 
 def send_with_retries(sender: Sender, chunk: list[tuple[str, str]],
@@ -75,24 +91,13 @@ def publish_events(records: DataFrame, sender_factory: Callable[[], Sender]) ->
     """Send every record with non-null data, chunk by chunk, on the executors.
 
     ``sender_factory`` is called once per task to build a client.  Returns the
-    chunked records that were handed to the sender.
+    chunked records as the sending tasks stored them, so reading the result
+    sends nothing again.  Records too large to send have a null ``chunk``.
     """
-    chunked = chunk_records(records)
-
-    def send_partition(rows):
-        sender = sender_factory()
-        current, chunk_id = [], None
-        for row in rows:
-            if chunk_id is not None and row["chunk"] != chunk_id:
-                send_with_retries(sender, current)
-                current = []
-            chunk_id = row["chunk"]
-            current.append((row["partition_key"], row["data"]))
-        if current:
-            send_with_retries(sender, current)
-
-    chunked.foreachPartition(send_partition)
-    return chunked
+    chunked = chunk_records(records, sender_factory=sender_factory)
+    path = run_dir(records.sparkSession, "published")
+    chunked.write.parquet(path)
+    return records.sparkSession.read.schema(chunked.schema).parquet(path)
 
 
 def rows_as_json(frame: DataFrame, partition_key: str) -> DataFrame:
