@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
 from tidewater.plans.publish import (
@@ -15,7 +16,7 @@ from tidewater.plans.publish import (
     rows_as_json,
     send_with_retries,
 )
-from tidewater.sources.change_files import read_change_files, split_documents
+from tidewater.sources.change_files import BATCH_CHARACTERS, read_change_files, split_documents, split_files
 from tidewater.sources.notices import missing_notified_files, read_notified_files
 
 T = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -113,3 +114,13 @@ def test_null_values_and_cut_off_arrays_keep_what_can_be_decoded():
     assert list(split_documents("null 1")) == [(None, "null", None), (None, "1", None)]
     assert list(split_documents('[{"a": 1}, {"b": 2}, {"c"')) == [
         (None, '{"a": 1}', None), (None, '{"b": 2}', None), (None, None, '{"c"')]
+
+
+def test_records_of_many_files_are_handed_on_in_small_batches():
+    document = json.dumps({"data": {"X": "x" * (BATCH_CHARACTERS // 4)}, "metadata": meta("A")})
+    landed = pa.RecordBatch.from_pylist(
+        [{"path": f"s3://b/{n}", "arrival": T, "content": (document * 3).encode()} for n in range(5)])
+    out = list(split_files([landed]))
+    assert max(len("".join(b.column("data").to_pylist())) for b in out) < 2 * BATCH_CHARACTERS
+    places = [(r["path"], r["position"]) for b in out for r in b.to_pylist()]
+    assert places == [(f"s3://b/{n}", position) for n in range(5) for position in range(3)]

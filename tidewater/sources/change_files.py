@@ -2,8 +2,9 @@
 
 ``spark.read.json`` keeps only the first of several concatenated objects, so
 each file is split with a real JSON decoder inside an Arrow-batched task.
-Parallelism is per file; one file must fit in a task's memory.  A ``}{`` inside
-a string is text, not a boundary, because the decoder tracks string state.
+Parallelism is per file; one file must fit in a task's memory, and a task holds
+no more than one at a time as text.  A ``}{`` inside a string is text, not a
+boundary, because the decoder tracks string state.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ _ARROW_SCHEMA = pa.schema([
     ("arrival", pa.timestamp("us", tz="UTC")), ("data", pa.string()), ("error", pa.string()),
 ])
 
+# Records are handed on whenever their text has this many characters.
+BATCH_CHARACTERS = 4 << 20
+
 _WHITESPACE = " \t\r\n﻿"
 
 
@@ -79,22 +83,26 @@ def _decode_values(text: str, start: int, between: str) -> tuple[list[tuple[obje
         start = end
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of the files (path, arrival, content) of each batch, in batches of limited size."""
     for batch in batches:
-        out = {name: [] for name in _ARROW_SCHEMA.names}
-        paths = batch.column("path").to_pylist()
-        times = batch.column("arrival").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, arrival, content in zip(paths, times, contents):
+        rows, size = [], 0
+        for file in range(batch.num_rows):
+            path, arrival, content = (column[file].as_py() for column in batch.columns)
             text = (content or b"").decode("utf-8", errors="replace")
             for position, (key, data, error) in enumerate(split_documents(text)):
-                out["path"].append(path)
-                out["position"].append(position)
-                out["partition_key"].append(key)
-                out["arrival"].append(arrival)
-                out["data"].append(data)
-                out["error"].append(error)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                rows.append((path, position, key, arrival, data, error))
+                size += len(data or error or "")
+                if size >= BATCH_CHARACTERS:
+                    yield _as_batch(rows)
+                    rows, size = [], 0
+        if rows:
+            yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(values, field.type) for values, field in zip(zip(*rows), _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
 
 def read_change_files(files: DataFrame) -> DataFrame:
@@ -105,7 +113,7 @@ def read_change_files(files: DataFrame) -> DataFrame:
     """
     time_col = "modification_time" if "modification_time" in files.columns else "modificationTime"
     staged = files.select("path", F.col(time_col).alias("arrival"), "content")
-    return staged.mapInArrow(_split_batches, CHANGE_FILE_RECORD)
+    return staged.mapInArrow(split_files, CHANGE_FILE_RECORD)
 
 
 def list_change_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
