@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -124,3 +125,13 @@ def test_records_of_many_files_are_handed_on_in_small_batches():
     assert max(len("".join(b.column("data").to_pylist())) for b in out) < 2 * BATCH_CHARACTERS
     places = [(r["path"], r["position"]) for b in out for r in b.to_pylist()]
     assert places == [(f"s3://b/{n}", position) for n in range(5) for position in range(3)]
+
+
+def test_documents_of_a_file_are_decoded_one_after_the_other():
+    text = json.dumps({"data": {f"C{n}": n for n in range(50)}, "metadata": meta("A")}) * 5000
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in split_documents(text)) == 5000
+        assert tracemalloc.get_traced_memory()[1] < len(text) / 10
+    finally:
+        tracemalloc.stop()

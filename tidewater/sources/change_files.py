@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from tidewater.session import ship_by_value
@@ -52,34 +53,36 @@ def split_documents(text: str) -> Iterator[tuple[str | None, str | None, str | N
     top-level array yields its elements, also when its end is cut off.
     Undecodable trailing text yields one row with the text as the error.
     """
-    values, rest = _decode_values(text, 0, "")
-    if not values and rest is not None and rest.startswith("["):
-        elements, rest = _decode_values(rest, 1, ",")
-    elif len(values) == 1 and rest is None and isinstance(values[0][0], list):
-        elements = [(element, None) for element in values[0][0]]
+    values = _decode_values(text, 0, "")
+    ahead = list(islice(values, 2))
+    value, raw = ahead[0] if len(ahead) == 1 else (None, None)
+    if raw is None and value is not None and value.startswith("["):
+        elements = _decode_values(value, 1, ",")
+    elif isinstance(value, list):
+        elements = ((element, "") for element in value)
     else:
-        elements = []
-        for value, raw in values:
-            yield _partition_key(value), raw, None
-    for element, _ in elements:
-        yield _partition_key(element), json.dumps(element, ensure_ascii=False), None
-    if rest is not None:
-        yield None, None, rest
-
-
-def _decode_values(text: str, start: int, between: str) -> tuple[list[tuple[object, str]], str | None]:
-    """(JSON values with their text, undecodable rest or None) from ``start`` on."""
-    decoder, values = json.JSONDecoder(), []
+        elements = ()
+        for value, raw in chain(ahead, values):
+            yield (None, None, value) if raw is None else (_partition_key(value), raw, None)
+    for value, raw in elements:
+        yield ((None, None, value) if raw is None
+               else (_partition_key(value), json.dumps(value, ensure_ascii=False), None))
+
+
+def _decode_values(text: str, start: int, between: str) -> Iterator[tuple[object, str | None]]:
+    """Each JSON value from ``start`` on with its text; undecodable rest comes last, without one."""
+    decoder = json.JSONDecoder()
     while True:
         while start < len(text) and text[start] in _WHITESPACE + between:
             start += 1
         if start == len(text):
-            return values, None
+            return
         try:
             value, end = decoder.raw_decode(text, start)
         except ValueError:
-            return values, text[start:]
-        values.append((value, text[start:end]))
+            yield text[start:], None
+            return
+        yield value, text[start:end]
         start = end
 
 
