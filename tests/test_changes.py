@@ -7,6 +7,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.operators.changes import keyed_changes, late_changes, order_changes
@@ -22,7 +23,7 @@ from tidewater.operators.merge import (
     with_versions,
 )
 from tidewater.functions.ordering import sequence_order
-from tidewater.operators.changes import late_changes, newest_per_key
+from tidewater.operators.changes import dealt_by_event, late_changes, newest_per_key
 from tidewater.operators.payload import apply_casts, infer_payload_schema, parse_payload
 from tidewater.sources.records import TRANSPORT_SCHEMA
 from tidewater.sources.registry import SourceEntry, SourceRegistry
@@ -303,3 +304,16 @@ def test_a_hot_key_s_late_events_match_brute_force(spark):
     wanted = {f"{i:056d}": 3600.0 * (arrivals[i] - min(arrivals[i + 1:])) for i in range(count - 1)
               if min(arrivals[i + 1:]) < arrivals[i]}
     assert {r.sequence_number: r.lag_seconds for r in late} == wanted
+
+
+def test_documents_of_one_file_and_key_are_dealt_out_before_they_are_sorted(spark):
+    docs = [doc("update", n, {"ID": 1, "NAME": "a"}) for n in range(400)]
+    once = records(spark, docs)
+    keyed = keyed_changes(decode(once.unionByName(once).coalesce(1)), registry(spark))
+    parts = dealt_by_event(keyed).groupBy(F.spark_partition_id().alias("part"))
+    sizes = parts.agg(F.count("*").alias("rows"), F.count_distinct("event_order").alias("events")).collect()
+    assert max(r["rows"] for r in sizes) < 200
+    assert all(r["rows"] == 2 * r["events"] for r in sizes)
+    newest = newest_per_key(keyed)
+    assert "RepartitionByExpression [event_order" in newest._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["event_time"] for r in newest.collect()] == [T0 + dt.timedelta(seconds=399)]
