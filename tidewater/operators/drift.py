@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType
 
+from tidewater.operators.changes import dealt_by_event
 from tidewater.sources.registry import SourceRegistry
 
 EVENT = ["local_schema", "local_table", "sequence_number", "event_order"]
@@ -47,7 +48,7 @@ def undeclared_payload_fields(keyed: DataFrame, registry: SourceRegistry) -> Dat
     """
     spark = keyed.sparkSession
     fields = F.map_keys(F.try_variant_get(F.col("doc"), "$.data", "map<string, variant>"))
-    events = keyed.select(*EVENT, fields.alias("fields")).dropDuplicates(EVENT)
+    events = dealt_by_event(keyed.select(*EVENT, fields.alias("fields"))).dropDuplicates(EVENT)
     sent = (events.select("local_schema", "local_table", F.explode("fields").alias("field"))
             .groupBy("local_schema", "local_table", "field").agg(F.count(F.lit(1)).alias("events")))
     declared_rows = [(e.local_schema, e.local_table, f.name) for e in registry.local_tables() for f in e.schema.fields]
