@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tidewater.operators.merge import (
 from tidewater.functions.ordering import sequence_order
 from tidewater.operators.changes import dealt_by_event, late_changes, newest_per_key
 from tidewater.operators.payload import apply_casts, infer_payload_schema, parse_payload
+from tidewater.plans.state import batch_winners
 from tidewater.sources.records import TRANSPORT_SCHEMA
 from tidewater.sources.registry import SourceEntry, SourceRegistry
 
@@ -317,3 +319,21 @@ def test_documents_of_one_file_and_key_are_dealt_out_before_they_are_sorted(spar
     newest = newest_per_key(keyed)
     assert "RepartitionByExpression [event_order" in newest._jdf.queryExecution().optimizedPlan().toString()
     assert [r["event_time"] for r in newest.collect()] == [T0 + dt.timedelta(seconds=399)]
+
+
+def test_documents_are_shuffled_into_parts_that_suit_the_input(spark):
+    docs = records(spark, [doc("update", n, {"ID": n % 7, "NAME": "a"}) for n in range(40)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def parts(input_parts: int) -> int:
+        keyed = keyed_changes(decode(docs.repartition(input_parts)).localCheckpoint(), registry(spark))
+        plan = batch_winners(keyed, checkpoint=False)._jdf.queryExecution().optimizedPlan().toString()
+        return int(re.search(r"RepartitionByExpression \[event_order[^]]*], (\d+)", plan)[1])
+
+    assert (parts(2), parts(6), parts(40)) == (16, 48, 200)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "300")
+        assert parts(2) == 200
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
