@@ -60,3 +60,15 @@ def test_events_too_large_to_send_are_applied_and_kept(spark, tmp_path):
         assert ingest.unsendable_records().count() == 1
         assert ingest.sent_records().count() == (1 if sender is None else 0)
     assert [json.loads(data)["data"]["ID"] for chunk in sent_to(tmp_path) for _, data in chunk] == [1]
+
+
+def test_an_event_sent_by_an_earlier_batch_is_not_sent_again(spark):
+    registry = SourceRegistry.from_frame(spark.createDataFrame(
+        [("a.notes", "a", "NOTES", "a", "notes", "ID", NOTES.json())], REGISTRY))
+    ingest = Ingest(spark, registry, TableStore(spark, run_dir(spark, "sent-once")))
+    events = [(n, "A", "NOTES", "update", {"ID": n % 2, "NOTE": f"note {n}"}) for n in range(1, 6)]
+    for name, some in (("b1", events[:3]), ("b2", events[1:] + events[3:]), ("b2", events[1:] + events[3:])):
+        ingest.ingest_batch(batch(spark, some), name)
+    sent = sorted((r.sequence_number, r.batch_id) for r in ingest.sent_records().collect())
+    assert sent == [("1", "b1"), ("2", "b1"), ("3", "b1"), ("4", "b2"), ("5", "b2")]
+    assert spark.read.parquet(ingest.store.table_path("sent")).count() == 5

@@ -12,6 +12,7 @@ from tidewater.jobs.ingest import ingest_stream_batch_job, make_ingest
 from tidewater.jobs.state import bootstrap_table_job, merge_changes_job
 from tidewater.jobs.streams import ingest_change_stream_job
 from tidewater.jobs.tables import archive_raw_job, read_change_stream_job
+from tidewater.operators.merge import DELETED
 from tidewater.plans import maintenance as mt
 from tidewater.plans.storage import TableStore
 from tidewater.session import run_dir
@@ -77,6 +78,17 @@ def test_stream_equals_batch_and_replay_changes_nothing(spark):
     assert sent.count() == keyed.select("local_table", "key", "event_order").distinct().count()
 
 
+def test_live_rows_are_counted_as_they_are_written(spark):
+    rows = spark.range(100).withColumn(DELETED, F.col("id") % 4 == 0)
+    store = TableStore(spark, run_dir(spark, "counted"))
+    read_again = []
+    store.read_path = read_again.append
+    counts = [store.replace_counted("t", frame) for frame in (rows, rows.drop(DELETED), rows.where("false"))]
+    assert [live for _, live in counts] == [75, 100, 0]
+    assert [store.stats(path)["live"] for path, _ in counts] == [75, 100, 0]
+    assert not read_again
+
+
 def test_archive_ids_stay_text(spark):
     rows = archive_raw_job(spark, data_dir("sf0.001"), "0001").select("batch_id").distinct().collect()
     assert [r.batch_id for r in rows] == ["0001"]
