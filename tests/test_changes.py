@@ -24,7 +24,7 @@ from tidewater.operators.merge import (
     with_versions,
 )
 from tidewater.functions.ordering import sequence_order
-from tidewater.operators.changes import dealt_by_event, late_changes, newest_per_key
+from tidewater.operators.changes import EVENT_KEY, dealt_by_event, distinct_events, late_changes, newest_per_key
 from tidewater.operators.payload import apply_casts, infer_payload_schema, parse_payload
 from tidewater.plans.state import batch_winners
 from tidewater.sources.records import TRANSPORT_SCHEMA
@@ -337,3 +337,20 @@ def test_documents_are_shuffled_into_parts_that_suit_the_input(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_documents_are_shuffled_once_to_find_events_and_the_newest_of_each_key(spark):
+    docs = [doc("update", n % 50, {"ID": n % 7, "NAME": f"name {n}"}) for n in range(100)]
+    feed = records(spark, docs)
+    # Replays, records without a position, and one position that comes with two event times: made up for the test.
+    lost = feed.where("sequence_number % 10 = 3").withColumn("sequence_number", F.lit(None).cast("string"))
+    moved = records(spark, [doc("update", 99, {"ID": 1, "NAME": "moved"})])
+    keyed = keyed_changes(decode(feed.unionByName(feed).unionByName(lost).unionByName(moved)), registry(spark))
+    events = distinct_events(keyed)
+    plan = events._jdf.queryExecution().executedPlan().toString()
+    # Both sides of the join are dealt out alike; only the few columns are also shuffled by key.
+    assert (plan.count("REPARTITION_BY_NUM"), plan.count("ENSURE_REQUIREMENTS")) == (2, 1)
+    columns = sorted(set(keyed.columns) - {"doc"})
+    found = sorted(map(repr, events.where("newest").select(columns).collect()))
+    assert found == sorted(map(repr, newest_per_key(keyed).select(columns).collect()))
+    assert events.count() == keyed.select(*EVENT_KEY).distinct().count()

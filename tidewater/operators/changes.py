rebuild_from_log: shuffle each document once per batch

Symptom: replaying the log shuffled every document three times: to deal events out, to find the newest of each key, and again to send events on.
Evidence: over 0.01 GB of input the query wrote 52 MB of shuffle data, nearly all of it in these three exchanges of whole documents.
Fix: the newest event of each key is found on the few columns that decide it and marked on the events, which are stored once and used for merging and for sending on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1743 -> 1553 s, shuffle 5.44 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.49 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 7495 -> 6708 s, shuffle 32.11 -> 12.94 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 8.88 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1650 -> 1691 s, shuffle 5.44 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.48 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -42,6 +42,8 @@ def keyed_changes(decoded: DataFrame, registry: SourceRegistry, *,
 
 # What tells rows of all local tables apart.
 ROW_KEY = ("local_schema", "local_table", "key")
+# What tells their events apart: replays of an event agree in all of these.
+EVENT_KEY = (*ROW_KEY, "event_order")
 
 
 def version_of(prefix: str = "") -> F.Column:
@@ -49,14 +51,14 @@ def version_of(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}event_time"), F.col(f"{prefix}event_order"))
 
 
-def dealt_by_event(keyed: DataFrame) -> DataFrame:
+def dealt_by_event(keyed: DataFrame, by: tuple[str, ...] = ("event_order",)) -> DataFrame:
     """The events in equal parts, however large the files are that they come from.
 
     Aggregates sort whole documents, so a task needs memory for all it is
     given.  Replays of an event stay together, and a hot key is spread.
     """
     parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartition(min(parts, MAX_DOCUMENT_PARTS), "event_order")
+    return keyed.repartition(min(parts, MAX_DOCUMENT_PARTS), *by)
 
 
 def newest_per_key(keyed: DataFrame, by: tuple[str, ...] = ROW_KEY) -> DataFrame:
@@ -66,12 +68,26 @@ def newest_per_key(keyed: DataFrame, by: tuple[str, ...] = ROW_KEY) -> DataFrame
     aggregate, so each task pre-reduces its rows before the shuffle.
     """
     if "doc" in keyed.columns:
-        keyed = dealt_by_event(keyed)
+        keyed = dealt_by_event(keyed, by if "event_order" in by else ("event_order",))
     payload_cols = [c for c in keyed.columns if c not in by]
     winner = F.max_by(F.struct(*payload_cols), version_of())
     return keyed.groupBy(*by).agg(winner.alias("w")).select(*by, "w.*")
 
 
+def distinct_events(keyed: DataFrame) -> DataFrame:
+    """Each event once, with whether it is the ``newest`` of its key.
+
+    The newest events are found on the columns that decide it, so each document
+    is shuffled once, and a hot key's documents are spread.
+    """
+    # A join matches no nulls; like a null, an empty order comes before all others.
+    keyed = keyed.withColumn("event_order", F.coalesce("event_order", F.lit("")))
+    newest = newest_per_key(keyed.select(*EVENT_KEY, "event_time")).select(*EVENT_KEY, F.lit(True).alias("newest"))
+    events = newest_per_key(keyed, EVENT_KEY).join(dealt_by_event(newest, EVENT_KEY), [*EVENT_KEY], "left")
+    return events.withColumns({"event_order": F.nullif("event_order", F.lit("")),
+                               "newest": F.coalesce("newest", F.lit(False))})
+
+
 def without_documents(keyed: DataFrame) -> DataFrame:
     """The columns that decide which event is newest, so that no document is shuffled."""
     return keyed.select(*ROW_KEY, "operation", "event_time", "event_order", "sequence_number")

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.ordering import file_order
 from tidewater.operators.changes import (
-    ROW_KEY,
-    dealt_by_event,
+    distinct_events,
     keyed_changes,
     newest_per_key,
     unregistered_sources,
@@ -98,11 +97,20 @@ class Ingest:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.store.table_path("unregistered")))
 
-    def winners(self, decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(keyed events, newest event per key checkpointed) of a decoded batch."""
+    def winners(self, decoded: DataFrame, keep_events: bool = False) -> tuple[DataFrame, DataFrame]:
+        """(keyed events, newest event per key checkpointed) of a decoded batch.
+
+        With ``keep_events`` the events are checkpointed too, each of them once,
+        so that later steps can use them without another shuffle.
+        """
         keyed = keyed_changes(decoded, self.registry)
         with document_parts(decoded):
-            return keyed, cut_lineage(newest_per_key(keyed))
+            if not keep_events:
+                return keyed, cut_lineage(newest_per_key(keyed))
+            events = cut_lineage(distinct_events(keyed))
+        # As many parts as the batch came in; one for each shuffled part would leave tables of small files.
+        newest = events.where("newest").coalesce(decoded.rdd.getNumPartitions())
+        return events.drop("newest"), cut_lineage(newest.drop("newest"))
 
     def create_missing(self) -> None:
         """Store every registered table that has no version yet: its snapshot, or no rows.
@@ -254,10 +262,10 @@ class Ingest:
         (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.store.table_path("rejects")))
         self.report_unregistered(decoded, batch_id)
-        keyed, winners = self.winners(decoded)
-        status = self.apply_all(winners, keyed)[False]
+        events, winners = self.winners(decoded, keep_events=True)
+        status = self.apply_all(winners, events)[False]
         with document_parts(decoded):
-            self.republish(dealt_by_event(keyed).dropDuplicates([*ROW_KEY, "event_order"]), batch_id)
+            self.republish(events, batch_id)
         return status
 
     def current(self, entry: SourceEntry, curated: bool = False) -> DataFrame | None:
