@@ -72,3 +72,14 @@ def test_an_event_sent_by_an_earlier_batch_is_not_sent_again(spark):
     sent = sorted((r.sequence_number, r.batch_id) for r in ingest.sent_records().collect())
     assert sent == [("1", "b1"), ("2", "b1"), ("3", "b1"), ("4", "b2"), ("5", "b2")]
     assert spark.read.parquet(ingest.store.table_path("sent")).count() == 5
+
+
+def test_stored_events_are_sent_on_without_another_shuffle(spark):
+    registry = SourceRegistry.from_frame(spark.createDataFrame(
+        [("a.notes", "a", "NOTES", "a", "notes", "ID", NOTES.json())], REGISTRY))
+    ingest = Ingest(spark, registry, TableStore(spark, run_dir(spark, "stored-events")))
+    rows = [(n, "A", "NOTES", "update", {"ID": n % 2, "NOTE": f"note {n}"}) for n in (1, 2, 3, 3)]
+    events, winners = ingest.winners(ingest.decode(batch(spark, rows)), keep_events=True)
+    assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.sequence_number for r in events.collect()) == ["1", "2", "3"]
+    assert sorted(r.sequence_number for r in winners.collect()) == ["2", "3"]
